@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contactflow.functions.email import is_email
 from contactflow.functions.text import field, field_count, named_fields
+from contactflow.plans.sql_common import EMAIL_FULL_MATCH_SQL, LINES_PRELUDE as _P
 from contactflow.sources.landed import (
     EMAIL_INDEX, IDENTITY_FIELDS, PROFILE_FIELDS, data_lines, identity_is_valid, is_blank, matching_files,
     read_identity_lines, read_profile_lines, usable_profiles, with_identity_validity,
@@ -105,3 +106,54 @@ def profile_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usable_profile_lines(lines: DataFrame) -> DataFrame:
     """Profile data lines with seven or more fields, once per line."""
     return usable_profiles(data_lines(lines))
+
+
+# ---------------------------------------------------------------------------
+# Plain-SQL statements of the same results, used to check the plans above.
+
+_TEXT = "CASE WHEN ends_with(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
+
+SCANNED_IDENTITY_SQL = f"""
+SELECT DISTINCT line_id, src_file, line_no, {_TEXT} AS text FROM identity_lines WHERE line_no > 0
+"""
+
+SCANNED_PROFILE_SQL = f"""
+SELECT DISTINCT line_id, src_file, line_no, {_TEXT} AS text FROM profile_lines WHERE line_no > 0
+"""
+
+SCANNED_IDENTITY_GLOB_SQL = f"""
+SELECT DISTINCT line_id, src_file, line_no, {_TEXT} AS text FROM identity_lines
+WHERE line_no > 0 AND regexp_full_match(src_file, 'landing/identity/2026/03/[^/]*/[^/]*\\.csv')
+"""
+
+PARSED_IDENTITY_SQL = _P + """
+SELECT line_id, f[1] AS myid, f[2] AS name, f[3] AS lastname, f[4] AS email, f[5] AS engagement, f[6] AS attr1,
+       CAST(len(f) AS INTEGER) AS n_fields
+FROM idv
+"""
+
+PARSED_PROFILE_SQL = _P + """
+SELECT line_id, f[1] AS myid, f[2] AS sex, f[3] AS tier, f[4] AS lastcontact, f[5] AS pets, f[6] AS attr1,
+       f[7] AS attr2, CAST(len(f) AS INTEGER) AS n_fields
+FROM (SELECT *, string_split(text, ',') AS f FROM prl WHERE text <> '')
+"""
+
+EMAIL_CHECKS_SQL = _P + f"""
+SELECT line_id, f[4] AS email, coalesce(regexp_full_match(f[4], '{EMAIL_FULL_MATCH_SQL}'), false) AS is_valid
+FROM idv
+"""
+
+VALIDATION_SQL = _P + "SELECT line_id, text, is_valid FROM idv"
+
+ANNOTATED_SQL = f"""
+SELECT line_id, v AS is_valid, CASE WHEN v THEN text || ',hello' ELSE text END AS out
+FROM (SELECT line_id, text,
+             coalesce(len(string_split(text, ',')) >= 6
+                      AND regexp_full_match(string_split(text, ',')[4], '{EMAIL_FULL_MATCH_SQL}'), false) AS v
+      FROM (SELECT DISTINCT line_id, {_TEXT} AS text FROM identity_lines) WHERE text <> '')
+"""
+
+PROFILE_REJECTS_SQL = _P + """
+SELECT line_id, src_file, line_no, text, CAST(len(string_split(text, ',')) AS INTEGER) AS n_fields
+FROM prl WHERE text <> '' AND len(string_split(text, ',')) < 7
+"""
