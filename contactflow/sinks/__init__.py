@@ -1,0 +1 @@
+"""Writers for the export's text, JSON Lines and CSV outputs."""
