@@ -155,6 +155,10 @@ RECODED_GENDER_SQL = _P + """
 SELECT line_id, f[2] AS sex, CASE WHEN f[2] = '0' THEN 'M' ELSE 'F' END AS gender FROM pru
 """
 
+NESTED_PHONES_SQL = _P + """
+SELECT line_id, [{'phone_number': f[7], 'phone_type': 'mobile'}] AS phone_numbers FROM pru
+"""
+
 UNVALIDATED_JOIN_SQL = """
 WITH
 il AS (SELECT * FROM (SELECT line_id, string_split(text, ',') AS f FROM (

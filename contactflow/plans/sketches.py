@@ -2,8 +2,9 @@
 
 These feed capacity planning for the join (how many keys, how skewed).  Each
 one is a single distributed aggregate whose state per task is a fixed-size
-sketch (HyperLogLog++ registers, a quantile summary), so the cost does not grow
-with the number of keys on any one task.
+sketch (a DataSketches HyperLogLog sketch, a quantile summary), so the cost does
+not grow with the number of keys on any one task.  Partial sketches are merged
+after the shuffle; only sketches, never the keys, cross the network.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from contactflow.sources.landed import (
     EMAIL_INDEX, header_skipped, identity_is_valid, is_blank, read_identity_lines, read_profile_lines,
 )
 
-# Relative standard deviation for HyperLogLog++: 0.5% keeps a 2% error bound at
-# four standard deviations, for 2^16 registers (about 64 KB) per aggregate.
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog register count: 2^16 registers give a relative
+# standard error of about 0.4%, so a 2% error bound holds at five standard
+# errors, for a sketch of about 64 KB per task.
+HLL_LG_K = 16
 QUANTILES = [0.5, 0.9, 0.99]
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
@@ -32,9 +34,13 @@ def _valid_identity_fields(identity: DataFrame) -> DataFrame:
         field(F.col("text"), 0).alias("myid"), field(F.col("text"), EMAIL_INDEX).alias("email"))
 
 
-def distinct_valid_emails(identity: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    return _valid_identity_fields(identity).agg(
-        F.approx_count_distinct("email", rsd).cast("double").alias("distinct_emails"))
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-NULL values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
+def distinct_valid_emails(identity: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    return _valid_identity_fields(identity).agg(approx_distinct("email", lg_k).alias("distinct_emails"))
 
 
 def approx_distinct_valid_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,9 +48,9 @@ def approx_distinct_valid_emails(spark: SparkSession, tables_dir: str) -> DataFr
     return distinct_valid_emails(read_identity_lines(spark, tables_dir))
 
 
-def distinct_ids(identity: DataFrame, profile_lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    ident = _valid_identity_fields(identity).agg(F.approx_count_distinct("myid", rsd).alias("distinct_ids"))
-    prof = usable_profile_rows(profile_lines).agg(F.approx_count_distinct("myid", rsd).alias("distinct_ids"))
+def distinct_ids(identity: DataFrame, profile_lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    ident = _valid_identity_fields(identity).agg(approx_distinct("myid", lg_k).alias("distinct_ids"))
+    prof = usable_profile_rows(profile_lines).agg(approx_distinct("myid", lg_k).alias("distinct_ids"))
     return ident.select(F.lit("identity").alias("source"), F.col("distinct_ids").cast("double")).unionByName(
         prof.select(F.lit("profile").alias("source"), F.col("distinct_ids").cast("double")))
 

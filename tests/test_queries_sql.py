@@ -16,6 +16,7 @@ CASES = [
     (E.first_profile_per_id, E.FIRST_PROFILE_PER_ID_SQL),
     (E.recode_gender_query, E.RECODED_GENDER_SQL),
     (E.join_unvalidated, E.UNVALIDATED_JOIN_SQL),
+    (E.nest_phones_query, E.NESTED_PHONES_SQL),
     (D.unmatched_identity_lines, D.UNMATCHED_IDENTITY_SQL),
     (D.orphan_profile_ids, D.ORPHAN_PROFILES_SQL),
     (D.shadowed_profile_lines, D.SHADOWED_PROFILES_SQL),
