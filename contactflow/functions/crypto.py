@@ -9,8 +9,8 @@ The 32-byte key is split into a signing half (first 16 bytes) and an
 encryption half (last 16).  ``aes_encrypt`` in CBC mode already returns the
 random IV followed by the ciphertext.  HMAC (RFC 2104) is two nested SHA-256
 digests over the key XOR-ed with the inner and outer pads; the padded keys are
-computed once, on the one-row key table, and reach each row as scalar
-subqueries: the data is neither joined nor shuffled, and the key is never a
+computed once, on the one-row key table, and reach each row as a scalar
+subquery: the data is neither joined nor shuffled, and the key is never a
 literal in a query plan or log.
 
 The token body holds a random IV, so it must be computed exactly once per row
@@ -89,20 +89,19 @@ def key_material(keys: DataFrame) -> DataFrame:
 def with_cipher_key(df: DataFrame, keys: DataFrame, key_id: int | None = None) -> tuple[DataFrame, CipherKey]:
     """``df`` with the chosen key (by id, else the one not retired) attached.
 
-    The material arrives as scalar subqueries, each run once per query: the
+    The material arrives as one scalar subquery, run once per query: the
     data is not joined or shuffled.  More than one matching key is an error,
     and no matching key raises one instead of producing NULL tokens.  Drop the
     columns with ``drop_cipher_key`` before output.
     """
     chosen = keys.filter(F.col("key_id") == F.lit(key_id)) if key_id is not None else keys.filter(
         F.col("retired_at").isNull())
-    material = key_material(chosen)
-
-    def one(name: str) -> Column:
-        return F.coalesce(material.select(name).scalar(), F.raise_error(F.lit("no cipher key matches")).cast("binary"))
-
+    material = key_material(chosen).select(F.struct("ipad", "opad", "enc").alias("k"))
+    missing = F.raise_error(F.lit("no cipher key matches")).cast(material.schema["k"].dataType)
     key = CipherKey()
-    return df.withColumns({name: one(part) for name, part in zip(KEY_COLUMNS, ["ipad", "opad", "enc"])}), key
+    bound = df.withColumn("__key", F.coalesce(material.select("k").scalar(), missing))
+    return bound.withColumns({name: F.col(f"__key.{part}") for name, part in
+                              zip(KEY_COLUMNS, ["ipad", "opad", "enc"])}).drop("__key"), key
 
 
 def drop_cipher_key(df: DataFrame) -> DataFrame:

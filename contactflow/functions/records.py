@@ -17,7 +17,7 @@ Catalyst expressions; no Python runs per line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,20 +35,30 @@ def record_schema(keys: list[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(CORRUPT, T.StringType())])
 
 
-def parse_record(line: Column, keys: list[str]) -> Column:
-    """Struct of ``keys`` (strings, NULL when absent) plus ``is_record``.
+def with_records(df: DataFrame, line: str, keys: list[str], prefix: str = "") -> DataFrame:
+    """``df`` plus one string column per key (``prefix + key``) and ``is_record``.
 
-    ``is_record`` is false for anything that is not one whole JSON object or
-    Python-2 dict literal, such as a line cut short.
+    Keys absent from a record are NULL; every key is NULL and ``is_record`` is
+    false for a line that is not one whole JSON object or Python-2 dict
+    literal, such as a line cut short.
+
+    The parse is bound once per row through a one-element ``explode``: without
+    that barrier the optimizer would inline the JSON parse into every column
+    and filter that reads it, parsing each line a dozen times.
     """
-    prepared = F.regexp_replace(line, _BYTE_ESCAPE, "$1\\\\u00$2")
+    text = F.col(line)
+    prepared = F.regexp_replace(text, _BYTE_ESCAPE, "$1\\\\u00$2")
     parsed = F.from_json(prepared, record_schema(keys),
                          {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    whole = F.ltrim(line).startswith("{") & F.rtrim(line).endswith("}")
-    is_record = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & whole, F.lit(False))
-    has_bytes = line.rlike(_HAS_BYTE_ESCAPE)
-    fields = [F.when(is_record, _utf8_from_bytes(parsed[k], has_bytes)).alias(k) for k in keys]
-    return F.struct(*fields, is_record.alias("is_record"))
+    whole = F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}")
+    bound = F.struct(parsed.alias("p"), text.rlike(_HAS_BYTE_ESCAPE).alias("b"), whole.alias("w"))
+    df = df.withColumn("__parse", F.explode(F.array(bound)))
+    p = F.col("__parse.p")
+    is_record = F.coalesce(p.isNotNull() & p[CORRUPT].isNull() & F.col("__parse.w"), F.lit(False))
+    has_bytes = F.col("__parse.b")
+    cols = {prefix + k: F.when(is_record, _utf8_from_bytes(p[k], has_bytes)) for k in keys}
+    cols[prefix + "is_record"] = is_record
+    return df.withColumns(cols).drop("__parse")
 
 
 def _utf8_from_bytes(value: Column, has_bytes: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.functions.records import normalize_phone_list, parse_record
+from contactflow.functions.records import normalize_phone_list, with_records
 from contactflow.operators.shape import CONTACT_COLUMNS, FLAT, PHONE_COLUMNS, PROTECTED, ContactProfile
 from contactflow.operators.shape import project_contacts, project_phones
 from contactflow.plans.export import JOINED_COLUMNS
@@ -22,21 +22,20 @@ KEYS = ["rec_id", "run_id"]
 
 
 def records(staged: DataFrame, stage: str | None, keys: list[str]) -> DataFrame:
-    """Parsed lines of ``stage``: ``rec_id, run_id``, the keys, ``is_record`` and the raw columns."""
-    lines = staged_lines(staged, stage)
-    return lines.withColumn("__rec", parse_record(F.col("line"), keys))
+    """Lines of ``stage`` with the keys parsed into ``__rec_<key>`` and ``__rec_is_record``."""
+    return with_records(staged_lines(staged, stage), "line", keys, prefix="__rec_")
 
 
 def parsed_records(staged: DataFrame, stage: str, keys: list[str]) -> DataFrame:
     """Only the lines that are records, as ``rec_id, run_id`` plus ``keys``."""
-    rec = records(staged, stage, keys).filter(F.col("__rec.is_record"))
-    return rec.select(*KEYS, *[F.col(f"__rec.{k}").alias(k) for k in keys])
+    rec = records(staged, stage, keys).filter(F.col("__rec_is_record"))
+    return rec.select(*KEYS, *[F.col(f"__rec_{k}").alias(k) for k in keys])
 
 
 def unreadable(staged: DataFrame, stage: str | None = None) -> DataFrame:
     """Lines that are not records (e.g. cut short by a crash)."""
     rec = records(staged, stage, [])
-    return rec.filter(~F.col("__rec.is_record")).select("rec_id", "run_id", "stage", "shard", "line_no", "line")
+    return rec.filter(~F.col("__rec_is_record")).select("rec_id", "run_id", "stage", "shard", "line_no", "line")
 
 
 def joined_from_staged(staged: DataFrame) -> DataFrame:
