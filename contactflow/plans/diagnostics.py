@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from contactflow.functions.email import email_domain
 from contactflow.functions.text import field, field_count
 from contactflow.operators.aggregate import count_distinct_per_group
-from contactflow.operators.joins import cogroup
+from contactflow.operators.joins import RIGHT, cogroup, left_join_first
 from contactflow.plans.export import first_profiles, valid_identity_lines
 from contactflow.plans.sql_common import EMAIL_FULL_MATCH_SQL, PROFILE_COUNTS_CTE as _PC, LINES_PRELUDE as _P
 from contactflow.sources.landed import (
@@ -48,10 +48,12 @@ def profile_counts(profile_lines: DataFrame) -> DataFrame:
 
 
 def unmatched_identity(identity: DataFrame, profile_lines: DataFrame) -> DataFrame:
-    profile_ids = usable_profile_rows(profile_lines).select("myid").distinct()
+    """Valid identity lines whose id has no usable profile (hot ids salted)."""
+    profile_ids = usable_profile_rows(profile_lines).select("myid").distinct().withColumn("seen", F.lit(True))
     valid = valid_identity_lines(identity).select(
         "line_id", _myid(), field(F.col("text"), EMAIL_INDEX).alias("email"))
-    return valid.join(profile_ids, "myid", "left_anti").select("line_id", "myid", "email")
+    joined = left_join_first(valid, profile_ids, "myid", spread_by="line_id")
+    return joined.filter(F.col(RIGHT).isNull()).select("line_id", "myid", "email")
 
 
 def unmatched_identity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,9 +80,10 @@ def shadowed_profiles(identity: DataFrame, profile_lines: DataFrame) -> DataFram
     """
     first = first_profiles(profile_lines).select("myid", F.col("line_id").alias("first_line_id"))
     first = first.join(valid_ids(identity), "myid", "left_semi")
-    lines = once_per_line(usable_profile_rows(profile_lines))
-    return (lines.join(first, "myid").filter(F.col("line_id") != F.col("first_line_id"))
-            .select("line_id", "myid", "first_line_id"))
+    lines = once_per_line(usable_profile_rows(profile_lines)).select("myid", "line_id")
+    joined = left_join_first(lines, first, "myid", spread_by="line_id", how="inner")
+    first_line = F.col(f"{RIGHT}.first_line_id")
+    return joined.filter(F.col("line_id") != first_line).select("line_id", "myid", first_line.alias("first_line_id"))
 
 
 def shadowed_profile_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +134,8 @@ def match_summary(identity: DataFrame, profile_lines: DataFrame) -> DataFrame:
     """
     counts = profile_counts(profile_lines)
     ident = data_lines(identity).filter(~is_blank(F.col("text")))
-    ident = ident.select(_myid(), identity_is_valid(F.col("text")).alias("v"))
-    ident = ident.join(counts, "myid", "left")
+    ident = ident.select("line_id", _myid(), identity_is_valid(F.col("text")).alias("v"))
+    ident = left_join_first(ident, counts, "myid", spread_by="line_id").withColumn("n", F.col(f"{RIGHT}.n"))
     valid = F.col("v")
     matched = valid & F.col("n").isNotNull()
     side_identity = ident.agg(

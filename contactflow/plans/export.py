@@ -52,15 +52,17 @@ def first_profile_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_profiles(read_profile_lines(spark, tables_dir))
 
 
-def join_first_profile(identity_valid: DataFrame, first: DataFrame) -> DataFrame:
+def join_first_profile(identity_valid: DataFrame, first: DataFrame, salt_hot_ids: bool = True) -> DataFrame:
     """Identity lines enriched by their id's first profile; profile values win.
 
     Output: ``line_id`` plus the eleven joined columns.  One row per identity
-    line; the profile columns are NULL when the id has no profile.
+    line; the profile columns are NULL when the id has no profile.  Ids
+    carried by an outsized share of identity lines are salted by line id (see
+    ``operators.joins``).
     """
     left = identity_valid.select("line_id", *named_fields(F.col("text"), IDENTITY_FIELDS))
     right = first.select("myid", *PROFILE_VALUES)
-    joined = left_join_first(left, right, "myid")
+    joined = left_join_first(left, right, "myid", spread_by="line_id" if salt_hot_ids else None)
     return joined.select(
         "line_id", "myid", "name", "lastname", "email", "engagement",
         right_wins("attr1", F.col("attr1")),

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from contactflow.operators.joins import cogroup, first_per_key, left_join_first, right_wins
+from contactflow.operators.joins import cogroup, first_per_key, hot_keys, left_join_first, right_wins
 from contactflow.plans.export import first_profiles, join_first_profile, joined_records, valid_identity_lines
 from tests.helpers import IDENTITY_HEADER, PROFILE_HEADER, landed
 
@@ -87,3 +87,35 @@ def test_result_independent_of_partitioning(spark):
     a = sorted(tuple(r) for r in joined_records(identity.repartition(1), profiles.repartition(1)).collect())
     b = sorted(tuple(r) for r in joined_records(identity.repartition(7), profiles.repartition(5)).collect())
     assert a == b
+
+
+def test_salted_join_equals_plain_join(spark):
+    # One key holds a third of the left rows; force it to be salted.
+    left = spark.createDataFrame([(i, "hot" if i % 3 == 0 else f"k{i % 7}") for i in range(300)] + [(999, None)],
+                                 "line_id long, key string")
+    right = spark.createDataFrame([("hot", "H"), ("k1", "one"), ("k5", None)], "key string, v string")
+    hot = hot_keys(left, "key", share=0.05)
+    assert {r.key for r in hot.collect()} >= {"hot"}
+    salted = left_join_first(left, right, "key", spread_by="line_id", hot=hot).select("line_id", right_wins("v"))
+    plain = left_join_first(left, right, "key").select("line_id", right_wins("v"))
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert salted.count() == left.count()
+    inner = left_join_first(left, right, "key", spread_by="line_id", hot=hot, how="inner")
+    assert inner.count() == left.filter("key in ('hot', 'k1', 'k5')").count()
+
+
+def test_salted_join_spreads_hot_key_over_tasks(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        left = spark.createDataFrame([(i, "hot") for i in range(400)], "line_id long, key string").repartition(1)
+        right = spark.createDataFrame([("hot", "H")], "key string, v string")
+        joined = left_join_first(left, right, "key", spread_by="line_id", hot=hot_keys(left, "key", share=0.05))
+        per_task = [n for n in joined.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect() if n]
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(per_task) == 400 and max(per_task) < 400
