@@ -225,6 +225,35 @@ def cogroup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cogrouped(read_identity_lines(spark, tables_dir), read_profile_lines(spark, tables_dir))
 
 
+LATE_AFTER_DAYS = 1
+PATH_DATE_PATTERN = r"^landing/[^/]+/(\d{4})/(\d{2})/(\d{2})/"
+
+
+def path_batch_date(src_file):
+    """The batch date encoded in a landing path ``landing/<kind>/yyyy/MM/dd/...``."""
+    parts = [F.regexp_extract(src_file, PATH_DATE_PATTERN, i) for i in (1, 2, 3)]
+    return F.when(parts[0] != "", F.make_date(*[p.cast("int") for p in parts]))
+
+
+def late_files(lines: DataFrame, source: str, after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Files of one landing table that arrived more than ``after_days`` after their batch date."""
+    per_file = lines.groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
+    dated = per_file.select(F.lit(source).alias("source"), "src_file",
+                            path_batch_date(F.col("src_file")).alias("batch_date"), "landed_at")
+    lag = F.datediff(F.to_date("landed_at"), F.col("batch_date"))
+    return dated.withColumn("lag_days", lag.cast("int")).filter(F.col("lag_days") > after_days)
+
+
+def late_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that arrived days after their batch date, with the lag.
+
+    Late files are what streaming counts per batch date must absorb; the lag
+    distribution sizes how long per-date state has to stay open.
+    """
+    return late_files(read_identity_lines(spark, tables_dir), "identity").unionByName(
+        late_files(read_profile_lines(spark, tables_dir), "profile"))
+
+
 # ---------------------------------------------------------------------------
 # Plain-SQL statements of the same results, used to check the plans above.
 
@@ -303,3 +332,21 @@ SELECT coalesce(i.myid, p.myid) AS myid, coalesce(i.ids, []) AS identity_line_id
        coalesce(p.ids, []) AS profile_line_ids
 FROM i FULL OUTER JOIN p ON i.myid = p.myid
 """
+
+LATE_LANDED_FILES_SQL = """
+WITH f AS (
+  SELECT 'identity' AS source, src_file, min(landed_at) AS landed_at FROM identity_lines GROUP BY src_file
+  UNION ALL
+  SELECT 'profile' AS source, src_file, min(landed_at) AS landed_at FROM profile_lines GROUP BY src_file
+), d AS (
+  SELECT source, src_file,
+         make_date(CAST(regexp_extract(src_file, '^landing/[^/]+/(\\d{4})/(\\d{2})/(\\d{2})/', 1) AS INTEGER),
+                   CAST(regexp_extract(src_file, '^landing/[^/]+/(\\d{4})/(\\d{2})/(\\d{2})/', 2) AS INTEGER),
+                   CAST(regexp_extract(src_file, '^landing/[^/]+/(\\d{4})/(\\d{2})/(\\d{2})/', 3) AS INTEGER))
+           AS batch_date, landed_at
+  FROM f
+)
+SELECT source, src_file, batch_date, landed_at, CAST(date_diff('day', batch_date, CAST(landed_at AS DATE)) AS INTEGER)
+       AS lag_days
+FROM d WHERE date_diff('day', batch_date, CAST(landed_at AS DATE)) > 1
+"""

@@ -111,3 +111,27 @@ def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_staged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged lines of any stage that are not readable records."""
     return unreadable(read_staged(spark, tables_dir))
+
+
+def run_status(staged: DataFrame) -> DataFrame:
+    """Per staged run: stages reached, shards, records, unreadable lines, re-written shards.
+
+    Copies are counted in a first aggregate keyed by ``rec_id`` (spread
+    evenly), and the per-run figures in a second, partial one.
+    """
+    parsed = with_records(staged, "line", [], prefix="__")
+    per_line = parsed.groupBy("run_id", "stage", "shard", "rec_id").agg(
+        F.count(F.lit(1)).alias("copies"), F.max(F.col("__is_record").cast("int")).alias("ok"))
+    per_shard = per_line.groupBy("run_id", "stage", "shard").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("ok").alias("records"), F.max("copies").alias("copies"))
+    return per_shard.groupBy("run_id").agg(
+        F.array_join(F.sort_array(F.collect_set("stage")), ",").alias("stages"),
+        F.count(F.lit(1)).alias("shards"),
+        F.sum("records").cast("bigint").alias("records"),
+        (F.sum("lines") - F.sum("records")).cast("bigint").alias("unreadable_lines"),
+        F.count(F.when(F.col("copies") > 1, 1)).cast("bigint").alias("rewritten_shards"))
+
+
+def staged_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each stopped run stopped and how healthy its staged shards are."""
+    return run_status(read_staged(spark, tables_dir))

@@ -27,6 +27,7 @@ CASES = [
     (D.validation_counts_by_file, D.COUNTS_BY_FILE_SQL),
     (D.redelivered_files, D.REDELIVERED_FILES_SQL),
     (D.cogroup_by_id, D.COGROUP_BY_ID_SQL),
+    (D.late_landed_files, D.LATE_LANDED_FILES_SQL),
     (L.scan_identity_lines, L.SCANNED_IDENTITY_SQL),
     (L.scan_profile_lines, L.SCANNED_PROFILE_SQL),
     (L.scan_identity_glob, L.SCANNED_IDENTITY_GLOB_SQL),

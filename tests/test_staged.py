@@ -111,3 +111,25 @@ def test_protected_contacts_from_staged(spark, data_root):
         assert len(r.phone_numbers) == 1 and r.phone_numbers[0].phone_type == "mobile"
         assert (r.state, r.locale, r.external_id) == (" ", "    ", "   ")
     assert list(rows[0].asDict())[2:] == CONTACT_COLUMNS
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_run_status_matches_brute_force(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    rows = spark.read.parquet(os.path.join(tables, "staged_records.parquet")).collect()
+    runs = {}
+    for r in rows:
+        run = runs.setdefault(r.run_id, {"stages": set(), "lines": {}, "copies": {}})
+        run["stages"].add(r.stage)
+        run["lines"][r.rec_id] = (r.stage, r.shard, decode(r.line) is not None)
+        key = (r.stage, r.shard, r.rec_id)
+        run["copies"][key] = run["copies"].get(key, 0) + 1
+    expected = {}
+    for run_id, run in runs.items():
+        shards = {(st, sh) for st, sh, _ in run["lines"].values()}
+        records = sum(ok for _, _, ok in run["lines"].values())
+        rewritten = {(st, sh) for (st, sh, _), n in run["copies"].items() if n > 1}
+        expected[run_id] = (",".join(sorted(run["stages"])), len(shards), records,
+                            len(run["lines"]) - records, len(rewritten))
+    got = {r.run_id: tuple(r)[1:] for r in S.staged_run_status(spark, tables).collect()}
+    assert got == expected
