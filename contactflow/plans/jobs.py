@@ -29,7 +29,8 @@ from contactflow.operators.shape import (
 )
 from contactflow.plans.export import JOINED_COLUMNS, first_profiles, join_first_profile, valid_identity_lines
 from contactflow.plans.lines import profile_rejects, validation
-from contactflow.plans.protect import tokenized_identity
+from contactflow.operators.routing import route
+from contactflow.plans.protect import tokenize_lines
 from contactflow.plans.staged import (
     contacts_from_joined, phones_from_joined, staged_contacts, staged_phones, unreadable,
 )
@@ -51,6 +52,12 @@ def _path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, name)
 
 
+def _write_routes(checked: DataFrame, out_dir: str) -> dict[str, str]:
+    valid, invalid = route(checked, F.col("is_valid"))
+    return {"valid": write_lines(valid, _path(out_dir, "valid")),
+            "invalid": write_lines(invalid, _path(out_dir, "invalid"))}
+
+
 def write_validation(identity: DataFrame, out_dir: str) -> dict[str, str]:
     """Stage one: valid and invalid identity lines, verbatim, in two folders.
 
@@ -59,29 +66,28 @@ def write_validation(identity: DataFrame, out_dir: str) -> dict[str, str]:
     """
     checked = validation(identity).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = {
-            "valid": write_lines(checked.filter(F.col("is_valid")), _path(out_dir, "valid")),
-            "invalid": write_lines(checked.filter(~F.col("is_valid")), _path(out_dir, "invalid")),
-        }
+        return _write_routes(checked, out_dir)
     finally:
         checked.unpersist()
-    return paths
 
 
-def write_joined(identity: DataFrame, profile_lines: DataFrame, out_dir: str,
-                 profile: ContactProfile = FLAT, keys: DataFrame | None = None,
-                 key_id: int | None = None) -> str:
-    """Stage two: joined records as JSON Lines (NULL fields omitted)."""
+def _write_joined_from_valid(valid_lines: DataFrame, profile_lines: DataFrame, out_dir: str,
+                             profile: ContactProfile, keys: DataFrame | None, key_id: int | None) -> str:
     if profile.name == PROTECTED.name:
         if keys is None:
             raise ValueError("the protected export needs the cipher key table")
-        left = tokenized_identity(identity, keys, key_id)
-    else:
-        left = valid_identity_lines(identity)
-    joined = join_first_profile(left, first_profiles(profile_lines))
+        valid_lines = tokenize_lines(valid_lines, keys, key_id)
+    joined = join_first_profile(valid_lines, first_profiles(profile_lines))
     return write_records(joined, _path(out_dir, "joined"))
 
 
+def write_joined(identity: DataFrame, profile_lines: DataFrame, out_dir: str,
+                 profile: ContactProfile = FLAT, keys: DataFrame | None = None,
+                 key_id: int | None = None) -> str:
+    """Stage two: joined records as JSON Lines (NULL fields omitted)."""
+    return _write_joined_from_valid(valid_identity_lines(identity), profile_lines, out_dir, profile, keys, key_id)
+
+
 def read_joined(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(JOINED_SCHEMA).json(path)
 
@@ -112,9 +118,16 @@ def run_export(spark: SparkSession, identity: DataFrame, profile_lines: DataFram
     as the stage-one output always does.
     """
     result = ExportResult(out_dir)
-    result.paths.update(write_validation(identity, out_dir))
+    # Identity lines are de-duplicated and validated once, for both the
+    # stage-one outputs and the join.
+    checked = validation(identity).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result.paths.update(_write_routes(checked, out_dir))
+        result.paths["joined"] = _write_joined_from_valid(checked.filter(F.col("is_valid")), profile_lines,
+                                                          out_dir, profile, keys, key_id)
+    finally:
+        checked.unpersist()
     result.paths["profile_rejects"] = write_records(profile_rejects(profile_lines), _path(out_dir, "profile_rejects"))
-    result.paths["joined"] = write_joined(identity, profile_lines, out_dir, profile, keys, key_id)
     joined = read_joined(spark, result.paths["joined"])
     result.paths.update(write_shaped(joined, out_dir, profile, phones_csv=profile.name == FLAT.name))
     return result

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.email import is_email
+from contactflow.operators.routing import annotate
 from contactflow.functions.text import field, field_count, named_fields
 from contactflow.plans.sql_common import EMAIL_FULL_MATCH_SQL, LINES_PRELUDE as _P
 from contactflow.sources.landed import (
@@ -81,8 +82,7 @@ def annotated(lines: DataFrame, label: str = DEFAULT_ANNOTATION) -> DataFrame:
     text = F.col("text")
     valid = identity_is_valid(text)
     return (data_lines(lines, include_header=True).filter(~is_blank(text))
-            .select("line_id", valid.alias("is_valid"),
-                    F.when(valid, F.concat(text, F.lit("," + label))).otherwise(text).alias("out")))
+            .select("line_id", valid.alias("is_valid"), annotate(text, valid, label).alias("out")))
 
 
 def annotate_valid_lines(spark: SparkSession, tables_dir: str, label: str = DEFAULT_ANNOTATION) -> DataFrame:

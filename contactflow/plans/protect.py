@@ -20,9 +20,15 @@ from contactflow.sources.keys import read_keys
 from contactflow.sources.landed import EMAIL_INDEX, read_identity_lines, read_profile_lines
 
 
-def tokenized_identity(identity: DataFrame, keys: DataFrame, key_id: int | None = None) -> DataFrame:
-    """Valid identity lines whose field 3 is replaced by its token in ``text``."""
-    valid, key = with_cipher_key(valid_identity_lines(identity), keys, key_id)
+def encrypt_column(df: DataFrame, column: str, keys: DataFrame, key_id: int | None = None) -> DataFrame:
+    """``df`` with ``column`` replaced by its authenticated, randomised token."""
+    bound, key = with_cipher_key(df, keys, key_id)
+    return drop_cipher_key(bound.withColumn(column, fernet_token(F.col(column), key)))
+
+
+def tokenize_lines(valid_lines: DataFrame, keys: DataFrame, key_id: int | None = None) -> DataFrame:
+    """Identity lines (with ``text``) whose field 3 is replaced by its token in ``text``."""
+    valid, key = with_cipher_key(valid_lines, keys, key_id)
     parts = F.split(F.col("text"), ",", -1)
     token = fernet_token(field(F.col("text"), EMAIL_INDEX), key)
     # Rebuild the line with the token in place of the e-mail, so downstream
@@ -32,6 +38,11 @@ def tokenized_identity(identity: DataFrame, keys: DataFrame, key_id: int | None
     return drop_cipher_key(valid.withColumn("text", text))
 
 
+def tokenized_identity(identity: DataFrame, keys: DataFrame, key_id: int | None = None) -> DataFrame:
+    """Valid identity lines whose field 3 is replaced by its token in ``text``."""
+    return tokenize_lines(valid_identity_lines(identity), keys, key_id)
+
+
 def email_tokens(identity: DataFrame, keys: DataFrame, key_id: int | None = None) -> DataFrame:
     valid, key = with_cipher_key(valid_identity_lines(identity), keys, key_id)
     return valid.select("line_id", fernet_token(field(F.col("text"), EMAIL_INDEX), key).alias("email_token"))

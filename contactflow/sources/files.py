@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactflow.functions.records import with_records
+
 LINE_SEPARATOR_GUARD = "\u0001\u0002\u0003"
 
 
@@ -33,3 +35,12 @@ def read_lines_skip_header(spark: SparkSession, path_or_glob: str) -> DataFrame:
                    nullValue=None, emptyValue="", mode="PERMISSIVE", multiLine="false")
           .csv(path_or_glob))
     return df.select("line", F.col("_metadata.file_path").alias("src_file"))
+
+
+def read_records(spark: SparkSession, path_or_glob: str, keys: list[str]) -> DataFrame:
+    """Record files (one JSON object or Python-2 dict per line) as a table of ``keys``.
+
+    Adds ``src_file`` and ``is_record``; lines that are not records keep
+    ``is_record`` false and every key NULL, so callers can quarantine them.
+    """
+    return with_records(read_lines(spark, path_or_glob), "line", keys)

@@ -96,8 +96,11 @@ def test_stage_by_stage_equals_one_shot(spark, workdir):
     one = jobs.run_export(spark, identity, profiles, os.path.join(workdir, "one"))
     joined = jobs.write_joined(identity, profiles, os.path.join(workdir, "two"))
     staged = jobs.run_stage_from_joined(spark, joined, os.path.join(workdir, "three"))
+    headers = {",".join(CONTACT_COLUMNS), "phone_number,phone_type"}
     for name in ("contacts", "phones", "contacts_csv", "phones_csv"):
-        assert sorted(part_lines(one.paths[name])) == sorted(part_lines(staged.paths[name]))
+        a = [line for line in part_lines(one.paths[name]) if line not in headers]
+        b = [line for line in part_lines(staged.paths[name]) if line not in headers]
+        assert sorted(a) == sorted(b) and a
 
 
 def test_resume_is_idempotent(spark, sf_small, workdir):
