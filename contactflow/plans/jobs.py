@@ -30,7 +30,7 @@ from contactflow.operators.shape import (
 from contactflow.plans.export import JOINED_COLUMNS, first_profiles, join_first_profile, valid_identity_lines
 from contactflow.plans.lines import profile_rejects, validation
 from contactflow.operators.routing import route
-from contactflow.plans.protect import tokenize_lines
+from contactflow.plans.protect import encrypt_column
 from contactflow.plans.staged import (
     contacts_from_joined, phones_from_joined, staged_contacts, staged_phones, unreadable,
 )
@@ -73,11 +73,11 @@ def write_validation(identity: DataFrame, out_dir: str) -> dict[str, str]:
 
 def _write_joined_from_valid(valid_lines: DataFrame, profile_lines: DataFrame, out_dir: str,
                              profile: ContactProfile, keys: DataFrame | None, key_id: int | None) -> str:
+    joined = join_first_profile(valid_lines, first_profiles(profile_lines))
     if profile.name == PROTECTED.name:
         if keys is None:
             raise ValueError("the protected export needs the cipher key table")
-        valid_lines = tokenize_lines(valid_lines, keys, key_id)
-    joined = join_first_profile(valid_lines, first_profiles(profile_lines))
+        joined = encrypt_column(joined, "email", keys, key_id)
     return write_records(joined, _path(out_dir, "joined"))
 
 

@@ -1,8 +1,8 @@
 """The protected export: e-mails become authenticated encrypted tokens.
 
-Tokens are made on valid identity lines before the join, as the export does,
-so joined records, contact records and every later output carry the same
-token for a line.  The key is chosen by id (by default the key in use) and
+Tokens are made once per valid identity line and written with the joined
+records, so contact records and every later output carry the same token for
+a line.  The key is chosen by id (by default the key in use) and
 reaches executors as scalar subqueries over the key table, never as a literal.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from contactflow.functions.crypto import drop_cipher_key, fernet_token, token_mac_ok, token_plaintext, with_cipher_key
 from contactflow.functions.text import field
 from contactflow.operators.shape import PROTECTED, project_contacts
-from contactflow.plans.export import first_profiles, join_first_profile, valid_identity_lines
+from contactflow.plans.export import joined_records, valid_identity_lines
 from contactflow.plans.sql_common import LINES_PRELUDE as _P
 from contactflow.sources.keys import read_keys
 from contactflow.sources.landed import EMAIL_INDEX, read_identity_lines, read_profile_lines
@@ -26,23 +26,6 @@ def encrypt_column(df: DataFrame, column: str, keys: DataFrame, key_id: int | No
     return drop_cipher_key(bound.withColumn(column, fernet_token(F.col(column), key)))
 
 
-def tokenize_lines(valid_lines: DataFrame, keys: DataFrame, key_id: int | None = None) -> DataFrame:
-    """Identity lines (with ``text``) whose field 3 is replaced by its token in ``text``."""
-    valid, key = with_cipher_key(valid_lines, keys, key_id)
-    parts = F.split(F.col("text"), ",", -1)
-    token = fernet_token(field(F.col("text"), EMAIL_INDEX), key)
-    # Rebuild the line with the token in place of the e-mail, so downstream
-    # parsing is identical for both profiles.
-    text = F.array_join(F.concat(F.slice(parts, 1, EMAIL_INDEX), F.array(token),
-                                 F.slice(parts, EMAIL_INDEX + 2, F.size(parts))), ",")
-    return drop_cipher_key(valid.withColumn("text", text))
-
-
-def tokenized_identity(identity: DataFrame, keys: DataFrame, key_id: int | None = None) -> DataFrame:
-    """Valid identity lines whose field 3 is replaced by its token in ``text``."""
-    return tokenize_lines(valid_identity_lines(identity), keys, key_id)
-
-
 def email_tokens(identity: DataFrame, keys: DataFrame, key_id: int | None = None) -> DataFrame:
     valid, key = with_cipher_key(valid_identity_lines(identity), keys, key_id)
     return valid.select("line_id", fernet_token(field(F.col("text"), EMAIL_INDEX), key).alias("email_token"))
@@ -69,8 +52,13 @@ def verify_email_tokens(spark: SparkSession, tables_dir: str, key_id: int | None
 
 def protected_joined(identity: DataFrame, profile_lines: DataFrame, keys: DataFrame,
                      key_id: int | None = None) -> DataFrame:
-    """Joined records whose ``email`` is a token."""
-    return join_first_profile(tokenized_identity(identity, keys, key_id), first_profiles(profile_lines))
+    """Joined records whose ``email`` is a token.
+
+    Each joined record is exactly one identity line, so encrypting after the
+    join gives every line one token, as encrypting before it would; the join
+    and its hot-id count then never touch the cipher.
+    """
+    return encrypt_column(joined_records(identity, profile_lines), "email", keys, key_id)
 
 
 def export_protected(spark: SparkSession, tables_dir: str, key_id: int | None = None) -> DataFrame:
