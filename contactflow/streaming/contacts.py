@@ -10,7 +10,7 @@ micro-batch is merged into three append-only tables kept under ``out_dir``:
 
 A row's current version is the one from the highest ``batch_id``.  All three
 are partitioned by a hash bucket of the id, and a batch reads only the buckets
-its ids fall in (a list of at most ``BUCKETS`` integers), so the merge reads a
+its ids fall in (a list of at most ``buckets`` integers), so the merge reads a
 slice of the state rather than all of it.
 
 Per batch ``N`` the merge reads state strictly older than ``N``.  A batch
@@ -39,7 +39,9 @@ from contactflow.sources.landed import (
 from contactflow.streaming.changelog import BATCH, latest, read_or_empty
 from contactflow.streaming.jobs import DEFAULT_TRIGGER
 
-BUCKETS = 64
+# Hash buckets of the id that partition the state tables.  A micro-batch reads
+# only the buckets its ids fall in; more buckets prune more but add folders.
+BUCKETS = 16
 KIND = "__kind"
 PROFILE_VALUES = PROFILE_FIELDS[1:]
 
@@ -58,8 +60,8 @@ CONTACTS_SCHEMA = T.StructType(
     + [T.StructField(BATCH, T.LongType()), T.StructField("bucket", T.IntegerType())])
 
 
-def bucket_of(myid: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(myid), F.lit(BUCKETS)).cast("int")
+def bucket_of(myid: F.Column, buckets: int = BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(myid), F.lit(buckets)).cast("int")
 
 
 def tagged_stream(identity_lines: DataFrame, profile_lines: DataFrame) -> DataFrame:
@@ -71,9 +73,10 @@ def tagged_stream(identity_lines: DataFrame, profile_lines: DataFrame) -> DataFr
 class ContactMerge:
     """``foreachBatch`` function merging one micro-batch into the state tables."""
 
-    def __init__(self, out_dir: str, profile: ContactProfile = FLAT):
+    def __init__(self, out_dir: str, profile: ContactProfile = FLAT, buckets: int = BUCKETS):
         self.out_dir = out_dir
         self.profile = profile
+        self.buckets = buckets
         self.paths = {name: os.path.join(out_dir, name) for name in ("lines", "first", "contacts")}
 
     def _state(self, spark: SparkSession, name: str, schema: T.StructType, buckets: list[int],
@@ -82,7 +85,8 @@ class ContactMerge:
         return df.filter(F.col("bucket").isin(buckets) & (F.col(BATCH) < F.lit(batch_id)))
 
     def _append(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("append")
+        # One task per bucket, so each batch adds one file per bucket it touches.
+        (df.withColumn(BATCH, F.lit(batch_id).cast("long")).repartition("bucket").write.mode("append")
          .partitionBy("bucket").parquet(self.paths[name]))
 
     def _contacts(self, lines: DataFrame, first: DataFrame) -> DataFrame:
@@ -96,31 +100,39 @@ class ContactMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = with_text(batch.filter(F.col("line_no") > 0)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached: list[DataFrame] = []
         try:
-            self._merge(spark, batch, batch_id)
+            self._merge(spark, self._keep(with_text(batch.filter(F.col("line_no") > 0))), batch_id)
         finally:
-            batch.unpersist()
+            for df in self._cached:
+                df.unpersist()
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a frame that several writes of this batch read."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(df)
+        return df
 
     def _merge(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         text = F.col("text")
         ident = (batch.filter((F.col(KIND) == "identity") & ~is_blank(text)).dropDuplicates(["line_id"])
                  .select("line_id", field(text, 0).alias("myid"), "text",
-                         identity_is_valid(text).alias("is_valid")).withColumn("bucket", bucket_of(F.col("myid"))))
+                         identity_is_valid(text).alias("is_valid")).withColumn("bucket", bucket_of(F.col("myid"), self.buckets)))
         prof = usable_profiles(batch.filter(F.col(KIND) == "profile")).withColumn("myid", field(text, 0))
         prof = first_per_key(prof, "myid", ARRIVAL_ORDER, ARRIVAL_ORDER + ["text"])
         prof = prof.select("myid", *[c for c in ARRIVAL_ORDER],
                            *[field(text, i + 1).alias(c) for i, c in enumerate(PROFILE_VALUES)])
-        prof = prof.withColumn("bucket", bucket_of(F.col("myid")))
+        prof = prof.withColumn("bucket", bucket_of(F.col("myid"), self.buckets))
+        ident, prof = self._keep(ident), self._keep(prof)
 
         buckets = sorted({r[0] for r in ident.select("bucket").union(prof.select("bucket")).distinct().collect()})
         if not buckets:
             return
-        seen_lines = self._state(spark, "lines", LINES_SCHEMA, buckets, batch_id).drop(BATCH)
-        known_first = self._state(spark, "first", FIRST_SCHEMA, buckets, batch_id).drop(BATCH)
+        seen_lines = self._keep(self._state(spark, "lines", LINES_SCHEMA, buckets, batch_id).drop(BATCH))
+        known_first = self._keep(self._state(spark, "first", FIRST_SCHEMA, buckets, batch_id).drop(BATCH))
 
         # 1. Identity lines not seen in earlier batches.
-        new_lines = ident.join(seen_lines.select("line_id"), "line_id", "left_anti")
+        new_lines = self._keep(ident.join(seen_lines.select("line_id"), "line_id", "left_anti"))
         self._append(new_lines, "lines", batch_id)
 
         # 2. First profiles that change with this batch (new ids or earlier arrivals).
@@ -128,8 +140,8 @@ class ContactMerge:
         candidates = known_first.join(prof.select("myid"), "myid", "left_semi").unionByName(prof)
         best = first_per_key(candidates, "myid", ARRIVAL_ORDER, [c for c in order_cols if c not in ARRIVAL_ORDER]
                              + ARRIVAL_ORDER)
-        best = best.withColumn("bucket", bucket_of(F.col("myid")))
-        changed = best.join(known_first.select("myid", "line_id"), ["myid", "line_id"], "left_anti")
+        best = best.withColumn("bucket", bucket_of(F.col("myid"), self.buckets))
+        changed = self._keep(best.join(known_first.select("myid", "line_id"), ["myid", "line_id"], "left_anti"))
         self._append(changed.select(*[f.name for f in FIRST_SCHEMA.fields if f.name != BATCH]), "first", batch_id)
 
         # 3. Contact rows: new valid lines with the current first profile, and
@@ -143,11 +155,15 @@ class ContactMerge:
 
 
 def start_export_contacts(identity_lines: DataFrame, profile_lines: DataFrame, out_dir: str, checkpoint: str,
-                          trigger: dict | None = None, profile: ContactProfile = FLAT) -> StreamingQuery:
-    """Continuously upsert one contact row per valid identity line."""
+                          trigger: dict | None = None, profile: ContactProfile = FLAT,
+                          buckets: int = BUCKETS) -> StreamingQuery:
+    """Continuously upsert one contact row per valid identity line.
+
+    ``buckets`` must stay the same across restarts of one output folder.
+    """
     stream = tagged_stream(identity_lines, profile_lines)
     return (stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER))
-            .foreachBatch(ContactMerge(out_dir, profile)).start())
+            .foreachBatch(ContactMerge(out_dir, profile, buckets)).start())
 
 
 def read_export_contacts(spark: SparkSession, out_dir: str) -> DataFrame:
