@@ -293,7 +293,7 @@ SELECT (SELECT count(*) FROM idv) AS identity_lines,
        (SELECT count(*) FROM pru) AS profile_lines,
        (SELECT count(*) FROM prl WHERE text <> '' AND len(string_split(text, ',')) < 7) AS profile_rejects,
        (SELECT count(*) FROM pcount WHERE myid NOT IN (SELECT f[1] FROM idv WHERE is_valid)) AS orphan_ids,
-       (SELECT sum(greatest(1, coalesce(c.n, 0))) FROM idv v LEFT JOIN pcount c ON v.f[1] = c.myid
+       (SELECT coalesce(sum(greatest(1, coalesce(c.n, 0))), 0) FROM idv v LEFT JOIN pcount c ON v.f[1] = c.myid
         WHERE v.is_valid) AS plain_join_rows
 """
 
