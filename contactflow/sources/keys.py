@@ -7,24 +7,9 @@ no ``retired_at``.  The table holds a handful of rows and does not grow.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contactflow.sources.landed import table_path
 
 
 def read_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "cipher_keys"))
-
-
-def choose_key_id(keys: DataFrame, key_id: int | None = None) -> int:
-    """The id of the requested key, or of the single key still in use.
-
-    Only ids reach the driver, never key material.
-    """
-    if key_id is not None:
-        found = keys.filter(F.col("key_id") == F.lit(key_id)).select("key_id").limit(2).collect()
-    else:
-        found = keys.filter(F.col("retired_at").isNull()).select("key_id").limit(2).collect()
-    if len(found) != 1:
-        raise ValueError(f"expected exactly one matching cipher key, found {len(found)}")
-    return int(found[0]["key_id"])

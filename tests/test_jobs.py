@@ -4,13 +4,11 @@ import glob
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from contactflow.operators.shape import CONTACT_COLUMNS, PROTECTED
 from contactflow.plans import jobs
 from contactflow.sinks.files import read_csv, write_csv, write_lines, write_records
 from contactflow.sources.files import read_lines, read_lines_skip_header
-from contactflow.sources.landed import LANDED_SCHEMA
 from tests.helpers import IDENTITY_HEADER, PROFILE_HEADER, landed
 from tests.test_join import golden_inputs
 
