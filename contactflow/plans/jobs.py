@@ -185,7 +185,7 @@ def run_resume(spark: SparkSession, staged: DataFrame, out_dir: str) -> ExportRe
     result = ExportResult(out_dir)
     marker = _path(out_dir, "finished_runs")
     done = _finished_runs(spark, marker)
-    todo = staged if done is None else staged.join(F.broadcast(done.distinct()), "run_id", "left_anti")
+    todo = staged if done is None else staged.join(done.distinct(), "run_id", "left_anti")
 
     contacts_joined = contacts_from_joined(todo, FLAT)
     phones_joined = phones_from_joined(todo)

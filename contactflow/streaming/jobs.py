@@ -46,31 +46,43 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, *, sink: str |
     return writer.format(sink).start(path)
 
 
-def new_data_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (header skipped) seen for the first time, with ``text``.
-
-    The de-duplication state holds one key per line id and lives in the
-    checkpoint, so a re-delivery weeks later is still recognised.
+def once_per_line_id(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Each ``line_id`` once, however late a re-delivery arrives.
+
+    By default the state keeps every line id seen (in RocksDB, spread over the
+    state partitions): exact for any arrival order, but it grows with the data.
+    With ``horizon`` (say ``"40 days"``) the state is bounded instead: a copy
+    repeats its original ``landed_at``, so once the watermark on ``landed_at``
+    has moved ``horizon`` past it the copy is dropped as late, and the
+    original's key can be evicted.  Use it when lines are streamed roughly in
+    landing order, as a landing folder delivers them.
     """
-    return with_text(lines.filter(F.col("line_no") > 0).dropDuplicates(["line_id"]))
+    if horizon is None:
+        return lines.dropDuplicates(["line_id"])
+    return lines.withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
+
+
+def new_data_lines(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Data lines (header skipped) seen for the first time, with ``text``."""
+    return with_text(once_per_line_id(lines.filter(F.col("line_no") > 0), horizon))
 
 
 # -- validation --------------------------------------------------------------------------------
 
-def validated_stream(lines: DataFrame) -> DataFrame:
+def validated_stream(lines: DataFrame, horizon: str | None = None) -> DataFrame:
     text = F.col("text")
-    return new_data_lines(lines).filter(~is_blank(text)).select(
+    return new_data_lines(lines, horizon).filter(~is_blank(text)).select(
         "line_id", "text", identity_is_valid(text).alias("is_valid"))
 
 
 def start_validate_identity(lines: DataFrame, out_dir: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, horizon: str | None = None) -> StreamingQuery:
     """Route each identity data line once to ``is_valid=true`` or ``is_valid=false``.
 
     The file sink commits each micro-batch through its own log, so a restart
     never writes a line twice; the two partition folders are the two outputs.
     """
-    return _start(validated_stream(lines), checkpoint, trigger, sink="parquet", path=out_dir,
+    return _start(validated_stream(lines, horizon), checkpoint, trigger, sink="parquet", path=out_dir,
                   partition_by=["is_valid"])
 
 
@@ -81,9 +93,10 @@ def read_validated(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # -- exactly-once landing ----------------------------------------------------------------------
 
-def start_dedup_landed(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_dedup_landed(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                       horizon: str | None = None) -> StreamingQuery:
     """Land every line (headers and blanks included) into a table once per ``line_id``."""
-    return _start(lines.dropDuplicates(["line_id"]).select(*LANDED_COLUMNS), checkpoint, trigger,
+    return _start(once_per_line_id(lines, horizon).select(*LANDED_COLUMNS), checkpoint, trigger,
                   sink="parquet", path=out_dir)
 
 

@@ -99,3 +99,12 @@ def test_contact_stream_updates_rows_when_profile_lands_late(spark, workdir):
     k3 = [r for r in SC.read_export_contacts(spark, out).collect() if r.first_name in ("E", "G")]
     assert {r.gender for r in k3} == {"1"}
     assert SC.read_export_lines(spark, out, valid=False).count() == 1
+
+
+def test_bounded_state_dedup_drops_late_copies(spark, workdir):
+    batches = identity_batches(spark)
+    out = run_twice(spark, workdir, {"identity": batches},
+                    lambda s, o, c: SJ.start_dedup_landed(s["identity"], o, c, horizon="1 day"))
+    landed = SJ.read_landed_once(spark, out)
+    assert landed.count() == landed.select("line_id").distinct().count() == \
+        all_rows(batches).select("line_id").distinct().count()
