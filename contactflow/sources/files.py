@@ -44,3 +44,31 @@ def read_records(spark: SparkSession, path_or_glob: str, keys: list[str]) -> Dat
     ``is_record`` false and every key NULL, so callers can quarantine them.
     """
     return with_records(read_lines(spark, path_or_glob), "line", keys)
+
+
+ROW_INDEX_BITS = 33
+
+
+def landed_from_files(spark: SparkSession, path_or_glob: str) -> DataFrame:
+    """Raw landed CSV files in the landing-table shape, so every query runs on them.
+
+    * ``src_file`` -- the file's path; ``landed_at`` -- its modification time.
+    * ``line_no`` -- an order key, not a count: the byte offset where the
+      task's split of the file starts plus the row's index inside that split.
+      Each line takes at least one byte, so the key grows strictly in file
+      order, and it is 0 exactly for the first line of a file (the header).
+    * ``line_id`` -- a 64-bit hash of (``src_file``, ``line_no``).
+
+    No shuffle or window is needed: ``monotonically_increasing_id`` already
+    carries the row index inside each split in its low bits.
+    """
+    df = spark.read.text(path_or_glob)
+    row_in_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1))
+    line_no = (F.col("_metadata.file_block_start") + row_in_split).cast("long")
+    shaped = df.select(
+        F.col("_metadata.file_path").alias("src_file"),
+        line_no.alias("line_no"),
+        F.col("_metadata.file_modification_time").cast("timestamp").alias("landed_at"),
+        F.col("value").alias("line"))
+    return shaped.select(F.xxhash64("src_file", "line_no").alias("line_id"), "src_file", "line_no",
+                         "landed_at", "line")

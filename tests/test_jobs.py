@@ -8,7 +8,9 @@ import os
 from contactflow.operators.shape import CONTACT_COLUMNS, PROTECTED
 from contactflow.plans import jobs
 from contactflow.sinks.files import read_csv, write_csv, write_lines, write_records
-from contactflow.sources.files import read_lines, read_lines_skip_header
+from contactflow.plans.export import joined_records
+from contactflow.plans.lines import profile_rejects, validation
+from contactflow.sources.files import landed_from_files, read_lines, read_lines_skip_header
 from tests.helpers import IDENTITY_HEADER, PROFILE_HEADER, landed
 from tests.test_join import golden_inputs
 
@@ -134,3 +136,49 @@ def test_lines_and_records_round_trip(spark, workdir):
     rpath = write_records(rec, os.path.join(workdir, "r"))
     assert [json.loads(x) for x in part_lines(rpath)] == [{"a": "O'Brien", "b": "José"}]
     assert "José" in part_lines(rpath)[0]
+
+
+def test_queries_run_on_raw_landed_files(spark, workdir):
+    # Made-up people, written as landed CSV files (one with CRLF ends).
+    folder = os.path.join(workdir, "files")
+    os.makedirs(os.path.join(folder, "identity"))
+    os.makedirs(os.path.join(folder, "profile"))
+    identity_files = {
+        "a.csv": [IDENTITY_HEADER, "k1,Ann,Lee,ann@x.co,1,red", "k2,Bo,Ng,bad mail,2,oil", "",
+                  IDENTITY_HEADER, "k3,Cy,Ox,cy@y.org,3,tan"],
+        "b.csv": [IDENTITY_HEADER, "k1,Di,Po,di@z.net,4,sky"],
+    }
+    profile_files = {"p.csv": [PROFILE_HEADER, "k1,0,gold,1/1/2020,1,car,+1 1", "k1,1,late,,,bus,+1 2",
+                               "k3,1,red,2/2/2020,0,van,+1 3", "short,line"]}
+    for kind, files, end in (("identity", identity_files, "\r\n"), ("profile", profile_files, "\n")):
+        for name, rows in files.items():
+            with open(os.path.join(folder, kind, name), "w", newline="") as fh:
+                fh.write(end.join(rows) + end)
+    identity = landed_from_files(spark, os.path.join(folder, "identity", "*.csv"))
+    profiles = landed_from_files(spark, os.path.join(folder, "profile", "*.csv"))
+    assert identity.filter("line_no = 0").count() == 2
+    joined = sorted((r.name, r.attr1, r.sex) for r in joined_records(identity, profiles).collect())
+    assert joined == [("Ann", "car", "0"), ("Cy", "van", "1"), ("Di", "car", "0")]
+    rejects = profile_rejects(profiles).collect()
+    assert [r.text for r in rejects] == ["short,line"]
+    checked = {r.text: r.is_valid for r in validation(identity).collect()}
+    assert checked[IDENTITY_HEADER] is False and checked["k2,Bo,Ng,bad mail,2,oil"] is False
+
+
+def test_file_order_key_survives_many_splits(spark, workdir):
+    folder = os.path.join(workdir, "split")
+    os.makedirs(folder)
+    lines = [IDENTITY_HEADER] + [f"k{i},N{i},L{i},n{i}@x.co,{i},c" for i in range(300)]
+    with open(os.path.join(folder, "big.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = landed_from_files(spark, os.path.join(folder, "*.csv"))
+        assert df.rdd.getNumPartitions() > 5
+        rows = sorted(df.collect(), key=lambda r: r.line_no)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.line for r in rows] == lines
+    assert [r.line_no for r in rows].count(0) == 1 and rows[0].line == IDENTITY_HEADER
+    assert len({r.line_id for r in rows}) == len(lines)
