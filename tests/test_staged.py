@@ -133,3 +133,65 @@ def test_run_status_matches_brute_force(spark, data_root, scale):
                             len(run["lines"]) - records, len(rewritten))
     got = {r.run_id: tuple(r)[1:] for r in S.staged_run_status(spark, tables).collect()}
     assert got == expected
+
+
+def staged_by_stage(spark, tables, stage):
+    staged = spark.read.parquet(os.path.join(tables, "staged_records.parquet"))
+    rows = {r.rec_id: r for r in staged.filter(f"stage = '{stage}'").collect()}
+    return [(rec_id, r.run_id, decode(r.line)) for rec_id, r in rows.items() if decode(r.line) is not None]
+
+
+def sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: t[0])
+
+
+PLACEHOLDERS = ["external_id", "external_id_type", "locale", "ip", "dob", "address", "city", "state", "zip",
+                "country", "referral", "custom_1", "custom_2"]
+SPACES = {"state": 1, "external_id_type": 2, "city": 2, "referral": 2, "custom_1": 2, "custom_2": 2,
+          "external_id": 3, "dob": 3, "address": 3, "zip": 3, "country": 3, "locale": 4, "ip": 4}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stage_queries_match_brute_force(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    joined = staged_by_stage(spark, tables, "joined")
+
+    def flat(rec):
+        values = {c: "NONE" for c in PLACEHOLDERS}
+        values.update(opted_in="true", email=rec.get("email"), first_name=rec.get("name"),
+                      last_name=rec.get("lastname"), gender=rec.get("sex"), phone_numbers=rec.get("attr2"))
+        return tuple(values[c] for c in CONTACT_COLUMNS)
+
+    expected = sorted(((i, run, *flat(rec)) for i, run, rec in joined), key=lambda t: t[0])
+    assert sorted_rows(S.contacts_from_staged_joined(spark, tables)) == expected
+
+    phones = sorted(((i, run, rec.get("attr2"), "mobile") for i, run, rec in joined), key=lambda t: t[0])
+    assert sorted_rows(S.phones_from_staged_joined(spark, tables)) == phones
+
+    def protected(rec):
+        values = {c: " " * SPACES[c] for c in PLACEHOLDERS}
+        sex = rec.get("sex")
+        values.update(opted_in="true", email=rec.get("email"), first_name=rec.get("name"),
+                      last_name=rec.get("lastname"), gender=None if sex is None else ("M" if sex == "0" else "F"),
+                      phone_numbers=[(rec.get("attr2"), "mobile")])
+        return tuple(values[c] for c in CONTACT_COLUMNS)
+
+    got = [(r[0], r[1], *[([tuple(p) for p in v] if isinstance(v, list) else v) for v in r[2:]])
+           for r in sorted_rows(S.protected_contacts_from_staged_joined(spark, tables))]
+    assert got == sorted(((i, run, *protected(rec)) for i, run, rec in joined), key=lambda t: t[0])
+
+    def csv_cell(value):
+        if isinstance(value, list):
+            return json.dumps([{"phone_number": p.get("phone_number"), "phone_type": p.get("phone_type")}
+                               for p in value], separators=(",", ":"), ensure_ascii=False)
+        return value
+
+    contacts = staged_by_stage(spark, tables, "contacts")
+    expected_csv = sorted(((i, run, *[csv_cell(rec.get(c)) for c in CONTACT_COLUMNS]) for i, run, rec in contacts),
+                          key=lambda t: t[0])
+    assert sorted_rows(S.contacts_csv_from_staged(spark, tables)) == expected_csv
+
+    phone_rows = staged_by_stage(spark, tables, "phones")
+    expected_phones = sorted(((i, run, rec.get("phone_numbers"), rec.get("phone_type")) for i, run, rec in phone_rows),
+                             key=lambda t: t[0])
+    assert sorted_rows(S.phones_csv_from_staged(spark, tables)) == expected_phones
