@@ -34,7 +34,7 @@ from contactflow.plans.protect import encrypt_column
 from contactflow.plans.staged import (
     contacts_from_joined, phones_from_joined, staged_contacts, staged_phones, unreadable,
 )
-from contactflow.sinks.files import CSV_OPTIONS, write_csv, write_lines, write_records
+from contactflow.sinks.files import write_csv, write_csv_by, write_lines, write_records
 
 JOINED_SCHEMA = T.StructType([T.StructField("line_id", T.LongType())] +
                              [T.StructField(c, T.StringType()) for c in JOINED_COLUMNS])
@@ -199,8 +199,7 @@ def run_resume(spark: SparkSession, staged: DataFrame, out_dir: str) -> ExportRe
     unreadable(todo).write.partitionBy("run_id").mode("append").json(paths["quarantine"])
     for rows, columns, path in ((contact_rows, CONTACT_COLUMNS, paths["contacts_csv"]),
                                 (phone_rows, PHONE_CSV_COLUMNS, paths["phones_csv"])):
-        (rows.select("run_id", *columns).write.partitionBy("run_id").mode("append")
-         .options(**CSV_OPTIONS).csv(path))
+        write_csv_by(rows, path, "run_id", columns, mode="append")
     todo.select("run_id").distinct().write.mode("append").parquet(marker)
     result.paths.update(paths)
     result.paths["finished_runs"] = marker

@@ -5,11 +5,16 @@ the cluster; nothing is funnelled through a single writer.  The default save
 mode refuses to write over an existing folder: a run writes into a folder of
 its own, and a later run replaces an export by being published in its place.
 
-CSV output keeps values byte-for-byte: Spark's CSV defaults would trim
-leading and trailing spaces (erasing space placeholders), write empty strings
-as ``""`` and escape quotes with a backslash.  The options below keep spaces,
-write an empty string as an empty cell, double inner quotes and quote only
-cells that need it (comma, quote, CR or LF), with LF line ends.
+CSV output keeps values byte-for-byte.  Spark's CSV writer would trim spaces
+by default and, even when told not to, rewrites a CR inside a quoted cell as
+the line separator.  ``write_csv`` therefore builds each CSV line with column
+expressions -- a cell is quoted only when it holds a comma, quote, CR or LF,
+inner quotes are doubled, an empty string or NULL is an empty cell, spaces
+stay -- and writes the lines with the text writer.
+
+A CSV folder holds a header-only first part (``part-00000``) followed by the
+data parts, so concatenating the parts in name order yields one CSV file with
+one header, also when there are no rows; ``read_csv`` reads such a folder.
 """
 
 from __future__ import annotations
@@ -46,24 +51,77 @@ def write_records(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-def _csv_cell(col: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(col)
-    return col.cast("string")
+HEADER_PART = "part-00000-"
+_NEEDS_QUOTES = '[",\r\n]'
+
+
+def csv_cell(value: Column) -> Column:
+    """One CSV cell: quoted (inner quotes doubled) only when it must be; NULL is empty."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+
+
+def _plain_cell(name: str) -> str:
+    if any(ch in name for ch in ',"\r\n'):
+        return '"' + name.replace('"', '""') + '"'
+    return name
+
+
+def csv_line(cells: list[Column]) -> Column:
+    # Cells are never NULL (NULL became an empty cell), so no field is skipped.
+    return F.concat_ws(",", *cells)
+
+
+def csv_header(columns: list[str]) -> str:
+    return ",".join(_plain_cell(c) for c in columns)
+
+
+def csv_lines(df: DataFrame, columns: list[str]) -> Column:
+    """The CSV line of each row for ``columns``; nested cells become compact JSON text."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = []
+    for c in columns:
+        value = F.col(c)
+        if isinstance(types[c], (T.ArrayType, T.StructType, T.MapType)):
+            value = F.to_json(value)
+        cells.append(csv_cell(value))
+    return csv_line(cells)
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, rename: dict[str, str] | None = None,
               mode: str = "errorifexists", line_sep: str = "\n") -> str:
-    """CSV with a header in ``columns`` order; nested cells become compact JSON text."""
+    """CSV with a header in ``columns`` order (see the module notes on the layout)."""
     columns = columns or df.columns
-    types = {f.name: f.dataType for f in df.schema.fields}
     rename = rename or {}
-    cells = [_csv_cell(F.col(c), types[c]).alias(rename.get(c, c)) for c in columns]
-    df.select(*cells).write.mode(mode).options(**{**CSV_OPTIONS, "lineSep": line_sep}).csv(path)
+    header = csv_header([rename.get(c, c) for c in columns])
+    body = df.select(csv_lines(df, columns).alias("value"))
+    header_only = df.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("value"))
+    header_only.unionByName(body).write.mode(mode).option("lineSep", line_sep).text(path)
+    return path
+
+
+def write_csv_by(df: DataFrame, path: str, key: str, columns: list[str], mode: str = "errorifexists",
+                 line_sep: str = "\n") -> str:
+    """One CSV folder per value of ``key`` (``key=value/``), each laid out as ``write_csv``'s.
+
+    The header rows come from a distinct list of keys and precede every data
+    part in the union, so each key's header part sorts first in its folder.
+    """
+    header = csv_header(columns)
+    headers = df.select(key).distinct().select(key, F.lit(header).alias("value"))
+    body = df.select(key, csv_lines(df, columns).alias("value"))
+    (headers.unionByName(body).write.mode(mode).partitionBy(key).option("lineSep", line_sep).text(path))
     return path
 
 
 def read_csv(spark, path: str, columns: list[str]) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` back with every column a string."""
+    """Read a CSV folder written by ``write_csv`` back, every column a string.
+
+    The header part is recognised by its place (the first part) rather than
+    its text, so a data row that happens to equal the header survives.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**{**CSV_OPTIONS, "emptyValue": "", "nullValue": None}).csv(path)
+    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "emptyValue": "", "nullValue": None}
+    df = spark.read.schema(schema).options(**options).csv(path)
+    return df.filter(~F.col("_metadata.file_name").startswith(HEADER_PART)).select(*columns)

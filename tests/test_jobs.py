@@ -67,14 +67,26 @@ def test_header_only_inputs(spark, workdir):
 
 
 def test_csv_cells_kept_exactly(spark, workdir):
-    df = spark.createDataFrame([("   ", "", 'a"b', "x,y", None)], "a string, b string, c string, d string, e string")
+    df = spark.createDataFrame([("   ", "", 'a"b', "x,y", None, "c\rd", "e\nf")],
+                               "a string, b string, c string, d string, e string, f string, g string")
     path = write_csv(df, os.path.join(workdir, "c"))
-    body, headers = csv_body(path, "a,b,c,d,e")
-    assert headers and body == ['   ,,"a""b","x,y",']
-    back = read_csv(spark, path, ["a", "b", "c", "d", "e"]).collect()[0]
+    parts = sorted(glob.glob(os.path.join(path, "part-*")))
+    content = "".join(open(p, encoding="utf-8", newline="").read() for p in parts)
+    assert content == 'a,b,c,d,e,f,g\n   ,,"a""b","x,y",,"c\rd","e\nf"\n'
+    back = read_csv(spark, path, ["a", "b", "c", "d", "e", "f", "g"]).collect()[0]
     assert (back.a, back.c, back.d) == ("   ", 'a"b', "x,y")
 
 
+def test_csv_folder_is_one_file_when_concatenated(spark, workdir):
+    df = spark.range(0, 50, 1, 5).selectExpr("cast(id as string) as n")
+    path = write_csv(df, os.path.join(workdir, "many"))
+    parts = sorted(glob.glob(os.path.join(path, "part-*")))
+    lines = "".join(open(p, encoding="utf-8").read() for p in parts).splitlines()
+    assert lines[0] == "n" and sorted(lines[1:], key=int) == [str(i) for i in range(50)]
+    empty = write_csv(df.filter("n = 'none'"), os.path.join(workdir, "none"))
+    assert part_lines(empty) == ["n"]
+
+
 def test_protected_export_same_token_everywhere(spark, workdir):
     identity, profiles = golden_inputs(spark)
     keys = spark.createDataFrame([(1, "AAECAwQFBgcICQoLDA0ODxAREhMUFRYXGBkaGxwdHh8=", None, None)],
