@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from contactflow.operators.shape import (
     CONTACT_COLUMNS, FLAT, PHONE_COLUMNS, PHONE_CSV_COLUMNS, PROTECTED, ContactProfile, project_contacts,
@@ -166,10 +167,14 @@ def run_staged_csv(staged: DataFrame, out_dir: str) -> ExportResult:
 
 
 def _finished_runs(spark: SparkSession, path: str) -> DataFrame | None:
-    """Run ids recorded as finished under ``path``; None before the first run."""
+    """Run ids that already have a folder under ``path``; None before the first run.
+
+    Lists files only (the ``binaryFile`` source reads no content unless asked),
+    and takes ``run_id`` from the partition folder names.
+    """
     try:
-        return spark.read.schema("run_id string").parquet(path)
-    except Exception:  # the marker table does not exist yet
+        return spark.read.format("binaryFile").load(path).select("run_id").distinct()
+    except AnalysisException:  # nothing written yet
         return None
 
 
@@ -178,29 +183,31 @@ def run_resume(spark: SparkSession, staged: DataFrame, out_dir: str) -> ExportRe
 
     Runs stopped after the join get contact and phone records from their
     joined records; every run gets its contacts and phones CSV, one folder per
-    run (``run_id=...``).  Finished run ids are appended to ``finished_runs``
-    last; a second invocation skips them, so it adds nothing and deletes
-    nothing.
+    run (``run_id=...``).  Each output skips the runs it already holds (read
+    from its partition folders), so a second invocation -- also one after a
+    failure between two writes -- adds no row twice and deletes nothing.
     """
     result = ExportResult(out_dir)
-    marker = _path(out_dir, "finished_runs")
-    done = _finished_runs(spark, marker)
-    todo = staged if done is None else staged.join(done.distinct(), "run_id", "left_anti")
-
-    contacts_joined = contacts_from_joined(todo, FLAT)
-    phones_joined = phones_from_joined(todo)
-    contact_rows = contacts_joined.unionByName(staged_contacts(todo))
-    phone_rows = phones_joined.select("rec_id", "run_id", F.col("phone_numbers").alias("phone_number"),
-                                      "phone_type").unionByName(staged_phones(todo))
     paths = {name: _path(out_dir, name) for name in
-             ("contact_records", "phone_records", "quarantine", "contacts_csv", "phones_csv")}
-    contacts_joined.write.partitionBy("run_id").mode("append").json(paths["contact_records"])
-    phones_joined.write.partitionBy("run_id").mode("append").json(paths["phone_records"])
+             ("contact_records", "phone_records", "quarantine", "phones_csv", "contacts_csv")}
+
+    def pending(path: str) -> DataFrame:
+        done = _finished_runs(spark, path)
+        return staged if done is None else staged.join(done, "run_id", "left_anti")
+
+    todo = pending(paths["contact_records"])
+    contacts_from_joined(todo, FLAT).write.partitionBy("run_id").mode("append").json(paths["contact_records"])
+    todo = pending(paths["phone_records"])
+    phones_from_joined(todo).write.partitionBy("run_id").mode("append").json(paths["phone_records"])
+    todo = pending(paths["quarantine"])
     unreadable(todo).write.partitionBy("run_id").mode("append").json(paths["quarantine"])
-    for rows, columns, path in ((contact_rows, CONTACT_COLUMNS, paths["contacts_csv"]),
-                                (phone_rows, PHONE_CSV_COLUMNS, paths["phones_csv"])):
-        write_csv_by(rows, path, "run_id", columns, mode="append")
-    todo.select("run_id").distinct().write.mode("append").parquet(marker)
+    todo = pending(paths["phones_csv"])
+    phone_rows = phones_from_joined(todo).select(
+        "rec_id", "run_id", F.col("phone_numbers").alias("phone_number"), "phone_type").unionByName(
+        staged_phones(todo))
+    write_csv_by(phone_rows, paths["phones_csv"], "run_id", PHONE_CSV_COLUMNS, mode="append")
+    todo = pending(paths["contacts_csv"])
+    contact_rows = contacts_from_joined(todo, FLAT).unionByName(staged_contacts(todo))
+    write_csv_by(contact_rows, paths["contacts_csv"], "run_id", CONTACT_COLUMNS, mode="append")
     result.paths.update(paths)
-    result.paths["finished_runs"] = marker
     return result

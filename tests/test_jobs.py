@@ -9,6 +9,7 @@ from contactflow.operators.shape import CONTACT_COLUMNS, PROTECTED
 from contactflow.plans import jobs
 from contactflow.sinks.files import read_csv, write_csv, write_lines, write_records
 from contactflow.plans.export import joined_records
+from contactflow.plans.staged import contacts_from_joined
 from contactflow.plans.lines import profile_rejects, validation
 from contactflow.sources.files import landed_from_files, read_lines, read_lines_skip_header
 from tests.helpers import IDENTITY_HEADER, PROFILE_HEADER, landed
@@ -125,6 +126,23 @@ def test_resume_is_idempotent(spark, sf_small, workdir):
     assert first == second and first
     runs = {r.run_id for r in staged.select("run_id").distinct().collect()}
     assert {os.path.basename(p)[len("run_id="):] for p in glob.glob(os.path.join(out, "contacts_csv", "run_id=*"))} == runs
+    for name in ("contact_records", "phones_csv", "quarantine"):
+        files = sorted(glob.glob(os.path.join(out, name, "run_id=*", "part-*")))
+        lines = [line for f in files for line in open(f, encoding="utf-8").read().splitlines()]
+        assert len(lines) == len(part_lines(os.path.join(out, name), "run_id=*/part-*"))
+
+
+
+def test_resume_after_failure_between_writes(spark, sf_small, workdir):
+    staged_df = spark.read.parquet(os.path.join(sf_small, "staged_records.parquet"))
+    out = os.path.join(workdir, "resume-failed")
+    # As left by an invocation that stopped right after its first write.
+    contacts_from_joined(staged_df).write.partitionBy("run_id").json(os.path.join(out, "contact_records"))
+    before = sorted(part_lines(os.path.join(out, "contact_records"), "run_id=*/part-*"))
+    jobs.run_resume(spark, staged_df, out)
+    assert sorted(part_lines(os.path.join(out, "contact_records"), "run_id=*/part-*")) == before
+    runs = {r.run_id for r in staged_df.select("run_id").distinct().collect()}
+    assert {os.path.basename(p)[len("run_id="):] for p in glob.glob(os.path.join(out, "contacts_csv", "run_id=*"))} == runs
 
 
 def test_raw_files_skip_exactly_one_header(spark, workdir):
