@@ -93,7 +93,7 @@ class ContactMerge:
         text = F.col("text")
         left = lines.select("line_id", "myid", "bucket", field(text, 1).alias("name"),
                             field(text, 2).alias("lastname"), field(text, EMAIL_INDEX).alias("email"))
-        joined = left_join_first(left, first.select("myid", "sex", "attr2"), "myid")
+        joined = left_join_first(left, first.select("myid", "sex", "attr2"), "myid", spread_by="line_id")
         cols = contact_columns(self.profile, email=F.col("email"), first_name=F.col("name"),
                                last_name=F.col("lastname"), sex=right_wins("sex"), phone=right_wins("attr2"))
         return joined.select("line_id", *cols, "bucket")
