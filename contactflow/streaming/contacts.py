@@ -148,10 +148,10 @@ class ContactMerge:
         #    earlier valid lines whose id just got a different first profile.
         current = first_per_key(known_first.unionByName(changed.select(*known_first.columns)), "myid",
                                 ARRIVAL_ORDER, PROFILE_VALUES)
-        fresh = self._contacts(new_lines.filter("is_valid"), current)
-        updated = self._contacts(seen_lines.filter("is_valid").join(changed.select("myid"), "myid", "left_semi"),
-                                 changed)
-        self._append(fresh.unionByName(updated), "contacts", batch_id)
+        #    ``current`` already holds the changed profile for a changed id, so
+        #    both kinds of line meet their profile in a single join.
+        touched = seen_lines.filter("is_valid").join(changed.select("myid"), "myid", "left_semi")
+        self._append(self._contacts(new_lines.filter("is_valid").unionByName(touched), current), "contacts", batch_id)
 
 
 def start_export_contacts(identity_lines: DataFrame, profile_lines: DataFrame, out_dir: str, checkpoint: str,
