@@ -129,8 +129,13 @@ def run_export(spark: SparkSession, identity: DataFrame, profile_lines: DataFram
     finally:
         checked.unpersist()
     result.paths["profile_rejects"] = write_records(profile_rejects(profile_lines), _path(out_dir, "profile_rejects"))
-    joined = read_joined(spark, result.paths["joined"])
-    result.paths.update(write_shaped(joined, out_dir, profile, phones_csv=profile.name == FLAT.name))
+    # Later stages start from the written records (lineage cut there); they are
+    # parsed once and shared by the four outputs.
+    joined = read_joined(spark, result.paths["joined"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result.paths.update(write_shaped(joined, out_dir, profile, phones_csv=profile.name == FLAT.name))
+    finally:
+        joined.unpersist()
     return result
 
 
