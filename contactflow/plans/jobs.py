@@ -2,8 +2,8 @@
 
 ``run_export`` is the whole job for one batch of landed lines: it writes the
 valid and invalid identity lines, the profile rejects, the joined records, the
-contact and phone records and the two CSV files.  The joined records are
-written first and every later output is derived from those files.  That cuts
+contact and phone records and the two CSV files.  The contact and phone
+outputs are derived from the written joined records, not recomputed.  That cuts
 the lineage (a lost executor recomputes from the written records, not from the
 landing tables) and, for the protected profile, guarantees that a line carries
 the same token in every output, since re-running the encryption would draw new
@@ -28,9 +28,9 @@ from contactflow.operators.shape import (
     CONTACT_COLUMNS, FLAT, PHONE_COLUMNS, PHONE_CSV_COLUMNS, PROTECTED, ContactProfile, project_contacts,
     project_phones,
 )
+from contactflow.operators.routing import route
 from contactflow.plans.export import JOINED_COLUMNS, first_profiles, join_first_profile, valid_identity_lines
 from contactflow.plans.lines import profile_rejects, validation
-from contactflow.operators.routing import route
 from contactflow.plans.protect import encrypt_column
 from contactflow.plans.staged import (
     contacts_from_joined, phones_from_joined, staged_contacts, staged_phones, unreadable,
@@ -40,9 +40,6 @@ from contactflow.sinks.files import write_csv, write_csv_by, write_lines, write_
 JOINED_SCHEMA = T.StructType([T.StructField("line_id", T.LongType())] +
                              [T.StructField(c, T.StringType()) for c in JOINED_COLUMNS])
 
-OUTPUTS = ("valid", "invalid", "profile_rejects", "joined", "contacts", "phones", "contacts_csv", "phones_csv")
-
-
 @dataclass
 class ExportResult:
     out_dir: str
