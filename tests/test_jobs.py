@@ -90,6 +90,7 @@ def test_csv_folder_is_one_file_when_concatenated(spark, workdir):
 
 def test_protected_export_same_token_everywhere(spark, workdir):
     identity, profiles = golden_inputs(spark)
+    # A key made up for the test (bytes 0..31).
     keys = spark.createDataFrame([(1, "AAECAwQFBgcICQoLDA0ODxAREhMUFRYXGBkaGxwdHh8=", None, None)],
                                  "key_id long, key_b64 string, created_at timestamp, retired_at timestamp")
     result = jobs.run_export(spark, identity, profiles, os.path.join(workdir, "p"), PROTECTED, keys)
