@@ -9,7 +9,7 @@ id never lands on a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.email import email_domain
@@ -109,15 +109,17 @@ def top_ids(profile_lines: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` ids with the most usable profile lines (ties by id).
 
     ``orderBy(...).limit(k)`` plans as a per-partition top-k followed by a
-    merge of ``k`` rows per partition; the total for ``share`` is a scalar
-    subquery over the same counts, so no data meets on one task.
+    merge of ``k`` rows per partition; the ``k`` winners are then numbered in
+    one sorted array (bounded by ``k``), and the total for ``share`` is a
+    scalar subquery over the same counts, so no other data meets on one task.
     """
     counts = profile_counts(profile_lines)
     total = counts.select(F.sum("n")).scalar()
     top = counts.orderBy(F.col("n").desc(), F.col("myid").asc()).limit(k)
-    rank = F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("myid").asc()))
-    return top.select(rank.cast("int").alias("rank"), "myid", F.col("n").alias("profile_lines"),
-                      (F.col("n") / total).cast("double").alias("share"))
+    ordered = top.agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("neg"), "myid", "n"))).alias("rows"))
+    ranked = ordered.select(F.posexplode("rows").alias("pos", "row"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), F.col("row.myid").alias("myid"),
+                         F.col("row.n").alias("profile_lines"), (F.col("row.n") / total).cast("double").alias("share"))
 
 
 def top_profile_ids(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
