@@ -119,3 +119,14 @@ def test_salted_join_spreads_hot_key_over_tasks(spark):
         for k, v in old.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert sum(per_task) == 400 and max(per_task) < 400
+
+
+def test_hot_key_table_is_bounded_by_partitions(spark):
+    # Many equally heavy keys: none may exceed one partition's share, so at
+    # most spark.sql.shuffle.partitions keys can ever be broadcast.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(0, 5000).selectExpr("id as line_id", "cast(id % 50 as string) as key")
+    assert hot_keys(df, "key").count() <= partitions
+    skewed = df.selectExpr("line_id", "case when line_id % 3 = 0 then 'hot' else key end as key")
+    hot = {r.key: r.__copies for r in hot_keys(skewed, "key").collect()}
+    assert "hot" in hot and 1 < hot["hot"] <= partitions
