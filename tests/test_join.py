@@ -128,5 +128,5 @@ def test_hot_key_table_is_bounded_by_partitions(spark):
     df = spark.range(0, 5000).selectExpr("id as line_id", "cast(id % 50 as string) as key")
     assert hot_keys(df, "key").count() <= partitions
     skewed = df.selectExpr("line_id", "case when line_id % 3 = 0 then 'hot' else key end as key")
-    hot = {r.key: r.__copies for r in hot_keys(skewed, "key").collect()}
+    hot = {r["key"]: r["__copies"] for r in hot_keys(skewed, "key").collect()}
     assert "hot" in hot and 1 < hot["hot"] <= partitions
