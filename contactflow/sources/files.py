@@ -52,7 +52,8 @@ ROW_INDEX_BITS = 33
 def landed_from_files(spark: SparkSession, path_or_glob: str) -> DataFrame:
     """Raw landed CSV files in the landing-table shape, so every query runs on them.
 
-    * ``src_file`` -- the file's path; ``landed_at`` -- its modification time.
+    * ``src_file`` -- the file's path; ``landed_at`` -- its modification time,
+      as a UTC wall-clock time without zone.
     * ``line_no`` -- an order key, not a count: the byte offset where the
       task's split of the file starts plus the row's index inside that split.
       Each line takes at least one byte, so the key grows strictly in file
@@ -65,10 +66,13 @@ def landed_from_files(spark: SparkSession, path_or_glob: str) -> DataFrame:
     df = spark.read.text(path_or_glob)
     row_in_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1))
     line_no = (F.col("_metadata.file_block_start") + row_in_split).cast("long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    landed_at = F.convert_timezone(F.lit(zone), F.lit("UTC"),
+                                   F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
     shaped = df.select(
         F.col("_metadata.file_path").alias("src_file"),
         line_no.alias("line_no"),
-        F.col("_metadata.file_modification_time").cast("timestamp").alias("landed_at"),
+        landed_at.alias("landed_at"),
         F.col("value").alias("line"))
     return shaped.select(F.xxhash64("src_file", "line_no").alias("line_id"), "src_file", "line_no",
                          "landed_at", "line")

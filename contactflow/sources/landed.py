@@ -24,7 +24,9 @@ from contactflow.functions.text import field, field_count, strip_cr
 
 IDENTITY_FIELDS = ["myid", "name", "lastname", "email", "engagement", "attr1"]
 PROFILE_FIELDS = ["myid", "sex", "tier", "lastcontact", "pets", "attr1", "attr2"]
-LANDED_SCHEMA = "line_id bigint, src_file string, line_no bigint, landed_at timestamp, line string"
+# ``landed_at`` is a UTC wall-clock time without zone: keeping it zone-less makes
+# ordering, hours and dates independent of the session time zone.
+LANDED_SCHEMA = "line_id bigint, src_file string, line_no bigint, landed_at timestamp_ntz, line string"
 LANDED_COLUMNS = ["line_id", "src_file", "line_no", "landed_at", "line"]
 
 EMAIL_INDEX = IDENTITY_FIELDS.index("email")
@@ -37,7 +39,7 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """A landing table as stored: one row per delivered line, copies included."""
     return spark.read.parquet(path).select(
-        "line_id", "src_file", "line_no", F.col("landed_at").cast("timestamp").alias("landed_at"), "line")
+        "line_id", "src_file", "line_no", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"), "line")
 
 
 def read_identity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ LINES_SCHEMA = T.StructType([
     T.StructField("text", T.StringType()), T.StructField("is_valid", T.BooleanType()),
     T.StructField(BATCH, T.LongType()), T.StructField("bucket", T.IntegerType())])
 FIRST_SCHEMA = T.StructType(
-    [T.StructField("myid", T.StringType()), T.StructField("landed_at", T.TimestampType()),
+    [T.StructField("myid", T.StringType()), T.StructField("landed_at", T.TimestampNTZType()),
      T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType()),
      T.StructField("line_id", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in PROFILE_VALUES]

@@ -59,7 +59,11 @@ def once_per_line_id(lines: DataFrame, horizon: str | None = None) -> DataFrame:
     """
     if horizon is None:
         return lines.dropDuplicates(["line_id"])
-    return lines.withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["line_id"])
+    # Watermarks need a zoned timestamp; only its progress matters here, so the
+    # session zone's reading of the zone-less landed_at serves.
+    timed = lines.withColumn("__event_time", F.col("landed_at").cast("timestamp"))
+    deduped = timed.withWatermark("__event_time", horizon).dropDuplicatesWithinWatermark(["line_id"])
+    return deduped.drop("__event_time")
 
 
 def new_data_lines(lines: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -102,7 +106,7 @@ def start_dedup_landed(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
 
 def read_landed_once(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("src_file", T.StringType()),
-                           T.StructField("line_no", T.LongType()), T.StructField("landed_at", T.TimestampType()),
+                           T.StructField("line_no", T.LongType()), T.StructField("landed_at", T.TimestampNTZType()),
                            T.StructField("line", T.StringType())])
     return read_or_empty(spark, out_dir, schema).select(*LANDED_COLUMNS)
 
@@ -135,17 +139,23 @@ def read_daily_batch_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest(read_or_empty(spark, out_dir, T._parse_datatype_string(schema)), ["batch_date"])
 
 
+def arrival_hour(landed_at: F.Column) -> F.Column:
+    """``landed_at`` cut to the hour, still without zone (``date_trunc`` would add one)."""
+    return F.make_timestamp_ntz(F.year(landed_at), F.month(landed_at), F.dayofmonth(landed_at),
+                                F.hour(landed_at), F.lit(0), F.lit(0))
+
+
 def start_hourly_landing_counts(lines: DataFrame, out_dir: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """Non-blank and invalid lines per hour of arrival."""
-    counts = _counted(lines, F.date_trunc("hour", F.col("landed_at")), "hour", {
+    counts = _counted(lines, arrival_hour(F.col("landed_at")), "hour", {
         "lines": F.count(F.lit(1)),
         "invalid_lines": F.count(F.when(~F.col("__valid"), 1))})
     return _start(counts, checkpoint, trigger, mode="update", foreach_batch=append_batches(out_dir))
 
 
 def read_hourly_landing_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "hour timestamp, lines long, invalid_lines long, batch_id long"
+    schema = "hour timestamp_ntz, lines long, invalid_lines long, batch_id long"
     return latest(read_or_empty(spark, out_dir, T._parse_datatype_string(schema)), ["hour"])
 
 

@@ -30,4 +30,5 @@ def landed_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.parquet(landing_dir)
-    return df.select("line_id", "src_file", "line_no", F.col("landed_at").cast("timestamp").alias("landed_at"), "line")
+    return df.select("line_id", "src_file", "line_no", F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+                     "line")
