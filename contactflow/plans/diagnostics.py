@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.email import email_domain
-from contactflow.functions.text import field, field_count
+from contactflow.functions.text import field
 from contactflow.operators.aggregate import count_distinct_per_group
 from contactflow.operators.joins import RIGHT, cogroup, left_join_first
 from contactflow.plans.export import first_profiles, valid_identity_lines
+from contactflow.plans.lines import profile_rejects
 from contactflow.plans.sql_common import EMAIL_FULL_MATCH_SQL, PROFILE_COUNTS_CTE as _PC, LINES_PRELUDE as _P
 from contactflow.sources.landed import (
-    EMAIL_INDEX, PROFILE_FIELDS, data_lines, header_skipped, identity_is_valid, is_blank, once_per_line,
+    EMAIL_INDEX, data_lines, header_skipped, identity_is_valid, is_blank, once_per_line,
     read_identity_lines, read_profile_lines, usable_profiles, with_text,
 )
 
@@ -148,10 +149,11 @@ def match_summary(identity: DataFrame, profile_lines: DataFrame) -> DataFrame:
         F.count(F.when(valid & F.col("n").isNull(), 1)).alias("unmatched_lines"),
         F.sum(F.when(valid, F.greatest(F.lit(1), F.coalesce(F.col("n"), F.lit(0))))).alias("plain_join_rows"),
     )
-    prof = data_lines(profile_lines).filter(~is_blank(F.col("text")))
-    n = field_count(F.col("text"))
-    side_profile = prof.agg(F.count(F.when(n >= len(PROFILE_FIELDS), 1)).alias("profile_lines"),
-                            F.count(F.when(n < len(PROFILE_FIELDS), 1)).alias("profile_rejects"))
+    # Usable lines are the sum of the per-id counts already computed; rejects
+    # are a small set de-duplicated on their own, so the profile table is not
+    # de-duplicated in full a second time.
+    side_profile = counts.agg(F.sum("n").alias("profile_lines")).unionByName(
+        profile_rejects(profile_lines).agg(F.count(F.lit(1)).alias("profile_rejects")), allowMissingColumns=True)
     side_orphans = counts.join(valid_ids(identity), "myid", "left_anti").agg(F.count(F.lit(1)).alias("orphan_ids"))
     stacked = side_identity.unionByName(side_profile, allowMissingColumns=True).unionByName(
         side_orphans, allowMissingColumns=True)

@@ -10,7 +10,8 @@ from contactflow.operators.routing import annotate
 from contactflow.functions.text import field, field_count, named_fields
 from contactflow.plans.sql_common import EMAIL_FULL_MATCH_SQL, LINES_PRELUDE as _P
 from contactflow.sources.landed import (
-    EMAIL_INDEX, IDENTITY_FIELDS, PROFILE_FIELDS, data_lines, identity_is_valid, is_blank, matching_files,
+    EMAIL_INDEX, IDENTITY_FIELDS, PROFILE_FIELDS, data_lines, header_skipped, identity_is_valid, is_blank,
+    matching_files, once_per_line,
     read_identity_lines, read_profile_lines, usable_profiles, with_identity_validity,
 )
 
@@ -91,11 +92,15 @@ def annotate_valid_lines(spark: SparkSession, tables_dir: str, label: str = DEFA
 
 
 def profile_rejects(lines: DataFrame) -> DataFrame:
-    """Non-blank profile data lines with fewer than seven fields."""
+    """Non-blank profile data lines with fewer than seven fields.
+
+    Copies of a line are identical, so the rejects are picked before the
+    de-duplication: only they (a small share) cross the shuffle.
+    """
     text = F.col("text")
     n = field_count(text)
-    return (data_lines(lines).filter(~is_blank(text) & (n < len(PROFILE_FIELDS)))
-            .select("line_id", "src_file", "line_no", "text", n.alias("n_fields")))
+    short = header_skipped(lines).filter(~is_blank(text) & (n < len(PROFILE_FIELDS)))
+    return once_per_line(short).select("line_id", "src_file", "line_no", "text", n.alias("n_fields"))
 
 
 def profile_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
