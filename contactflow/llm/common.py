@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.session import scratch_dir
 
 # White space between words, as a character class of Java and Python regular expressions.
 SPACE_RUN = r"[ \t-\r]+"
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -31,7 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str, total: int) -> DataFrame:
+def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str, total: int, join_hint: str | None = None) -> DataFrame:
     """``rows`` with the columns of ``facts``, which has one row per ``key``; an inner join.
 
     ``weight`` is a column of ``facts``: how many of the ``total`` rows hold the key.
@@ -43,4 +47,40 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str, total: int)
     heavy = F.broadcast(facts.where(F.col(weight) > bound))
     light = facts.where(F.col(weight) <= bound)
     others = rows.join(heavy.select(key), key, "left_anti")
-    return rows.join(heavy, key).unionByName(others.join(light, key))
+    return rows.join(heavy, key).unionByName(others.join(light.hint(join_hint) if join_hint else light, key))
+
+
+def word_hashes(text: Column, folded: bool = False) -> Column:
+    """The 64-bit hashes of the words of ``text``, an array; null has no words.
+
+    ``folded`` words differ neither in case nor in ASCII punctuation, and words of punctuation
+    alone do not count.
+    """
+    if folded:
+        text = F.translate(F.lower(text), PUNCTUATION, "")
+    words = F.split(F.coalesce(text, F.lit("")), SPACE_RUN)
+    return F.array_remove(F.transform(words, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A bijective scrambling of unsigned 64-bit integers."""
+    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> np.uint64(31))
+
+
+def gram_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the ``length`` words from each position; one of all words if there are fewer."""
+    count = max(len(words) - length + 1, min(len(words), 1))
+    total = np.zeros(count, np.uint64)
+    for at in range(min(length, len(words))):
+        total = mix(total + words[at:at + count])
+    return total
+
+
+def batch_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The joined values of a column of integer lists, unsigned, and where each list begins and ends."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.concatenate([[0], np.cumsum(lengths)])

@@ -110,8 +110,8 @@ def fold(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS, F.lit(1))
 
 
-def train(documents: DataFrame, labels: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Fit on labelled ``documents`` outside the held-out fold; returns a function that adds ``score``.
+def train(documents: DataFrame, labels: DataFrame, column: str = "score") -> Callable[[DataFrame], DataFrame]:
+    """Fit on labelled ``documents`` outside the held-out fold; returns a function that adds the score as ``column``.
 
     With labels of one kind only, or none, every text gets that share of toxic labels as its
     score (0 without labels).  Null labels are left out; a null text is scored as empty.
@@ -134,7 +134,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Callable[[DataFrame], Data
     kinds = {(r.calibrates, r.toxic) for r in measured.select("calibrates", "toxic").distinct().collect()}
     if len(kinds) < 4:
         share = measured.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-        return lambda df: df.withColumn("score", F.lit(share))
+        return lambda df: df.withColumn(column, F.lit(share))
     measured = measured.withColumn("__features", array_to_vector("f"))
     trees = GBTClassifier(featuresCol="__features", labelCol="toxic", maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7,
                           predictionCol="__class").setProbabilityCol("__odds").setRawPredictionCol("__raw").fit(measured.where("not calibrates"))
@@ -142,8 +142,13 @@ def train(documents: DataFrame, labels: DataFrame) -> Callable[[DataFrame], Data
     def boosted(df: DataFrame) -> DataFrame:
         return trees.transform(df).withColumn("__tree_score", vector_to_array("__odds")[1]).drop("__class", "__odds", "__raw", "__features")
 
-    calibration = IsotonicRegression(featuresCol="__tree_score", labelCol="toxic", predictionCol="score").fit(boosted(measured.where("calibrates")))
-    return lambda df: calibration.transform(boosted(described(df.drop("score")))).drop("__tree_score")
+    calibration = IsotonicRegression(featuresCol="__tree_score", labelCol="toxic", predictionCol=column).fit(boosted(measured.where("calibrates")))
+    return lambda df: calibration.transform(boosted(described(df.drop(column)))).drop("__tree_score")
+
+
+def without_toxic_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that score 0.5 or more; all columns stay."""
+    return train(docs, labels, "__toxicity")(docs).where(F.col("__toxicity") < 0.5).select(docs.columns)
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -61,7 +61,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", base32_sha1(F.col("html")))
     firsts = staged(page.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("pages")), "payloads")
     total = firsts.agg(F.sum("pages")).first()[0] or 0
-    page = attach(page, firsts, "digest", "pages", total)
+    # Pages always move by digest, however few there are: that also evens out the archives' sizes.
+    page = attach(page, firsts, "digest", "pages", total, join_hint="merge")
     size = F.octet_length("html")
     revisit = (size >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     own, first = (_record_id("capture", F.col(c), F.col("digest")) for c in ("page_id", "first_id"))
