@@ -12,6 +12,8 @@ from contactflow.session import scratch_dir
 
 # White space between words, as a character class of Java and Python regular expressions.
 SPACE_RUN = r"[ \t-\r]+"
+# Bits of the filter behind ``maybe_in``.
+FILTER_BITS = 1 << 26
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -35,7 +37,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str, total: int, join_hint: str | None = None) -> DataFrame:
+def maybe_in(rows: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
+    """``rows`` with a boolean ``flag`` that is true wherever ``column`` is among ``values``.
+
+    ``values`` has one column.  The flag is false for nearly all other rows, which then need not
+    be shuffled; a join on the flagged rows gives the exact answer.  Behind it is a hashed bitmap of
+    ``FILTER_BITS`` bits, so the broadcast never exceeds 8 MB; with very many values more rows are
+    flagged in vain.
+    """
+    slot = lambda value: F.pmod(F.xxhash64(value), F.lit(FILTER_BITS))
+    bitmaps = values.select(slot(F.col(values.columns[0])).alias("s")).groupBy(F.bitmap_bucket_number("s").alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("s")).alias("__bits"))
+    own = slot(F.col(column))
+    at = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    return (rows.withColumn("__bucket", F.bitmap_bucket_number(own)).join(F.broadcast(bitmaps), "__bucket", "left")
+            .withColumn(flag, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("__bucket", "__bits"))
+
+
+def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str, total: int) -> DataFrame:
     """``rows`` with the columns of ``facts``, which has one row per ``key``; an inner join.
 
     ``weight`` is a column of ``facts``: how many of the ``total`` rows hold the key.
@@ -47,7 +67,7 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str, total: int,
     heavy = F.broadcast(facts.where(F.col(weight) > bound))
     light = facts.where(F.col(weight) <= bound)
     others = rows.join(heavy.select(key), key, "left_anti")
-    return rows.join(heavy, key).unionByName(others.join(light.hint(join_hint) if join_hint else light, key))
+    return rows.join(heavy, key).unionByName(others.join(light, key))
 
 
 def word_hashes(text: Column, folded: bool = False) -> Column:
