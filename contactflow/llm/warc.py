@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.llm.common import attach, read_table, staged
+from contactflow.llm.common import attach, maybe_in, read_table, staged
 from contactflow.session import scratch_dir
 
 CRLF = "\r\n"
@@ -61,8 +61,10 @@ def write_archive(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", base32_sha1(F.col("html")))
     firsts = staged(page.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("pages")), "payloads")
     total = firsts.agg(F.sum("pages")).first()[0] or 0
-    # Pages always move by digest, however few there are: that also evens out the archives' sizes.
-    page = attach(page, firsts, "digest", "pages", total, join_hint="merge")
+    # A payload that no other page has needs no join.
+    page = maybe_in(page, "digest", firsts.where("pages > 1").select("digest"), "shared")
+    page = attach(page.where("shared"), firsts, "digest", "pages", total).unionByName(
+        page.where("not shared").withColumns({"first_id": F.col("page_id"), "pages": F.lit(1).cast("bigint")})).drop("shared")
     size = F.octet_length("html")
     revisit = (size >= min_revisit_bytes) & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     own, first = (_record_id("capture", F.col(c), F.col("digest")) for c in ("page_id", "first_id"))
