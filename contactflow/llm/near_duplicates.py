@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.llm.common import attach, batch_lists, gram_hashes, mix, read_table, staged, word_hashes
+from contactflow.llm.common import attach, batch_lists, gram_hashes, maybe_in, mix, read_table, staged, word_hashes
 from contactflow.llm.components import connected_components
 
 GRAM_WORDS = 5
@@ -142,7 +142,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, recall:
     alone = F.pmod(F.xxhash64("component"), F.lit(max(1, candidates // BLOCK_TEXTS)))
     placed = placed.select("node", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
                            F.when(F.col("blocks") > 1, F.col("component")).otherwise(-1 - alone).alias("task"))
-    texts = docs.select(F.col("doc_id").alias("node"), F.coalesce("text", F.lit("")).alias("text"))
+    # Most documents have no candidate; their texts stay where they are.
+    texts = maybe_in(docs.select(F.col("doc_id").alias("node"), F.coalesce("text", F.lit("")).alias("text")), "node", near.select("node"), "near").where("near").drop("near")
     found = staged(placed.join(texts, "node").groupBy("task", "i", "j").applyInPandas(
         _link_group(threshold), "node bigint, root bigint, links bigint"), "links")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
