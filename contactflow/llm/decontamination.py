@@ -6,9 +6,9 @@ by few edits then mostly note the same words at the same steps, so edit distance
 distance.  Each repetition hashes a few sampled steps of an independent walk over the window that
 starts at a word; windows and benchmark items with equal hashes are compared by true alignment.
 
-Windows are item-sized.  Before they are walked, windows that hold too few word pairs of the
+Windows are item-sized.  Before they are walked, windows that hold too few word triples of the
 benchmark to be within the allowed edits are passed over; that loses no match, since an edit
-destroys at most two pairs.
+destroys at most three triples.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.llm.alignment import best_alignment
-from contactflow.llm.common import batch_lists, mix, read_table, staged, word_hashes
+from contactflow.llm.common import batch_lists, gram_hashes, mix, read_table, staged, word_hashes
 
 # Word edits allowed, as a share of the item's words.
 MAX_EDITS = 0.2
@@ -29,11 +29,13 @@ MAX_EDITS = 0.2
 MIN_WORDS = 8
 # Chosen for a recall above 0.95 at MAX_EDITS; the tests measure it.
 REPETITIONS, SAMPLES = 40, 2
+# Equal hashes that make a candidate; frequent words alone seldom agree so often.
+AGREEING = 3
 # Items of a class differ by less than this factor in length.
 CLASS_FACTOR = 1.15
 # At most so many items are held in a task; a larger benchmark is searched in several passes.
 ITEMS_AT_ONCE = 20_000
-PAIR_BITS = 24
+TRIPLE_BITS = 24
 
 MATCHES = "doc_id bigint, item_id bigint, edits bigint, first_word bigint, last_word bigint"
 
@@ -61,53 +63,56 @@ def walk_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
 
 
 class BenchmarkIndex:
-    """Benchmark items by length class, with the hashes of their walks and their word pairs."""
+    """Benchmark items by length class, with the hashes of their walks and their word triples."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = items
-        self.pairs = np.zeros(1 << PAIR_BITS, bool)
-        self.classes: list[tuple[int, int, np.ndarray, np.ndarray]] = []  # length, pairs needed, sorted hashes, their items
+        self.triples = np.zeros(1 << TRIPLE_BITS, bool)
+        # Words walked, longest stretch of a match, triples it must hold, sorted hashes and their items.
+        self.classes: list[tuple[int, int, int, np.ndarray, np.ndarray]] = []
         by_class: dict[int, list[int]] = {}
         for at, (_, words) in enumerate(items):
-            self.pairs[self.pair_slots(words)] = True
+            self.triples[self.triple_slots(words)] = True
             by_class.setdefault(int(np.log(len(words)) / np.log(CLASS_FACTOR)), []).append(at)
         for members in by_class.values():
-            lengths = [len(items[at][1]) for at in members]
-            length, edits = min(lengths), int(MAX_EDITS * max(lengths))
+            lengths = np.array([len(items[at][1]) for at in members])
+            edits, length = (MAX_EDITS * lengths).astype(int), int(lengths.min())
             hashes = np.concatenate([walk_hashes(_padded(items[at][1], 2 * length), np.zeros(1, np.int64), length)[:, 0] for at in members])
             order = np.argsort(hashes)
-            self.classes.append((length, max(1, length - 1 - 3 * edits), hashes[order], np.repeat(members, REPETITIONS)[order]))
+            self.classes.append((length, int((lengths + edits).max()), max(1, int((lengths - 2 - 3 * edits).min())),
+                                 hashes[order], np.repeat(members, REPETITIONS)[order]))
 
     @staticmethod
-    def pair_slots(words: np.ndarray) -> np.ndarray:
-        return (mix(words[:-1] + mix(words[1:])) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+    def triple_slots(words: np.ndarray) -> np.ndarray:
+        return (gram_hashes(words, 3) >> np.uint64(64 - TRIPLE_BITS)).astype(np.int64)
 
     def matches(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Document number, item number, edits, first and last word of the best match of each pair.
 
         ``words`` holds the documents one after another; document ``d`` is ``ends[d]:ends[d + 1]``.
         """
-        if len(words) < 2 or not self.items:
+        if not len(words) or not self.items:
             return
-        known = np.concatenate([[0], np.cumsum(self.pairs[self.pair_slots(words)], dtype=np.int32)])
-        candidates = []
-        for length, needed, hashes, members in self.classes:
-            if len(known) > length:
-                reach = known[length - 1:] - known[:-length + 1]
-            else:
-                reach = known[-1:] - known[:1]
-            starts = np.flatnonzero(reach >= needed)
-            for part in np.array_split(starts, len(starts) // 500_000 + 1):
-                found = walk_hashes(_padded(words, 2 * length), part, length)
+        longest = max(stretch for _, stretch, *_ in self.classes)
+        known = np.concatenate([[0], np.cumsum(self.triples[self.triple_slots(words)], dtype=np.int32)])
+        known = np.concatenate([known, np.full(longest + 2, known[-1])])
+        held = lambda starts, stretch: known[starts + stretch - 2] - known[starts]
+        likely = np.flatnonzero(known[longest - 2:][:len(words)] - known[:len(words)] >= min(needed for _, _, needed, *_ in self.classes))
+        walked, candidates = _padded(words, 2 * longest), []
+        for length, stretch, needed, hashes, members in self.classes:
+            starts = likely[held(likely, stretch) >= needed]
+            for part in np.array_split(starts, len(starts) // 100_000 + 1):
+                found = walk_hashes(walked, part, length)
                 low, high = np.searchsorted(hashes, found.ravel(), "left"), np.searchsorted(hashes, found.ravel(), "right")
                 counts = high - low
                 hit = np.flatnonzero(counts)
                 rank = np.arange(counts[hit].sum()) - np.repeat(np.cumsum(counts[hit]) - counts[hit], counts[hit])
                 item = members[np.repeat(low[hit], counts[hit]) + rank]
-                candidates.append(np.stack([np.repeat(np.tile(part, REPETITIONS)[hit], counts[hit]), item], axis=1))
+                pairs, agreeing = np.unique(np.repeat(np.tile(part, REPETITIONS)[hit], counts[hit]) * len(self.items) + item, return_counts=True)
+                candidates.append(pairs[agreeing >= AGREEING])
         if not candidates:
             return
-        found = np.unique(np.concatenate(candidates), axis=0)
+        found = np.stack(np.divmod(np.unique(np.concatenate(candidates)), len(self.items)), axis=1)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for (start, item), doc in zip(found.tolist(), (np.searchsorted(ends, found[:, 0], "right") - 1).tolist(), strict=True):
             pattern = self.items[item][1]
