@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +41,10 @@ def _cells(marks: np.ndarray) -> np.ndarray:
     return (mix(marks) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def repeated_marks(lists: DataFrame, window: int, gram: int) -> np.ndarray:
-    """A bitmap of the cells whose marks occur at least twice in ``lists``, a column of integer lists.
+def repeated_marks(lists: DataFrame, window: int, gram: int, read: Callable = batch_lists) -> np.ndarray:
+    """A bitmap of the cells whose marks occur at least twice in ``lists``.
+
+    ``lists`` has one column; ``read`` turns a batch of it into joined values and list ends.
 
     Every task counts the marks of its windows in a sketch, up to two per cell, and the sketches
     are merged segment by segment.  Marks that share a cell add up, so counts are never too low:
@@ -51,7 +53,7 @@ def repeated_marks(lists: DataFrame, window: int, gram: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros(1 << SKETCH_BITS, bool), np.zeros(1 << SKETCH_BITS, bool)
         for batch in batches:
-            values, _ = batch_lists(batch.column(0))
+            values, _ = read(batch.column(0))
             marks = window_marks(values, window, gram)
             cells = np.sort(_cells(marks[np.flatnonzero(np.diff(marks, prepend=np.uint64(0)))]))
             twice[cells[1:][cells[1:] == cells[:-1]]] = True
