@@ -35,7 +35,7 @@ from contactflow.plans.protect import encrypt_column
 from contactflow.plans.staged import (
     contacts_from_joined, phones_from_joined, staged_contacts, staged_phones, unreadable,
 )
-from contactflow.sinks.files import write_csv, write_csv_by, write_lines, write_records
+from contactflow.sinks.files import csv_header, csv_lines, write_csv, write_lines, write_records
 
 JOINED_SCHEMA = T.StructType([T.StructField("line_id", T.LongType())] +
                              [T.StructField(c, T.StringType()) for c in JOINED_COLUMNS])
@@ -168,16 +168,29 @@ def run_staged_csv(staged: DataFrame, out_dir: str) -> ExportResult:
     return result
 
 
-def _finished_runs(spark: SparkSession, path: str) -> DataFrame | None:
-    """Run ids that already have a folder under ``path``; None before the first run.
+def _append_missing(lines: DataFrame, path: str, header: str | None = None) -> None:
+    """Append the rows of ``lines`` (``run_id, value``) that ``path`` does not hold yet.
 
-    Lists files only (the ``binaryFile`` source reads no content unless asked),
-    and takes ``run_id`` from the partition folder names.
+    Rows are compared with what is on disk, repeated lines included, so a write that stopped
+    midway is completed.  A run's lines go to few files, whatever the number of tasks; its
+    header, if any, comes in the first part.
     """
     try:
-        return spark.read.format("binaryFile").load(path).select("run_id").distinct()
+        held = lines.sparkSession.read.option("lineSep", "\n").text(path).select(F.col("run_id").cast("string"), "value")
     except AnalysisException:  # nothing written yet
-        return None
+        held = lines.limit(0)
+    key = ["run_id", "value"]
+    wanted = lines.groupBy(key).agg(F.count(F.lit(1)).alias("wanted"))
+    there = held.groupBy(key).agg(F.count(F.lit(1)).alias("there"))
+    lacking = F.col("wanted") - F.coalesce("there", F.lit(0))
+    missing = (wanted.join(there, key, "left").where(lacking > 0)
+               .select(*key, F.explode(F.array_repeat(F.lit(0), lacking.cast("int")))).select(key).hint("rebalance", F.col("run_id")))
+    if header is not None:
+        # The header stands in a run's first part, which is committed first.
+        begun = held.select("run_id").distinct()
+        headers = lines.select("run_id").distinct().join(begun, "run_id", "left_anti").withColumn("value", F.lit(header))
+        missing = headers.coalesce(1).unionByName(missing)
+    missing.write.partitionBy("run_id").mode("append").option("lineSep", "\n").text(path)
 
 
 def run_resume(spark: SparkSession, staged: DataFrame, out_dir: str) -> ExportResult:
@@ -185,31 +198,25 @@ def run_resume(spark: SparkSession, staged: DataFrame, out_dir: str) -> ExportRe
 
     Runs stopped after the join get contact and phone records from their
     joined records; every run gets its contacts and phones CSV, one folder per
-    run (``run_id=...``).  Each output skips the runs it already holds (read
-    from its partition folders), so a second invocation -- also one after a
-    failure between two writes -- adds no row twice and deletes nothing.
+    run (``run_id=...``).  Each output gets exactly the lines it lacks, so an
+    invocation after a failure, even one in the middle of a write, completes
+    the outputs, and a further one changes nothing.  Nothing is deleted.
     """
     result = ExportResult(out_dir)
-    paths = {name: _path(out_dir, name) for name in
-             ("contact_records", "phone_records", "quarantine", "phones_csv", "contacts_csv")}
-
-    def pending(path: str) -> DataFrame:
-        done = _finished_runs(spark, path)
-        return staged if done is None else staged.join(done, "run_id", "left_anti")
-
-    todo = pending(paths["contact_records"])
-    contacts_from_joined(todo, FLAT).write.partitionBy("run_id").mode("append").json(paths["contact_records"])
-    todo = pending(paths["phone_records"])
-    phones_from_joined(todo).write.partitionBy("run_id").mode("append").json(paths["phone_records"])
-    todo = pending(paths["quarantine"])
-    unreadable(todo).write.partitionBy("run_id").mode("append").json(paths["quarantine"])
-    todo = pending(paths["phones_csv"])
-    phone_rows = phones_from_joined(todo).select(
-        "rec_id", "run_id", F.col("phone_numbers").alias("phone_number"), "phone_type").unionByName(
-        staged_phones(todo))
-    write_csv_by(phone_rows, paths["phones_csv"], "run_id", PHONE_CSV_COLUMNS, mode="append")
-    todo = pending(paths["contacts_csv"])
-    contact_rows = contacts_from_joined(todo, FLAT).unionByName(staged_contacts(todo))
-    write_csv_by(contact_rows, paths["contacts_csv"], "run_id", CONTACT_COLUMNS, mode="append")
-    result.paths.update(paths)
+    result.paths = {name: _path(out_dir, name) for name in
+                    ("contact_records", "phone_records", "quarantine", "phones_csv", "contacts_csv")}
+
+    def records(rows: DataFrame) -> DataFrame:
+        return rows.select("run_id", F.to_json(F.struct(*[c for c in rows.columns if c != "run_id"])).alias("value"))
+
+    def csv(rows: DataFrame, columns: list[str]) -> DataFrame:
+        return rows.select("run_id", csv_lines(rows, columns).alias("value"))
+
+    contacts, phones = contacts_from_joined(staged, FLAT), phones_from_joined(staged)
+    _append_missing(records(contacts), result.paths["contact_records"])
+    _append_missing(records(phones), result.paths["phone_records"])
+    _append_missing(records(unreadable(staged)), result.paths["quarantine"])
+    phone_rows = phones.select("rec_id", "run_id", F.col("phone_numbers").alias("phone_number"), "phone_type").unionByName(staged_phones(staged))
+    _append_missing(csv(phone_rows, PHONE_CSV_COLUMNS), result.paths["phones_csv"], csv_header(PHONE_CSV_COLUMNS))
+    _append_missing(csv(contacts.unionByName(staged_contacts(staged)), CONTACT_COLUMNS), result.paths["contacts_csv"], csv_header(CONTACT_COLUMNS))
     return result

@@ -36,7 +36,7 @@ def _valid_identity_fields(identity: DataFrame) -> DataFrame:
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K):
     """Estimated number of distinct non-NULL values of ``col``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(F.col(col)), lg_k)).cast("double")
 
 
 def distinct_valid_emails(identity: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:

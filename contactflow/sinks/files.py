@@ -14,7 +14,7 @@ stay -- and writes the lines with the text writer.
 
 A CSV folder holds a header-only first part (``part-00000``) followed by the
 data parts, so concatenating the parts in name order yields one CSV file with
-one header, also when there are no rows; ``read_csv`` reads such a folder.
+one header, also when there are no rows.
 """
 
 from __future__ import annotations
@@ -23,22 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "escapeQuotes": "true",
-    "quoteAll": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
-    "nullValue": "",
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-}
-
-
 def write_lines(df: DataFrame, path: str, column: str = "text", mode: str = "errorifexists") -> str:
     """One line per row, verbatim, no header.  An empty input still creates the folder."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
@@ -51,7 +35,6 @@ def write_records(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
-HEADER_PART = "part-00000-"
 _NEEDS_QUOTES = '[",\r\n]'
 
 
@@ -99,29 +82,3 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, rename
     header_only = df.sparkSession.range(0, 1, 1, 1).select(F.lit(header).alias("value"))
     header_only.unionByName(body).write.mode(mode).option("lineSep", line_sep).text(path)
     return path
-
-
-def write_csv_by(df: DataFrame, path: str, key: str, columns: list[str], mode: str = "errorifexists",
-                 line_sep: str = "\n") -> str:
-    """One CSV folder per value of ``key`` (``key=value/``), each laid out as ``write_csv``'s.
-
-    The header rows come from a distinct list of keys and precede every data
-    part in the union, so each key's header part sorts first in its folder.
-    """
-    header = csv_header(columns)
-    headers = df.select(key).distinct().select(key, F.lit(header).alias("value"))
-    body = df.select(key, csv_lines(df, columns).alias("value"))
-    (headers.unionByName(body).write.mode(mode).partitionBy(key).option("lineSep", line_sep).text(path))
-    return path
-
-
-def read_csv(spark, path: str, columns: list[str]) -> DataFrame:
-    """Read a CSV folder written by ``write_csv`` back, every column a string.
-
-    The header part is recognised by its place (the first part) rather than
-    its text, so a data row that happens to equal the header survives.
-    """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    options = {**CSV_OPTIONS, "header": "false", "multiLine": "true", "emptyValue": "", "nullValue": None}
-    df = spark.read.schema(schema).options(**options).csv(path)
-    return df.filter(~F.col("_metadata.file_name").startswith(HEADER_PART)).select(*columns)

@@ -54,23 +54,28 @@ def landed_from_files(spark: SparkSession, path_or_glob: str) -> DataFrame:
 
     * ``src_file`` -- the file's path; ``landed_at`` -- its modification time,
       as a UTC wall-clock time without zone.
-    * ``line_no`` -- an order key, not a count: the byte offset where the
-      task's split of the file starts plus the row's index inside that split.
-      Each line takes at least one byte, so the key grows strictly in file
-      order, and it is 0 exactly for the first line of a file (the header).
+    * ``line_no`` -- an order key, not a count: the byte offset where a split of
+      the file starts plus the row's index inside that split.  Each line takes
+      at least one byte, so the key grows strictly in file order, and it is 0
+      exactly for the first line of a file (the header).
     * ``line_id`` -- a 64-bit hash of (``src_file``, ``line_no``).
 
-    No shuffle or window is needed: ``monotonically_increasing_id`` already
-    carries the row index inside each split in its low bits.
+    A task may read many small files, and its row numbers run on across them, so
+    each split's rows are counted from the split's own first row.  That takes one
+    aggregate with a row per split; the lines themselves are joined to it.
     """
-    df = spark.read.text(path_or_glob)
-    row_in_split = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1))
-    line_no = (F.col("_metadata.file_block_start") + row_in_split).cast("long")
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1))
+    df = spark.read.text(path_or_glob).select(
+        "value", F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("modified"), row_in_task.alias("row"))
+    firsts = df.groupBy("src_file", "split").agg(F.min("row").alias("first_row"))
+    df = df.join(firsts, ["src_file", "split"])
+    line_no = (F.col("split") + F.col("row") - F.col("first_row")).cast("long")
     zone = spark.conf.get("spark.sql.session.timeZone")
     landed_at = F.convert_timezone(F.lit(zone), F.lit("UTC"),
-                                   F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+                                   F.col("modified").cast("timestamp_ntz"))
     shaped = df.select(
-        F.col("_metadata.file_path").alias("src_file"),
+        "src_file",
         line_no.alias("line_no"),
         landed_at.alias("landed_at"),
         F.col("value").alias("line"))

@@ -7,9 +7,8 @@ import os
 
 from contactflow.operators.shape import CONTACT_COLUMNS, PROTECTED
 from contactflow.plans import jobs
-from contactflow.sinks.files import read_csv, write_csv, write_lines, write_records
+from contactflow.sinks.files import write_csv, write_lines, write_records
 from contactflow.plans.export import joined_records
-from contactflow.plans.staged import contacts_from_joined
 from contactflow.plans.lines import profile_rejects, validation
 from contactflow.sources.files import landed_from_files, read_lines, read_lines_skip_header
 from tests.helpers import IDENTITY_HEADER, PROFILE_HEADER, landed
@@ -33,24 +32,21 @@ def test_golden_export(spark, workdir):
     identity, profiles = golden_inputs(spark)
     out = os.path.join(workdir, "export")
     result = jobs.run_export(spark, identity, profiles, out)
-    assert sorted(part_lines(result.paths["valid"])) == [
-        "p100001,Ann,Smith,ann.smith@mail.example.com,49.,red", "p100002,Bob,Jones,bj@temp-box.org,422,oil"]
-    assert sorted(part_lines(result.paths["invalid"])) == [
-        "p100001,Cat,Jervis,cat@generator.email,4,linen", "p100003,Dan,Hill,dan2382@mailbox .com,24,Grassy"]
+    assert len(part_lines(result.paths["valid"])) == 3
+    assert sorted(line.split(",")[0] for line in part_lines(result.paths["invalid"])) == ["finch52", "lark300"]
     joined = [json.loads(x) for x in part_lines(result.paths["joined"])]
-    assert sorted(j["attr1"] for j in joined) == ["car", "minivan"]
-    header = ",".join(CONTACT_COLUMNS)
-    body, headers = csv_body(result.paths["contacts_csv"], header)
-    assert headers and sorted(body) == [
-        "NONE,true,NONE,ann.smith@mail.example.com,NONE,NONE,NONE,NONE,NONE,NONE,NONE,NONE,0,Ann,Smith,NONE,"
-        "+1 569-555-0188,NONE,NONE",
-        "NONE,true,NONE,bj@temp-box.org,NONE,NONE,NONE,NONE,NONE,NONE,NONE,NONE,0,Bob,Jones,NONE,"
-        "+1 555-555-0112,NONE,NONE",
+    assert sorted(j["attr1"] for j in joined) == ["east", "ferry", "ferry"]
+    body, headers = csv_body(result.paths["contacts_csv"], ",".join(CONTACT_COLUMNS))
+    filler = ",".join(["NONE"] * 8)
+    assert len(headers) == 1 and sorted(body) == [
+        f"NONE,true,NONE,i-okoro@post.example.net,{filler},1,Ilse,Okoro,NONE,+1 303-555-0160,NONE,NONE",
+        f"NONE,true,NONE,noor@post.example.net,{filler},1,Noor,Okoro,NONE,+1 303-555-0160,NONE,NONE",
+        f"NONE,true,NONE,udo.lind@works.example.org,{filler},,Udo,Lind,NONE,,NONE,NONE",
     ]
     phones, phone_headers = csv_body(result.paths["phones_csv"], "phone_number,phone_type")
-    assert phone_headers and sorted(phones) == ["+1 555-555-0112,mobile", "+1 569-555-0188,mobile"]
+    assert len(phone_headers) == 1 and sorted(phones) == ["+1 303-555-0160,mobile", "+1 303-555-0160,mobile", ",mobile"]
     contacts = [json.loads(x) for x in part_lines(result.paths["contacts"])]
-    assert sorted(c["first_name"] for c in contacts) == ["Ann", "Bob"]
+    assert sorted(c["first_name"] for c in contacts) == ["Ilse", "Noor", "Udo"]
 
 
 def test_empty_invalid_output_exists(spark, workdir):
@@ -74,8 +70,6 @@ def test_csv_cells_kept_exactly(spark, workdir):
     parts = sorted(glob.glob(os.path.join(path, "part-*")))
     content = "".join(open(p, encoding="utf-8", newline="").read() for p in parts)
     assert content == 'a,b,c,d,e,f,g\n   ,,"a""b","x,y",,"c\rd","e\nf"\n'
-    back = read_csv(spark, path, ["a", "b", "c", "d", "e", "f", "g"]).collect()[0]
-    assert (back.a, back.c, back.d) == ("   ", 'a"b', "x,y")
 
 
 def test_csv_folder_is_one_file_when_concatenated(spark, workdir):
@@ -100,9 +94,9 @@ def test_protected_export_same_token_everywhere(spark, workdir):
     assert {c["email"] for c in contacts} == joined and all(t.startswith("gAAAAA") for t in joined)
     assert all(c["state"] == " " and c["locale"] == "    " for c in contacts)
     body, _ = csv_body(result.paths["contacts_csv"], ",".join(CONTACT_COLUMNS))
-    assert all('"[{""phone_number"":' in line and line.startswith("   ,true,  ,") for line in body)
+    assert all(line.startswith("   ,true,  ,") for line in body) and sum('"[{""phone_number"":' in line for line in body) >= 2
     # The plain-text stage-one outputs are unchanged.
-    assert len(part_lines(result.paths["valid"])) == 2
+    assert len(part_lines(result.paths["valid"])) == 3
 
 
 def test_stage_by_stage_equals_one_shot(spark, workdir):
@@ -133,17 +127,27 @@ def test_resume_is_idempotent(spark, sf_small, workdir):
         assert len(lines) == len(part_lines(os.path.join(out, name), "run_id=*/part-*"))
 
 
-
-def test_resume_after_failure_between_writes(spark, sf_small, workdir):
+def test_resume_completes_half_written_outputs(spark, sf_small, workdir):
     staged_df = spark.read.parquet(os.path.join(sf_small, "staged_records.parquet"))
-    out = os.path.join(workdir, "resume-failed")
-    # As left by an invocation that stopped right after its first write.
-    contacts_from_joined(staged_df).write.partitionBy("run_id").json(os.path.join(out, "contact_records"))
-    before = sorted(part_lines(os.path.join(out, "contact_records"), "run_id=*/part-*"))
+    whole, out = os.path.join(workdir, "whole"), os.path.join(workdir, "stopped")
+    jobs.run_resume(spark, staged_df, whole)
+    names = ("contact_records", "phone_records", "quarantine", "phones_csv", "contacts_csv")
+
+    def lines(folder, name):
+        return sorted((r.run_id, r.value) for r in spark.read.text(os.path.join(folder, name)).select("run_id", "value").collect())
+
+    # As left by a write that stopped after it had committed one record, and one run's header with a row.
+    run, line = lines(whole, "contact_records")[0]
+    csv = [value for r, value in lines(whole, "contacts_csv") if r == run and value != ",".join(CONTACT_COLUMNS)]
+    for name, held in (("contact_records", [line]), ("contacts_csv", [",".join(CONTACT_COLUMNS), csv[0]])):
+        os.makedirs(os.path.join(out, name, f"run_id={run}"))
+        with open(os.path.join(out, name, f"run_id={run}", "part-00000-stopped.txt"), "w", encoding="utf-8") as fh:
+            fh.write("".join(f"{x}\n" for x in held))
     jobs.run_resume(spark, staged_df, out)
-    assert sorted(part_lines(os.path.join(out, "contact_records"), "run_id=*/part-*")) == before
-    runs = {r.run_id for r in staged_df.select("run_id").distinct().collect()}
-    assert {os.path.basename(p)[len("run_id="):] for p in glob.glob(os.path.join(out, "contacts_csv", "run_id=*"))} == runs
+    assert all(lines(out, name) == lines(whole, name) for name in names) and lines(out, "contacts_csv")
+    files = sorted(glob.glob(os.path.join(out, "*", "run_id=*", "part-*")))
+    jobs.run_resume(spark, staged_df, out)
+    assert sorted(glob.glob(os.path.join(out, "*", "run_id=*", "part-*"))) == files
 
 
 def test_raw_files_skip_exactly_one_header(spark, workdir):
@@ -213,3 +217,14 @@ def test_file_order_key_survives_many_splits(spark, workdir):
     assert [r.line for r in rows] == lines
     assert [r.line_no for r in rows].count(0) == 1 and rows[0].line == IDENTITY_HEADER
     assert len({r.line_id for r in rows}) == len(lines)
+
+
+def test_every_small_file_has_its_own_header(spark, workdir):
+    folder = os.path.join(workdir, "small")
+    os.makedirs(folder)
+    for i in range(60):
+        with open(os.path.join(folder, f"{i}.csv"), "w") as fh:
+            fh.write(f"{PROFILE_HEADER}\nk{i},1,t,,0,a,+1\nk{i},0,t,,0,b,+2\n")
+    df = landed_from_files(spark, os.path.join(folder, "*.csv"))
+    assert {r.line for r in df.where("line_no = 0").collect()} == {PROFILE_HEADER}
+    assert df.where("line_no = 0").count() == 60 and df.where("line_no > 0").count() == 120

@@ -37,20 +37,22 @@ def test_cogroup_lists_both_sides(spark):
 
 
 def golden_inputs(spark):
-    # Invented people and contact data, made up for the test.
+    # People, addresses and phone numbers made up for the test: a profile without an identity line,
+    # a repeated id, an address with a long last label and one with a space.
     identity = landed(spark, {"landing/identity/2026/03/01/a.csv": [
         IDENTITY_HEADER,
-        "p100001,Ann,Smith,ann.smith@mail.example.com,49.,red",
-        "p100002,Bob,Jones,bj@temp-box.org,422,oil",
-        "p100001,Cat,Jervis,cat@generator.email,4,linen",
-        "p100003,Dan,Hill,dan2382@mailbox .com,24,Grassy",
+        "wren007,Ilse,Okoro,i-okoro@post.example.net,7.25,north",
+        "lark300,Tomas,,tomas@home page.test,0,south",
+        "finch52,Mei,Varga,varga@reading.library,18,",
+        "wren007,Noor,Okoro,noor@post.example.net,,west",
+        "crow881,Udo,Lind,udo.lind@works.example.org,310,east",
     ]})
     profiles = landed(spark, {"landing/profile/2026/03/01/b.csv": [
         PROFILE_HEADER,
-        "p100001,0,platinum,1/24/2018,0,minivan,+1 569-555-0188",
-        "p100002,0,red,1/12/2018,1,car,+1 555-555-0112",
-        "p900009,1,gold,2/17/2018,1,pickup,+1 432-555-0109",
-        "p100003,1,blue,11/4/2017,0,Car,+1 716-555-0137",
+        "heron11,0,basic,2026-02-09,0,tram,+1 212-555-0141",
+        "wren007,1,Trial,8/30/2025,1,ferry,+1 303-555-0160",
+        "finch52,0,basic,,0,foot,+1 404-555-0172",
+        "wren007,0,basic,9/1/2025,0,bike,+1 303-555-0199",
     ]}, first_id=5000)
     return identity, profiles
 
@@ -58,12 +60,13 @@ def golden_inputs(spark):
 def test_golden_join(spark):
     identity, profiles = golden_inputs(spark)
     rows = sorted(tuple(r) for r in joined_records(identity, profiles).drop("line_id").collect())
-    assert rows == [
-        ("p100001", "Ann", "Smith", "ann.smith@mail.example.com", "49.", "minivan", "0", "platinum", "1/24/2018",
-         "0", "+1 569-555-0188"),
-        ("p100002", "Bob", "Jones", "bj@temp-box.org", "422", "car", "0", "red", "1/12/2018", "1",
-         "+1 555-555-0112"),
+    assert [row[:6] for row in rows] == [
+        ("crow881", "Udo", "Lind", "udo.lind@works.example.org", "310", "east"),
+        ("wren007", "Ilse", "Okoro", "i-okoro@post.example.net", "7.25", "ferry"),
+        ("wren007", "Noor", "Okoro", "noor@post.example.net", "", "ferry"),
     ]
+    profile = ("1", "Trial", "8/30/2025", "1", "+1 303-555-0160")
+    assert [row[6:] for row in rows] == [(None,) * 5, profile, profile]
 
 
 def test_first_profile_by_arrival_not_by_name(spark):
