@@ -50,14 +50,14 @@ def walk_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
     rng = np.random.default_rng(length)
     out = np.zeros((REPETITIONS, len(starts)), np.uint64)
     for repetition in range(REPETITIONS):
-        seeds = rng.integers(1, 2 ** 63, steps, dtype=np.uint64)
+        seeds = rng.integers(1, 2 ** 63, steps, dtype=np.uint64) | np.uint64(1)
         sampled = set(rng.choice(steps, SAMPLES, replace=False).tolist())
         at, key = starts.copy(), np.full(len(starts), repetition, np.uint64)
         for step in range(max(sampled) + 1):
             word = words[at]
             if step in sampled:
                 key = mix(key + word)
-            at += (mix(word ^ seeds[step]) >> np.uint64(63)).astype(np.int64)
+            at += (word * seeds[step] >> np.uint64(63)).astype(np.int64)  # words are hashes already
         out[repetition] = key
     return out
 
@@ -112,18 +112,25 @@ class BenchmarkIndex:
                 candidates.append(pairs[agreeing >= AGREEING])
         if not candidates:
             return
-        found = np.stack(np.divmod(np.unique(np.concatenate(candidates)), len(self.items)), axis=1)
+        starts, items = np.divmod(np.unique(np.concatenate(candidates)), len(self.items))
+        order = np.lexsort((starts, items))
+        starts, items = starts[order], items[order]
+        docs = np.searchsorted(ends, starts, "right") - 1
+        # Neighbouring starts point at one occurrence, which is aligned once.
+        apart = (np.diff(items) != 0) | (np.diff(docs) != 0) | (np.diff(starts) > MIN_WORDS)
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
-        for (start, item), doc in zip(found.tolist(), (np.searchsorted(ends, found[:, 0], "right") - 1).tolist(), strict=True):
-            pattern = self.items[item][1]
+        for near in np.split(np.arange(len(starts)), np.flatnonzero(apart) + 1):
+            doc, item = int(docs[near[0]]), int(items[near[0]])
+            pattern, opening, closing = self.items[item][1], int(ends[doc]), int(ends[doc + 1])
             allowed = int(MAX_EDITS * len(pattern))
             so_far = best.get((doc, item), (allowed + 1, 0, 0))
             if so_far[0] == 0:
                 continue
-            begin = max(start - allowed, ends[doc]) if so_far[0] > allowed and not np.array_equal(words[start:start + len(pattern)], pattern) else start
-            edits, first, last = best_alignment(pattern, words[begin:min(start + len(pattern) + allowed, ends[doc + 1])])
+            same = (at for at in starts[near].tolist() if np.array_equal(words[at:min(at + len(pattern), closing)], pattern))
+            begin = next(same, max(int(starts[near[0]]) - allowed, opening))
+            edits, first, last = best_alignment(pattern, words[begin:min(int(starts[near[-1]]) + len(pattern) + allowed, closing)])
             if edits < so_far[0]:
-                best[doc, item] = (edits, int(begin - ends[doc]) + first, int(begin - ends[doc]) + last)
+                best[doc, item] = (edits, begin - opening + first, begin - opening + last)
         yield from ((doc, item, *match) for (doc, item), match in best.items())
 
 
