@@ -7,11 +7,12 @@ apostrophe in double quotes, ``\\'`` escapes, and every non-ASCII byte as a
 short by a crash are not records.
 
 Spark's JSON reader already accepts single quotes and ``\\'``.  The only gap
-is ``\\xNN``, which JSON lacks; it is rewritten to ``\\u00NN`` (taking care not
-to touch an escaped backslash followed by ``x``), so each byte parses as the
-character with the same code.  Runs of such characters are the UTF-8 bytes of
-the original text: re-encoding the value as ISO-8859-1 recovers those bytes,
-and reading them as UTF-8 gives the text back.  All of it stays inside
+is ``\\xNN``, which JSON lacks; it is rewritten to ``\\uE0NN`` (taking care not
+to touch an escaped backslash followed by ``x``), so each byte parses as a
+private-use character of its own.  Only values that hold such characters are
+turned back into bytes and read as UTF-8; accents written as they are stay.
+Spark's reader also stops at the end of the first object, so what surrounds the
+strings of a line is checked as well.  All of it stays inside
 Catalyst expressions; no Python runs per line.
 """
 
@@ -27,9 +28,22 @@ PHONE_LIST_SCHEMA = "array<struct<phone_number:string,phone_type:string>>"
 # A \xNN escape preceded by an even number of backslashes (so the backslash
 # before 'x' is itself not escaped).
 _BYTE_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
-_HAS_BYTE_ESCAPE = r"(?<!\\)(?:\\\\)*\\x[0-9a-fA-F]{2}"
+_BYTE_CHARACTERS = "".join(map(chr, range(0xE000, 0xE100)))
 _BEYOND_LATIN1 = "[^\\x00-\\xFF]"
 
+# Without its escapes, and with each string cut to its opening quote, a line is either one dict
+# literal of strings and lists of flat dicts, or one JSON object, whose lists may hold flat objects.
+_STRING = r"""(')[^']*'|(")[^"]*\""""
+
+
+def _listed(item: str) -> str:
+    return rf"\s*({item}(\s*,\s*{item})*)?\s*"
+
+
+_FLAT = r"\{" + _listed(r"""['"]\s*:\s*['"]""") + r"\}"
+_LITERAL = r"\{" + _listed(rf"""['"]\s*:\s*(['"]|\[{_listed(_FLAT)}\])""") + r"\}"
+_WHOLE = rf"^\s*({_LITERAL}|\{{[^{{}}']*(\{{[^{{}}']*\}}[^{{}}']*)*\}})\s*$"
+
 
 def record_schema(keys: list[str]) -> T.StructType:
     return T.StructType([T.StructField(k, T.StringType()) for k in keys] + [T.StructField(CORRUPT, T.StringType())])
@@ -47,24 +61,25 @@ def with_records(df: DataFrame, line: str, keys: list[str], prefix: str = "") ->
     and filter that reads it, parsing each line a dozen times.
     """
     text = F.col(line)
-    prepared = F.regexp_replace(text, _BYTE_ESCAPE, "$1\\\\u00$2")
+    prepared = F.regexp_replace(text, _BYTE_ESCAPE, "$1\\\\uE0$2")
     parsed = F.from_json(prepared, record_schema(keys),
                          {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "true", "mode": "PERMISSIVE"})
-    whole = F.ltrim(text).startswith("{") & F.rtrim(text).endswith("}")
-    bound = F.struct(parsed.alias("p"), text.rlike(_HAS_BYTE_ESCAPE).alias("b"), whole.alias("w"))
+    whole = F.regexp_replace(F.regexp_replace(text, r"\\.", ""), _STRING, "$1$2").rlike(_WHOLE)
+    bound = F.struct(parsed.alias("p"), whole.alias("w"))
     df = df.withColumn("__parse", F.explode(F.array(bound)))
     p = F.col("__parse.p")
     is_record = F.coalesce(p.isNotNull() & p[CORRUPT].isNull() & F.col("__parse.w"), F.lit(False))
-    has_bytes = F.col("__parse.b")
-    cols = {prefix + k: F.when(is_record, _utf8_from_bytes(p[k], has_bytes)) for k in keys}
+    cols = {prefix + k: F.when(is_record, _utf8_from_bytes(p[k])) for k in keys}
     cols[prefix + "is_record"] = is_record
     return df.withColumns(cols).drop("__parse")
 
 
-def _utf8_from_bytes(value: Column, has_bytes: Column) -> Column:
+def _utf8_from_bytes(value: Column) -> Column:
     """Re-read a value whose characters stand for UTF-8 bytes as UTF-8 text."""
-    decoded = F.make_valid_utf8(F.encode(value, "ISO-8859-1").cast("string"))
-    return F.when(has_bytes & ~value.rlike(_BEYOND_LATIN1), decoded).otherwise(value)
+    plain = F.translate(value, _BYTE_CHARACTERS, "".join(map(chr, range(256))))
+    decoded = F.make_valid_utf8(F.encode(plain, "ISO-8859-1").cast("string"))
+    return (F.when(~value.rlike("[\uE000-\uE0FF]"), value)
+            .when(plain.rlike(_BEYOND_LATIN1), plain).otherwise(decoded))
 
 
 def normalize_phone_list(value: Column) -> Column:

@@ -230,13 +230,13 @@ def cogroup_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LATE_AFTER_DAYS = 1
-PATH_DATE_PATTERN = r"^landing/[^/]+/(\d{4})/(\d{2})/(\d{2})/"
+PATH_DATE_PATTERN = r"(?:^|/)landing/[^/]+/(\d{4})/(\d{2})/(\d{2})/"
 
 
 def path_batch_date(src_file):
-    """The batch date encoded in a landing path ``landing/<kind>/yyyy/MM/dd/...``."""
+    """The batch date encoded in a landing path ``landing/<kind>/yyyy/MM/dd/...``; NULL if there is none."""
     parts = [F.regexp_extract(src_file, PATH_DATE_PATTERN, i) for i in (1, 2, 3)]
-    return F.when(parts[0] != "", F.make_date(*[p.cast("int") for p in parts]))
+    return F.concat_ws("-", *parts).try_cast("date")
 
 
 def late_files(lines: DataFrame, source: str, after_days: int = LATE_AFTER_DAYS) -> DataFrame:

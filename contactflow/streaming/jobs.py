@@ -120,9 +120,9 @@ def _counted(lines: DataFrame, group: F.Column, name: str, counts: dict[str, F.C
 
 
 def batch_date(src_file: F.Column) -> F.Column:
-    """The batch date in a landing path ``landing/identity/yyyy/MM/dd/...``."""
-    part = [F.regexp_extract(src_file, BATCH_DATE_PATTERN, i).cast("int") for i in (1, 2, 3)]
-    return F.make_date(*part)
+    """The batch date in a landing path ``landing/identity/yyyy/MM/dd/...``; NULL if there is none."""
+    parts = [F.regexp_extract(src_file, BATCH_DATE_PATTERN, i) for i in (1, 2, 3)]
+    return F.concat_ws("-", *parts).try_cast("date")
 
 
 def start_daily_batch_counts(lines: DataFrame, out_dir: str, checkpoint: str,

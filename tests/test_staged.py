@@ -5,10 +5,13 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from contactflow.operators.shape import CONTACT_COLUMNS
 from contactflow.plans import staged as S
+from contactflow.plans.diagnostics import path_batch_date
 from contactflow.plans.export import JOINED_COLUMNS
+from contactflow.streaming.jobs import batch_date
 
 
 def decode(line: str):
@@ -74,13 +77,18 @@ def test_edge_lines(spark):
         (5, "{'name': 'cut', 'myid': 'a"),
         (6, "{'name': 'q\\'s', 'myid': 'a6'}"),
         (7, ""),
+        (8, "{'myid': 'a'}{'myid': 'b'}"),
+        (9, "{'myid': 'a'} junk}"),
+        (10, "{'myid': 5}"),
+        (11, "{'name': 'Zoé', 'lastname': 'Mu\\xc3\\xb1o', 'myid': 'b1'}"),
+        (12, "{'name': '" + "\\xc3\\xa9{}" * 5000 + "', 'myid': 'b2'}"),
     ]
     df = spark.createDataFrame([(i, "run-1", "joined", "Data-00000-of-00001.json", i, None, t) for i, t in lines],
                                "rec_id long, run_id string, stage string, shard string, line_no long, "
                                "written_at timestamp, line string")
     got = {r.rec_id: r.name for r in S.joined_from_staged(df).collect()}
-    assert got == {1: "O'Brien", 2: "José", 3: "back\\x41slash", 4: "Luñsa", 6: "q's"}
-    assert {r.rec_id for r in S.unreadable(df).collect()} == {5, 7}
+    assert got == {1: "O'Brien", 2: "José", 3: "back\\x41slash", 4: "Luñsa", 6: "q's", 11: "Zoé", 12: "é{}" * 5000}
+    assert {r.rec_id for r in S.unreadable(df).collect()} == {5, 7, 8, 9, 10}
 
 
 def test_contacts_csv_rows_normalize_phone_lists(spark, data_root):
@@ -195,3 +203,11 @@ def test_stage_queries_match_brute_force(spark, data_root, scale):
     expected_phones = sorted(((i, run, rec.get("phone_numbers"), rec.get("phone_type")) for i, run, rec in phone_rows),
                              key=lambda t: t[0])
     assert sorted_rows(S.phones_csv_from_staged(spark, tables)) == expected_phones
+
+
+def test_impossible_batch_dates_are_null(spark):
+    # Made-up paths.
+    paths = ["landing/identity/2026/02/28/a.csv", "landing/identity/2026/02/31/b.csv", "elsewhere/c.csv"]
+    df = spark.createDataFrame([(p,) for p in paths], "src_file string")
+    for parse in (path_batch_date, batch_date):
+        assert [str(r[0]) for r in df.select(parse(F.col("src_file"))).collect()] == ["2026-02-28", "None", "None"]
