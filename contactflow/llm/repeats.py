@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,9 +10,10 @@ from pyspark.sql import DataFrame
 
 from contactflow.llm.common import batch_lists, mix
 
-# Cells of the sketch; a task holds two bits of each, the driver one (16 MB).
-SKETCH_BITS = 27
+# Cells in each of the sketch's two rows; a task holds two bits of each, the driver one (64 MB).
+SKETCH_BITS = 28
 SEGMENTS = 64
+_SEGMENT_BYTES = (2 << SKETCH_BITS) // SEGMENTS // 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -37,8 +37,23 @@ def window_marks(values: np.ndarray, window: int, gram: int) -> np.ndarray:
     return least
 
 
-def _cells(marks: np.ndarray) -> np.ndarray:
-    return (mix(marks) >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+def _cells(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each mark in the first and in the second row."""
+    mixed = mix(marks)
+    first = (mixed >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    return first, (mixed & np.uint64((1 << SKETCH_BITS) - 1)).astype(np.int64) + (1 << SKETCH_BITS)
+
+
+def _held(bitmap: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    return (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _add(bitmap: np.ndarray, cells: np.ndarray) -> None:
+    """Set the bits of ``cells``, which are in order."""
+    if len(cells):
+        at = cells >> 3
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        bitmap[at[first]] |= np.bitwise_or.reduceat(np.uint8(1) << (cells & 7).astype(np.uint8), first)
 
 
 def repeated_marks(lists: DataFrame, window: int, gram: int, read: Callable = batch_lists) -> np.ndarray:
@@ -46,26 +61,27 @@ def repeated_marks(lists: DataFrame, window: int, gram: int, read: Callable = ba
 
     ``lists`` has one column; ``read`` turns a batch of it into joined values and list ends.
 
-    Every task counts the marks of its windows in a sketch, up to two per cell, and the sketches
-    are merged segment by segment.  Marks that share a cell add up, so counts are never too low:
-    a window that occurs twice always has its cell set.
+    Every task counts the marks of its windows in a count-min sketch, up to two per cell, and the
+    sketches are merged segment by segment.  Marks that share a cell add up, so counts are never too
+    low: a window that occurs twice always has its cells set, in both rows.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(1 << SKETCH_BITS, bool), np.zeros(1 << SKETCH_BITS, bool)
+        once, twice = np.zeros((2, SEGMENTS * _SEGMENT_BYTES), np.uint8)
         for batch in batches:
             values, _ = read(batch.column(0))
             marks = window_marks(values, window, gram)
-            cells = np.sort(_cells(marks[np.flatnonzero(np.diff(marks, prepend=np.uint64(0)))]))
-            twice[cells[1:][cells[1:] == cells[:-1]]] = True
-            twice[cells[once[cells]]] = True
-            once[cells] = True
+            for row in _cells(marks[np.flatnonzero(np.diff(marks, prepend=np.uint64(0)))]):
+                cells = np.sort(row)
+                _add(twice, cells[1:][cells[1:] == cells[:-1]])
+                _add(twice, cells[_held(once, cells)])
+                _add(once, cells)
         yield _segments(once, twice)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
             for segment, *packed in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                once, twice = (np.frombuffer(zlib.decompress(p), np.uint8) for p in packed)
+                once, twice = map(_unpacked, packed)
                 if segment in merged:
                     before = merged[segment]
                     twice = twice | before[1] | (once & before[0])
@@ -75,25 +91,32 @@ def repeated_marks(lists: DataFrame, window: int, gram: int, read: Callable = ba
 
     schema = "segment int, once binary, twice binary"
     parts = lists.mapInArrow(count, schema).repartition(SEGMENTS, "segment").mapInArrow(merge, schema).select("segment", "twice")
-    bitmap = np.zeros((SEGMENTS, (1 << SKETCH_BITS) // SEGMENTS // 8), np.uint8)
-    for row in parts.toLocalIterator():
-        bitmap[row.segment] = np.frombuffer(zlib.decompress(row.twice), np.uint8)
+    bitmap = np.zeros((SEGMENTS, _SEGMENT_BYTES), np.uint8)
+    for row in parts.collect():
+        bitmap[row.segment] = _unpacked(row.twice)
     return bitmap.ravel()
 
 
 def _segments(once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
-    return _packed(range(SEGMENTS), *(np.packbits(bits, bitorder="little").reshape(SEGMENTS, -1) for bits in (once, twice)))
+    return _packed(range(SEGMENTS), once.reshape(SEGMENTS, -1), twice.reshape(SEGMENTS, -1))
+
+
+def _unpacked(bits: bytes) -> np.ndarray:
+    return np.frombuffer(pa.decompress(bits, _SEGMENT_BYTES, "zstd"), np.uint8)
 
 
 def _packed(segments, once, twice) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(segments, pa.int32()), *(pa.array([zlib.compress(x.tobytes(), 1) for x in bits], pa.binary()) for bits in (once, twice))],
+    return pa.RecordBatch.from_arrays([pa.array(segments, pa.int32()), *(pa.array([pa.compress(x.tobytes(), "zstd", asbytes=True) for x in bits], pa.binary()) for bits in (once, twice))],
                                       names=["segment", "once", "twice"])
 
 
 def likely_repeats(bitmap: np.ndarray, values: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of the windows within one list whose mark is in ``bitmap``, and the list of each."""
-    cells = _cells(window_marks(values, window, gram))
-    starts = np.flatnonzero((bitmap[cells >> 3] >> (cells & 7).astype(np.uint8)) & 1)
+    marks = window_marks(values, window, gram)
+    change = np.flatnonzero(np.diff(marks, prepend=~marks[:1]))  # neighbouring windows mostly share a mark
+    first, second = _cells(marks[change])
+    both = _held(bitmap, first) & _held(bitmap, second)
+    starts = np.flatnonzero(np.repeat(both, np.diff(np.append(change, len(marks)))))
     owners = np.searchsorted(ends, starts, "right") - 1
     inside = starts + window <= ends[owners + 1]
     return starts[inside], owners[inside]
