@@ -56,21 +56,29 @@ def _add(bitmap: np.ndarray, cells: np.ndarray) -> None:
         bitmap[at[first]] |= np.bitwise_or.reduceat(np.uint8(1) << (cells & 7).astype(np.uint8), first)
 
 
+def _mark_runs(marks: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
+    """Where runs of equal marks begin within each list; windows that cross a list's end do not count."""
+    new = np.diff(marks, prepend=~marks[:1]) != 0
+    new[ends[:-1][ends[:-1] < len(marks)]] = True
+    starts = np.flatnonzero(new)
+    return starts[starts + window <= ends[np.searchsorted(ends, starts, "right")]]
+
+
 def repeated_marks(lists: DataFrame, window: int, gram: int, read: Callable = batch_lists) -> np.ndarray:
     """A bitmap of the cells whose marks occur at least twice in ``lists``.
 
     ``lists`` has one column; ``read`` turns a batch of it into joined values and list ends.
 
     Every task counts the marks of its windows in a count-min sketch, up to two per cell, and the
-    sketches are merged segment by segment.  Marks that share a cell add up, so counts are never too
+    sketches are merged segment by segment.  Neighbouring windows of one list with equal marks count once.  Marks that share a cell add up, so counts are never too
     low: a window that occurs twice always has its cells set, in both rows.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros((2, SEGMENTS * _SEGMENT_BYTES), np.uint8)
         for batch in batches:
-            values, _ = read(batch.column(0))
+            values, ends = read(batch.column(0))
             marks = window_marks(values, window, gram)
-            for row in _cells(marks[np.flatnonzero(np.diff(marks, prepend=np.uint64(0)))]):
+            for row in _cells(marks[_mark_runs(marks, ends, window)]):
                 cells = np.sort(row)
                 _add(twice, cells[1:][cells[1:] == cells[:-1]])
                 _add(twice, cells[_held(once, cells)])

@@ -38,3 +38,9 @@ def test_removal_matches_a_brute_force_version(documents):
 
 def test_an_empty_table(documents):
     assert remove_repeated_windows(documents([])).count() == 0
+
+
+def test_neighbouring_documents_of_one_phrase(documents):
+    rows = [(1, "buy now " * 20), (2, "buy now " * 25), (3, "- " * 30), (4, "- " * 30 + "end")]
+    found = remove_repeated_windows(documents(rows).coalesce(1)).collect()
+    assert sorted(tuple(r) for r in found) == brute_force(rows, 13)
