@@ -1,7 +1,7 @@
 """Personal data in texts, found and scored with built-in SQL functions only.
 
 Regular expressions propose spans, checks confirm them (octet range, digit count, Luhn,
-mod-97), and words just before a span raise or lower its score.  Offsets count code points.
+mod-97), and words near a span raise its score.  Offsets count code points.
 Matches of one kind are the leftmost, non-overlapping ones; a match that fails its check is
 dropped and the search goes on behind it.
 """
@@ -27,7 +27,8 @@ PATTERNS = {
 }
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-# Words that make a kind likelier when they stand within CONTEXT_CHARS before the span.
+# Words that make a kind likelier when they stand within CONTEXT_CHARS before or after the span.
+# In a list of spans with only separators between them, the words before the first count for all.
 CONTEXT = {
     "email": "mail|contact|write|kontakt|correo|courriel",
     "ip": "ip|host|server|address|adresse",
@@ -42,22 +43,28 @@ PRIOR = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.9, "natio
 CONTEXT_GAIN = 0.3
 MIN_SCORE = 0.5
 
-_SPANS = "array<struct<start:bigint,end:bigint,found:string,before:string>>"
+_SPANS = "array<struct<start:bigint,end:bigint,found:string,before:string,after:string>>"
 
 
 def _located(text: Column, found: Column, pattern: str) -> Column:
-    """Start, end, text and left context of each match, summed up from the gaps between matches."""
+    """Start, end, text and context of each match, summed up from the gaps between matches."""
     start = lambda at, step: at["at"] + F.length(step["gap"])
     end = lambda at, step: start(at, step) + F.length(step["found"])
 
+    last = lambda chars: F.substring(chars, -CONTEXT_CHARS, CONTEXT_CHARS)
+
     def advance(at: Column, step: Column) -> Column:
+        listed = at["before"].isNotNull() & ~step["gap"].rlike(r"[\p{L}\p{N}]")
+        before = F.when(listed, at["before"]).otherwise(last(F.concat(at["recent"], step["gap"])))
         span = F.struct(start(at, step).cast("bigint").alias("start"), end(at, step).cast("bigint").alias("end"),
-                        step["found"].alias("found"), F.substring(step["gap"], -CONTEXT_CHARS, CONTEXT_CHARS).alias("before"))
-        moved = F.struct(end(at, step).cast("bigint").alias("at"), F.concat(at["spans"], F.array(span)).alias("spans"))
+                        step["found"].alias("found"), before.alias("before"), step["after"].alias("after"))
+        recent = last(F.concat(at["recent"], step["gap"], step["found"]))
+        moved = F.struct(end(at, step).cast("bigint").alias("at"), recent.alias("recent"), before.alias("before"), F.concat(at["spans"], F.array(span)).alias("spans"))
         return F.when(step["found"].isNull(), at).otherwise(moved)
 
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    after = F.regexp_extract_all(text, F.lit(rf"(?:{pattern})(?=([\s\S]{{0,{CONTEXT_CHARS}}}))"), F.lit(1))
+    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), after.alias("after"))
+    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("recent"), F.lit(None).cast("string").alias("before"), F.array().cast(_SPANS).alias("spans"))
     return F.when(F.size(found) > 0, F.aggregate(steps, first, advance, lambda at: at["spans"])).otherwise(F.array().cast(_SPANS))
 
 
@@ -99,7 +106,7 @@ def _valid(kind: str, found: Column) -> Column:
 
 def _findings(kind: str, order: int) -> Column:
     def score(span: Column) -> Column:
-        near = F.lower(span["before"]).rlike(rf"\b(?:{CONTEXT[kind]})")
+        near = F.lower(F.concat_ws(" ", span["before"], span["after"])).rlike(rf"\b(?:{CONTEXT[kind]})")
         return F.least(F.lit(1.0), F.lit(PRIOR[kind]) + F.when(near, CONTEXT_GAIN).otherwise(0.0))
 
     checked = F.filter(F.col(f"__at_{kind}"), lambda span: _valid(kind, span["found"]))

@@ -66,6 +66,14 @@ def test_account_numbers_and_context(documents):
     assert rows[1] == [] and [s.kind for s in rows[2]] == ["national_id"] and rows[3] == []
 
 
+def test_context_of_lists_and_behind_spans(documents):
+    # All numbers are made up for the test.
+    ids = [f"{100 + i}-45-6789" for i in range(30)]
+    texts = ["SSN: " + ", ".join(ids), "SSN " + " and ".join(ids[:3]), "123-45-6789 (SSN)", "parts " + ", ".join(ids), "123-45-6789 " + "x" * 40 + " ssn"]
+    rows = {r.doc_id: r.findings for r in find_personal_data(documents(list(enumerate(texts)))).collect()}
+    assert [[texts[i][s.start:s.end] for s in rows[i]] for i in range(5)] == [ids, ids[:3], ["123-45-6789"], [], []]
+
+
 def test_the_digest_of_no_spans(documents, spark, tmp_path):
     from contactflow.llm.personal_data import personal_data_spans
     documents([(1, "nothing")]).write.parquet(str(tmp_path / "documents.parquet"))
