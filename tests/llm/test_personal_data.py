@@ -74,6 +74,15 @@ def test_context_of_lists_and_behind_spans(documents):
     assert [[texts[i][s.start:s.end] for s in rows[i]] for i in range(5)] == [ids, ids[:3], ["123-45-6789"], [], []]
 
 
+def test_account_numbers_before_other_capitals(documents):
+    # Well-known sample account numbers.
+    spain, britain, norway = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    texts = [f"{spain} BIC CAIXESBB", f"{spain} {britain} {norway} SWIFT", f"{spain.replace(' ', '')} BIC", f"{norway} A"]
+    rows = {r.doc_id: r.findings for r in find_personal_data(documents(list(enumerate(texts)))).collect()}
+    found = [[texts[i][s.start:s.end] for s in rows[i] if s.kind == "iban"] for i in range(4)]
+    assert found == [[spain], [spain, britain, norway], [spain.replace(" ", "")], [norway]]
+
+
 def test_the_digest_of_no_spans(documents, spark, tmp_path):
     from contactflow.llm.personal_data import personal_data_spans
     documents([(1, "nothing")]).write.parquet(str(tmp_path / "documents.parquet"))
