@@ -9,11 +9,15 @@ starts at a word; windows and benchmark items with equal hashes are compared by
 Windows are item-sized.  Before they are walked, windows that hold too few word triples of the
 benchmark to be within the allowed edits are passed over; that loses no match, since an edit
 destroys at most three triples.
+
+Walks drift apart with the number of edits, so long items are searched by parts.  At least one part
+has no more than the item's average share of edits; where a part is found, the whole item is aligned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +35,11 @@ MIN_WORDS = 8
 REPETITIONS, SAMPLES = 40, 2
 # Equal hashes that make a candidate; frequent words alone seldom agree so often.
 AGREEING = 3
-# Items of a class differ by less than this factor in length.
+# Items of twice this length and more are walked in parts of at least this length.
+PART_WORDS = 60
+# Parts of a class differ by less than this factor in length.
 CLASS_FACTOR = 1.15
-# At most so many items are held in a task; a larger benchmark is searched in several passes.
+# At most so many parts of items are held in a task; a larger benchmark is searched in several passes.
 ITEMS_AT_ONCE = 20_000
 TRIPLE_BITS = 24
 
@@ -67,17 +73,24 @@ class BenchmarkIndex:
 
     def __init__(self, items: list[tuple[int, np.ndarray]]):
         self.items = items
+        self.allowed = np.array([int(MAX_EDITS * len(words)) for _, words in items], np.int64)
         self.triples = np.zeros(1 << TRIPLE_BITS, bool)
-        # Words walked, longest stretch of a match, triples it must hold, sorted hashes and their items.
+        # Words walked, longest stretch of a match, triples it must hold, sorted hashes and their parts.
         self.classes: list[tuple[int, int, int, np.ndarray, np.ndarray]] = []
+        parts: list[np.ndarray] = []
+        places: list[tuple[int, int]] = []  # item and first word of each part
         by_class: dict[int, list[int]] = {}
         for at, (_, words) in enumerate(items):
             self.triples[self.triple_slots(words)] = True
-            by_class.setdefault(int(np.log(len(words)) / np.log(CLASS_FACTOR)), []).append(at)
+            for first, last in pairwise(np.linspace(0, len(words), max(1, len(words) // PART_WORDS) + 1).astype(int).tolist()):
+                by_class.setdefault(int(np.log(last - first) / np.log(CLASS_FACTOR)), []).append(len(parts))
+                parts.append(words[first:last])
+                places.append((at, first))
+        self.part_items, self.part_firsts = np.array(places, np.int64).reshape(-1, 2).T
         for members in by_class.values():
-            lengths = np.array([len(items[at][1]) for at in members])
+            lengths = np.array([len(parts[part]) for part in members])
             edits, length = (MAX_EDITS * lengths).astype(int), int(lengths.min())
-            hashes = np.concatenate([walk_hashes(_padded(items[at][1], 2 * length), np.zeros(1, np.int64), length)[:, 0] for at in members])
+            hashes = np.concatenate([walk_hashes(_padded(parts[part], 2 * length), np.zeros(1, np.int64), length)[:, 0] for part in members])
             order = np.argsort(hashes)
             self.classes.append((length, int((lengths + edits).max()), max(1, int((lengths - 2 - 3 * edits).min())),
                                  hashes[order], np.repeat(members, REPETITIONS)[order]))
@@ -107,22 +120,23 @@ class BenchmarkIndex:
                 counts = high - low
                 hit = np.flatnonzero(counts)
                 rank = np.arange(counts[hit].sum()) - np.repeat(np.cumsum(counts[hit]) - counts[hit], counts[hit])
-                item = members[np.repeat(low[hit], counts[hit]) + rank]
-                pairs, agreeing = np.unique(np.repeat(np.tile(part, REPETITIONS)[hit], counts[hit]) * len(self.items) + item, return_counts=True)
+                found_parts = members[np.repeat(low[hit], counts[hit]) + rank]
+                pairs, agreeing = np.unique(np.repeat(np.tile(part, REPETITIONS)[hit], counts[hit]) * len(self.part_items) + found_parts, return_counts=True)
                 candidates.append(pairs[agreeing >= AGREEING])
         if not candidates:
             return
-        starts, items = np.divmod(np.unique(np.concatenate(candidates)), len(self.items))
+        starts, parts = np.divmod(np.unique(np.concatenate(candidates)), len(self.part_items))
+        docs, items = np.searchsorted(ends, starts, "right") - 1, self.part_items[parts]
+        starts = np.maximum(starts - self.part_firsts[parts], ends[docs])  # where the whole item would begin
         order = np.lexsort((starts, items))
-        starts, items = starts[order], items[order]
-        docs = np.searchsorted(ends, starts, "right") - 1
+        starts, items, docs = starts[order], items[order], docs[order]
         # Neighbouring starts point at one occurrence, which is aligned once.
-        apart = (np.diff(items) != 0) | (np.diff(docs) != 0) | (np.diff(starts) > MIN_WORDS)
+        apart = (np.diff(items) != 0) | (np.diff(docs) != 0) | (np.diff(starts) > np.maximum(MIN_WORDS, self.allowed[items[1:]]))
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for near in np.split(np.arange(len(starts)), np.flatnonzero(apart) + 1):
             doc, item = int(docs[near[0]]), int(items[near[0]])
             pattern, opening, closing = self.items[item][1], int(ends[doc]), int(ends[doc + 1])
-            allowed = int(MAX_EDITS * len(pattern))
+            allowed = int(self.allowed[item])
             so_far = best.get((doc, item), (allowed + 1, 0, 0))
             if so_far[0] == 0:
                 continue
@@ -143,7 +157,8 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     than ``MIN_WORDS`` words are not searched, and repeated rows give one result.
     """
     texts = staged(items.select("item_id", word_hashes(F.col("text"), folded=True).alias("words")).where(F.size("words") >= MIN_WORDS).distinct(), "items")
-    passes = -(-texts.count() // ITEMS_AT_ONCE)
+    parts = texts.agg(F.sum(F.greatest(F.lit(1), F.floor(F.size("words") / PART_WORDS)))).first()[0] or 0
+    passes = -(-parts // ITEMS_AT_ONCE)
     numbered = texts.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), F.lit(max(1, passes))))
     words = docs.select("doc_id", word_hashes(F.col("text"), folded=True).alias("words"))
     found = [words.mapInArrow(_search(numbered.where(F.col("part") == part)), MATCHES) for part in range(max(1, passes))]

@@ -40,6 +40,20 @@ def test_recall_at_every_allowed_number_of_edits(documents, spark):
             assert (match.edits, match.first_word, match.last_word) == (0, 80, 80 + len(items[number]))
 
 
+def test_recall_of_long_items(documents, spark):
+    rng = random.Random(5)
+    items = [made_up_words(rng, length) for length in (130, 300, 600) for _ in range(12)]
+    passages = [edited(rng, item, int(share * len(item))) for share in (0, MAX_EDITS) for item in items]
+    rows = [(i, " ".join(made_up_words(rng, 50) + passage + made_up_words(rng, 50))) for i, passage in enumerate(passages)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = {r.doc_id: r for r in find_passages(documents(rows), benchmark).collect()}
+    assert all(r.item_id == doc % len(items) and r.edits <= MAX_EDITS * len(items[r.item_id]) for doc, r in found.items())
+    for number, item in enumerate(items):
+        assert (found[number].edits, found[number].first_word, found[number].last_word) == (0, 50, 50 + len(item))
+    for first in range(len(items), 2 * len(items), 12):
+        assert sum(doc in found for doc in range(first, first + 12)) >= 11
+
+
 def test_odd_rows(documents, spark):
     item = "one two three four five six seven eight nine"
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, "a b c d e f g h i j")], "item_id bigint, text string")
