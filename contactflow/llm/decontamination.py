@@ -12,6 +12,7 @@ destroys at most three triples.
 
 Walks drift apart with the number of edits, so long items are searched by parts.  At least one part
 has no more than the item's average share of edits; where a part is found, the whole item is aligned.
+Short items are matched exactly.  Scripts without spaces between words are compared by character.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.llm.alignment import best_alignment
@@ -29,7 +30,7 @@ from contactflow.llm.common import batch_lists, gram_hashes, mix, read_table, st
 
 # Word edits allowed, as a share of the item's words.
 MAX_EDITS = 0.2
-# Shorter items are too common as phrases to prove contamination.
+# Shorter items must occur unchanged; with an edit they would be other phrases.
 MIN_WORDS = 8
 # Chosen for a recall above 0.95 at MAX_EDITS; the tests measure it.
 REPETITIONS, SAMPLES = 40, 2
@@ -43,9 +44,27 @@ CLASS_FACTOR = 1.15
 ITEMS_AT_ONCE = 20_000
 TRIPLE_BITS = 24
 
+# Chinese, Japanese, Thai, Lao, Tibetan, Burmese and Khmer characters; then the punctuation of such texts.
+UNSPACED = (r"([\u2E80-\u2FDF\u3005-\u3007\u3021-\u3029\u3040-\u30FA\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F"
+            r"\x{20000}-\x{3FFFF}\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF])|[\u3000-\u303F\u30FB\uFF01-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65]")
+
 MATCHES = "doc_id bigint, item_id bigint, edits bigint, first_word bigint, last_word bigint"
 
 
+def _words(text: Column) -> Column:
+    """The hashes of the words of ``text``, and of single characters where no spaces divide words."""
+    return word_hashes(F.regexp_replace(text, UNSPACED, " $1 "), folded=True)
+
+
+def _equal(hashes: np.ndarray, members: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a place in ``found`` and a member whose hash, in the sorted ``hashes``, is equal."""
+    low, high = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
+    counts = high - low
+    hit = np.flatnonzero(counts)
+    rank = np.arange(counts[hit].sum()) - np.repeat(np.cumsum(counts[hit]) - counts[hit], counts[hit])
+    return np.repeat(hit, counts[hit]), members[np.repeat(low[hit], counts[hit]) + rank]
+
+
 def _padded(words: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate([words, np.zeros(length, np.uint64)])
 
@@ -80,12 +99,22 @@ class BenchmarkIndex:
         parts: list[np.ndarray] = []
         places: list[tuple[int, int]] = []  # item and first word of each part
         by_class: dict[int, list[int]] = {}
+        by_length: dict[int, list[int]] = {}
         for at, (_, words) in enumerate(items):
+            if len(words) < MIN_WORDS:
+                by_length.setdefault(len(words), []).append(at)
+                continue
             self.triples[self.triple_slots(words)] = True
             for first, last in pairwise(np.linspace(0, len(words), max(1, len(words) // PART_WORDS) + 1).astype(int).tolist()):
                 by_class.setdefault(int(np.log(last - first) / np.log(CLASS_FACTOR)), []).append(len(parts))
                 parts.append(words[first:last])
                 places.append((at, first))
+        # Words, sorted hashes and their items, of the short items.
+        self.short: list[tuple[int, np.ndarray, np.ndarray]] = []
+        for length, members in by_length.items():
+            hashes = np.concatenate([gram_hashes(items[at][1], length) for at in members])
+            order = np.argsort(hashes)
+            self.short.append((length, hashes[order], np.array(members)[order]))
         self.part_items, self.part_firsts = np.array(places, np.int64).reshape(-1, 2).T
         for members in by_class.values():
             lengths = np.array([len(parts[part]) for part in members])
@@ -99,12 +128,26 @@ class BenchmarkIndex:
     def triple_slots(words: np.ndarray) -> np.ndarray:
         return (gram_hashes(words, 3) >> np.uint64(64 - TRIPLE_BITS)).astype(np.int64)
 
+    def _short_matches(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The first occurrence of each short item in each document."""
+        for length, hashes, members in self.short:
+            at, items = _equal(hashes, members, gram_hashes(words, length))
+            docs = np.searchsorted(ends, at, "right") - 1
+            inside = at + length <= ends[docs + 1]
+            at, items, docs = at[inside], items[inside], docs[inside]
+            first = np.unique(docs * len(self.items) + items, return_index=True)[1]
+            begin = at[first] - ends[docs[first]]
+            yield from zip(docs[first].tolist(), items[first].tolist(), [0] * len(first), begin.tolist(), (begin + length).tolist(), strict=True)
+
     def matches(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Document number, item number, edits, first and last word of the best match of each pair.
 
         ``words`` holds the documents one after another; document ``d`` is ``ends[d]:ends[d + 1]``.
         """
-        if not len(words) or not self.items:
+        if not len(words):
+            return
+        yield from self._short_matches(words, ends)
+        if not self.classes:
             return
         longest = max(stretch for _, stretch, *_ in self.classes)
         known = np.concatenate([[0], np.cumsum(self.triples[self.triple_slots(words)], dtype=np.int32)])
@@ -115,17 +158,13 @@ class BenchmarkIndex:
         for length, stretch, needed, hashes, members in self.classes:
             starts = likely[held(likely, stretch) >= needed]
             for part in np.array_split(starts, len(starts) // 100_000 + 1):
-                found = walk_hashes(walked, part, length)
-                low, high = np.searchsorted(hashes, found.ravel(), "left"), np.searchsorted(hashes, found.ravel(), "right")
-                counts = high - low
-                hit = np.flatnonzero(counts)
-                rank = np.arange(counts[hit].sum()) - np.repeat(np.cumsum(counts[hit]) - counts[hit], counts[hit])
-                found_parts = members[np.repeat(low[hit], counts[hit]) + rank]
-                pairs, agreeing = np.unique(np.repeat(np.tile(part, REPETITIONS)[hit], counts[hit]) * len(self.part_items) + found_parts, return_counts=True)
+                at, found = _equal(hashes, members, walk_hashes(walked, part, length).ravel())
+                pairs, agreeing = np.unique(np.tile(part, REPETITIONS)[at] * len(self.part_items) + found, return_counts=True)
                 candidates.append(pairs[agreeing >= AGREEING])
-        if not candidates:
+        pairs = np.unique(np.concatenate(candidates))
+        if not len(pairs):
             return
-        starts, parts = np.divmod(np.unique(np.concatenate(candidates)), len(self.part_items))
+        starts, parts = np.divmod(pairs, len(self.part_items))
         docs, items = np.searchsorted(ends, starts, "right") - 1, self.part_items[parts]
         starts = np.maximum(starts - self.part_firsts[parts], ends[docs])  # where the whole item would begin
         order = np.lexsort((starts, items))
@@ -153,14 +192,15 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``items`` has ``item_id, text``.  One row for each document and item within ``MAX_EDITS``,
     with its closest occurrence; word numbers count from 0 and the last is exclusive.  Words are
-    compared without case and punctuation.  Null and short texts match nothing, items of fewer
-    than ``MIN_WORDS`` words are not searched, and repeated rows give one result.
+    compared without case and punctuation; in scripts without spaces each character is a word.  Items
+    of fewer than ``MIN_WORDS`` words must occur unchanged.  Null and empty texts match nothing, and
+    repeated rows give one result.
     """
-    texts = staged(items.select("item_id", word_hashes(F.col("text"), folded=True).alias("words")).where(F.size("words") >= MIN_WORDS).distinct(), "items")
+    texts = staged(items.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct(), "items")
     parts = texts.agg(F.sum(F.greatest(F.lit(1), F.floor(F.size("words") / PART_WORDS)))).first()[0] or 0
     passes = -(-parts // ITEMS_AT_ONCE)
     numbered = texts.withColumn("part", F.pmod(F.xxhash64("item_id", "words"), F.lit(max(1, passes))))
-    words = docs.select("doc_id", word_hashes(F.col("text"), folded=True).alias("words"))
+    words = docs.select("doc_id", _words(F.col("text")).alias("words"))
     found = [words.mapInArrow(_search(numbered.where(F.col("part") == part)), MATCHES) for part in range(max(1, passes))]
     every = found[0]
     for more in found[1:]:

@@ -59,12 +59,21 @@ def test_odd_rows(documents, spark):
     benchmark = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (None, "a b c d e f g h i j")], "item_id bigint, text string")
     docs = documents([(1, item), (1, item), (2, None), (3, ""), (4, "too short"), (5, "x " * 100_000 + item), (None, item), (6, "... !")])
     found = sorted((tuple(r) for r in find_passages(docs, benchmark).collect()), key=repr)
-    assert found == [(1, 1, 0, 0, 9), (5, 1, 0, 100_000, 100_009), (None, 1, 0, 0, 9)]
+    assert found == [(1, 1, 0, 0, 9), (4, 4, 0, 0, 2), (5, 1, 0, 100_000, 100_009), (None, 1, 0, 0, 9)]
     kept = without_benchmark_passages(docs.withColumn("item_id", docs.n_chars), benchmark)
-    assert kept.columns[:2] == ["doc_id", "text"] and sorted(str(r.doc_id) for r in kept.collect()) == ["2", "3", "4", "6", "None"]
+    assert kept.columns[:2] == ["doc_id", "text"] and sorted(str(r.doc_id) for r in kept.collect()) == ["2", "3", "6", "None"]
     assert find_passages(docs.limit(0), benchmark).count() == 0 and find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces(documents, spark):
+    items = ["Who wrote Hamlet?", "中国的首都是哪里？", "日本で一番高い山は何という名前ですか。", "เมืองหลวงของประเทศไทยคือเมืองอะไร", "山は？"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    texts = ["Quiz: who wrote 'Hamlet'? Who wrote Hamlet", "who wrote", "Hamlet", "who never wrote Hamlet", "请问，中国的首都是哪里？北京。",
+             "問題。日本で一番高い山は何と言う名前ですか。富士山", "ถามว่าเมืองหลวงของประเทศไทยคือเมืองอะไรครับ", "今日は天気がいいですね"]
+    found = sorted((r.doc_id, r.item_id, r.edits, r.first_word) for r in find_passages(documents(list(enumerate(texts))), benchmark).collect())
+    assert found == [(0, 0, 0, 1), (4, 1, 0, 2), (5, 2, 1, 2), (5, 4, 0, 9), (6, 3, 0, 6)]
+
+
 def test_alignment_matches_a_plain_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
