@@ -1,4 +1,15 @@
-"""Wording of common licence notices, by SPDX identifier."""
+"""Wording of common licences and their notices, by SPDX identifier."""
+
+from pathlib import Path
+
+
+def _gnu(name: str, version: str, program: str = "program") -> list[str]:
+    """The notices that the GNU licences ask for, with and without later versions."""
+    start = f"This {program} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation"
+    return [f"This work is licensed under the GNU {name}, version {version}.",
+            f"{start}, either version {version} of the License, or (at your option) any later version.",
+            f"{start}; version {version} of the License."]
+
 
 NOTICES = {
     "Apache-2.0": [
@@ -16,10 +27,27 @@ NOTICES = {
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
         "is furnished to do so, subject to the following conditions:",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
+    "EPL-1.0": [
+        "All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+        "available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED \"AS IS\" "
+        "AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND "
+        "FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES "
+        "WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, "
+        "ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
     ],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
@@ -42,3 +70,7 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
 }
+
+# Whole texts, a file for each licence.
+for _path in sorted(Path(__file__).with_name("license_texts").glob("*.txt")):
+    NOTICES.setdefault(_path.stem, []).append(" ".join(_path.read_text(encoding="utf-8").split()))

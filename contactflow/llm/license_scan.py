@@ -25,7 +25,9 @@ from contactflow.llm.license_notices import NOTICES
 GRAM_WORDS = 3
 WINDOW = 3  # a shared run of GRAM_WORDS + WINDOW - 1 words always has a common fingerprint
 MIN_COVERAGE = 0.8
-SLOT_BITS = 20
+SLOT_BITS = 22
+# Places of a notice of so many words or more are aligned together if they are close.
+LONG_WORDS = 200
 
 MATCHES = "doc_id bigint, license string, coverage double, start bigint, end bigint, notice_words bigint"
 
@@ -41,6 +43,8 @@ class NoticeIndex:
 
     def __init__(self, notices: Sequence[tuple[str, np.ndarray]]):
         self.notices = notices
+        self.allowed = [int((1 - MIN_COVERAGE) * len(words)) for _, words in notices]
+        self.all_grams = [np.unique(gram_hashes(words, GRAM_WORDS)) for _, words in notices]
         entries = [(gram, notice, at) for notice, (_, words) in enumerate(notices) for grams in [gram_hashes(words, GRAM_WORDS)]
                    for at in winnow(grams).tolist() for gram in [int(grams[at])]]
         entries.sort()
@@ -58,24 +62,70 @@ class NoticeIndex:
         grams = gram_hashes(words, GRAM_WORDS)
         hits = np.flatnonzero(self.slots[self.slot(grams)])
         low, high = np.searchsorted(self.grams, grams[hits], "left"), np.searchsorted(self.grams, grams[hits], "right")
+        hits, low, high = hits[low < high], low[low < high], high[low < high]
         # Every fingerprint votes for where its notice would begin; the strongest places are aligned first.
         votes: dict[tuple[int, int], Counter] = {}
         owners = np.searchsorted(ends, hits, "right") - 1
+        sizes = np.diff(ends).tolist()
+        least = [len(pattern) - allowed for (_, pattern), allowed in zip(self.notices, self.allowed, strict=True)]
         for at, doc, a, b in zip(hits.tolist(), owners.tolist(), low.tolist(), high.tolist(), strict=True):
             for notice, place in self.places[a:b].tolist():
-                votes.setdefault((doc, notice), Counter())[at - place] += 1
+                if sizes[doc] >= least[notice]:
+                    votes.setdefault((doc, notice), Counter())[at - place] += 1
+        matches: dict[int, list[tuple[int, int, int, int]]] = {}
         for (doc, notice), starts in votes.items():
-            pattern, found = self.notices[notice][1], []  # found: disjoint occurrences in order
-            band = max(1, int((1 - MIN_COVERAGE) * len(pattern)))
-            for start, _ in sorted(starts.items(), key=lambda s: (-s[1], s[0])):
-                place = bisect([first for first, _, _ in found], start)
-                free = found[place - 1][1] if place else int(ends[doc])
-                until = found[place][0] if place < len(found) else int(ends[doc + 1])
-                begin = max(start - band, free)
-                edits, first, last = best_alignment(pattern, words[begin:max(begin, min(start + len(pattern) + band, until))])
-                if start >= free - band and last > first and edits <= (1 - MIN_COVERAGE) * len(pattern):
-                    found.insert(place, (begin + first, begin + last, 1 - edits / len(pattern)))
-            yield from ((doc, notice, coverage, first - int(ends[doc]), last - int(ends[doc])) for first, last, coverage in found)
+            found = self._occurrences(notice, starts, words, grams, int(ends[doc]), int(ends[doc + 1]))
+            matches.setdefault(doc, []).extend((first, last, edits, notice) for first, last, edits in found)
+        for doc, found in matches.items():
+            yield from ((doc, notice, 1 - edits / len(self.notices[notice][1]), first - int(ends[doc]), last - int(ends[doc]))
+                        for first, last, edits, notice in closest(found))
+
+    def _occurrences(self, notice: int, starts: Counter, words: np.ndarray, grams: np.ndarray, opening: int, closing: int) -> list[tuple[int, int, int]]:
+        """First word, last word and edits of the disjoint occurrences of a notice in one document, in order."""
+        pattern, allowed, found = self.notices[notice][1], self.allowed[notice], []
+        band, known = max(1, allowed), None
+        if len(pattern) >= LONG_WORDS:
+            # An edit destroys at most GRAM_WORDS grams, so a stretch with fewer of the notice's grams holds no occurrence.
+            known = np.concatenate([[0], np.cumsum(np.isin(grams[opening:closing], self.all_grams[notice]))])
+            needed = len(pattern) - GRAM_WORDS + 1 - GRAM_WORDS * allowed
+            if known[-1] < needed:
+                return []
+        groups: dict[int, list[int]] = {}
+        for start, _ in sorted(starts.items(), key=lambda s: (-s[1], s[0])):
+            groups.setdefault(start if known is None else start // band, []).append(start)
+        for group in groups.values():
+            start, until_start = min(group), max(group)
+            place = bisect([first for first, _, _ in found], group[0])
+            free = found[place - 1][1] if place else opening
+            until = found[place][0] if place < len(found) else closing
+            begin, end = max(start - band, free), min(until_start + len(pattern) + band, until)
+            if until_start < free - band or end - begin < len(pattern) - allowed:
+                continue
+            if known is not None:
+                if known[min(end - opening, len(known) - 1)] - known[begin - opening] < needed:
+                    continue
+                if group[0] >= free and np.array_equal(words[group[0]:min(group[0] + len(pattern), until)], pattern):
+                    begin = group[0]
+            edits, first, last = best_alignment(pattern, words[begin:end])
+            if last > first and edits <= allowed:
+                found.insert(place, (begin + first, begin + last, edits))
+        return found
+
+
+def closest(found: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Matches ``(first, last, edits, notice)`` without those whose span another one explains with fewer edits.
+
+    Two spans are the same if they share more than half of the longer one.
+    """
+    found, beaten = sorted(found), set()
+    for at, (first, last, edits, _) in enumerate(found):
+        for other in range(at + 1, len(found)):
+            begin, end, others, _ = found[other]
+            if 2 * (last - begin) <= last - first:
+                break
+            if edits != others and 2 * (min(last, end) - begin) > max(last - first, end - begin):
+                beaten.add(other if edits < others else at)
+    return [match for at, match in enumerate(found) if at not in beaten]
 
 
 def word_spans(text: str) -> list[tuple[int, int]]:
@@ -88,7 +138,8 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
 
     ``coverage`` is the share of the notice's words found in order, at least ``MIN_COVERAGE``;
     ``start`` and ``end`` are code points.  One row for each occurrence of each wording, so a
-    longer notice that contains a shorter one gives both.  Case and punctuation do not matter.
+    longer notice that contains a shorter one gives both; of wordings that match the same span, the
+    one with the fewest edits is given.  Case and punctuation do not matter.
     Null and empty texts match nothing; repeated rows give repeated results.
     """
     wordings = [(name, text) for name, texts in notices.items() for text in texts]

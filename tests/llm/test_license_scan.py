@@ -26,6 +26,16 @@ def test_repeats_neighbours_and_odd_rows(documents):
     assert find_licenses(documents([])).count() == 0
 
 
+def test_versions_and_whole_texts_are_told_apart(documents):
+    names = ["GPL-2.0", "GPL-3.0", "AGPL-3.0", "LGPL-2.1", "BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD", "MIT"]
+    whole = find_licenses(documents([(i, "x y z " + NOTICES[name][-1] + " end") for i, name in enumerate(names)])).collect()
+    for doc_id, name in enumerate(names):
+        longest = max((r for r in whole if r.doc_id == doc_id), key=lambda r: r.notice_words)
+        assert (longest.license, longest.coverage) == (name, 1)
+    header = find_licenses(documents([(1, NOTICES["GPL-2.0"][1])])).collect()
+    assert [(r.license, r.coverage) for r in header] == [("GPL-2.0", 1)]
+
+
 def test_winnowing_keeps_a_fingerprint_of_every_window():
     grams = np.random.default_rng(1).integers(0, 50, 300).astype(np.uint64)
     kept = winnow(grams, 4)
