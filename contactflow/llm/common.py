@@ -70,6 +70,31 @@ def attach(rows: DataFrame, facts: DataFrame, key: str, weight: str, total: int)
     return rows.join(heavy, key).unionByName(others.join(light, key))
 
 
+def running_total(rows: DataFrame, part: str, amount: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the sum of ``amount`` over all smaller values of ``part``, a small integer.
+
+    ``part`` numbers the tasks that wrote ``rows``, so one figure a task goes through the driver.
+    """
+    spark = rows.sparkSession
+    sums = sorted(map(tuple, rows.groupBy(part).agg(F.sum(amount)).collect()))
+    before = np.cumsum([0, *(total for _, total in sums)]).tolist()
+    earlier = spark.createDataFrame([(at, total) for (at, _), total in zip(sums, before)], f"{part} int, {name} bigint")
+    return rows.join(F.broadcast(earlier), part)
+
+
+def numbered(rows: DataFrame, *order: Column, name: str) -> DataFrame:
+    """``rows`` with their place in the given order, from 1, as ``name``.
+
+    The rows are sorted in ranges, by as many tasks as Spark deals them to; the ranges' sizes then
+    give each row its place.
+    """
+    index = F.monotonically_increasing_id()
+    placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__at", index)
+    placed = staged(placed.withColumn("__part", F.shiftright("__at", 33).cast("int")), "order").withColumn("__one", F.lit(1))
+    place = F.col("__earlier") + F.col("__at").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return running_total(placed, "__part", "__one", "__earlier").withColumn(name, place).drop("__at", "__part", "__one", "__earlier")
+
+
 def word_hashes(text: Column, folded: bool = False) -> Column:
     """The 64-bit hashes of the words of ``text``, an array; null has no words.
 
