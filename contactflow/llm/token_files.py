@@ -33,7 +33,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 # Words whose ids a Python worker remembers; texts are tokenised in stretches of about so many characters.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 STRETCH = 1 << 18
 # Punctuation that always ends the token before it; an apostrophe may belong to what follows.
 _TAIL = string.punctuation.replace("'", "")
@@ -57,7 +57,8 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
-        self.ends = np.array([i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")])
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> array:
@@ -68,7 +69,7 @@ class WordIds:
         stems = {word: stem for word in words if (stem := word.rstrip(_TAIL)).isalpha()}
         new = [stem for stem in dict.fromkeys(stems.values()) if stem not in self.known]
         ids = np.array(self._encode(" ".join(new)), np.uint32)
-        ends = np.flatnonzero(np.isin(ids, self.ends)) + 1
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(new):
             raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
             self.known.update((stem, raw[a:b]) for stem, a, b in zip(new, cuts, cuts[1:]))
@@ -90,7 +91,7 @@ class WordIds:
             if len(self.known) > CACHED_WORDS:
                 self.known.clear()
             words = stretch.replace("\n", " ").split(" ")
-            self._learn(set(words) - self.known.keys())
+            self._learn(set(words).difference(self.known))
             out.append(b"".join(map(self.known.__getitem__, words)))
         return b"".join(out)
 
