@@ -1,6 +1,8 @@
-"""Command line: run the export, resume stopped runs, or write any query's result.
+"""Command line: run the export, refresh it, resume stopped runs, rotate keys, or write any query's result.
 
-    python -m contactflow export  --tables DIR --out DIR [--protected] [--key-id N]
+    python -m contactflow export  --tables DIR --out DIR [--protected] [--key-id N] [--refresh]
+    python -m contactflow export  --identity PATH --profiles PATH --out DIR
+    python -m contactflow rotate  --tables DIR --out DIR [--key-id N]
     python -m contactflow resume  --tables DIR --out DIR
     python -m contactflow query   NAME --tables DIR --out DIR [--format parquet|json|csv]
 
@@ -18,7 +20,7 @@ import inspect
 from contactflow.operators.shape import FLAT, PROTECTED
 from contactflow.session import build_session
 
-QUERY_MODULES = ["lines", "export", "protect", "diagnostics", "sketches", "staged"]
+QUERY_MODULES = ["lines", "export", "protect", "diagnostics", "sketches", "staged", "rotation", "outputs"]
 
 
 def available_queries() -> dict:
@@ -39,26 +41,44 @@ def main(argv: list[str] | None = None) -> None:
     export = sub.add_parser("export", help="run the whole export and write every output")
     export.add_argument("--protected", action="store_true", help="tokens, M/F gender, nested phones")
     export.add_argument("--key-id", type=int, default=None, help="cipher key (default: the one in use)")
+    export.add_argument("--refresh", action="store_true", help="--out is an export root: replace the current export and list changes")
+    export.add_argument("--identity", help="raw identity CSV files (path or glob) instead of --tables")
+    export.add_argument("--profiles", help="raw profile CSV files (path or glob) instead of --tables")
+    rotate = sub.add_parser("rotate", help="put staged tokens under the key in use")
+    rotate.add_argument("--key-id", type=int, default=None, help="new key (default: the one in use)")
     sub.add_parser("resume", help="finish the runs staged in staged_records")
     query = sub.add_parser("query", help="write one query's result")
     query.add_argument("name", choices=sorted(available_queries()))
     query.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
-    for p in (export, sub.choices["resume"], query):
-        p.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    for p in (export, rotate, sub.choices["resume"], query):
+        p.add_argument("--tables", required=p is not export, help="folder holding <table>.parquet")
         p.add_argument("--out", required=True, help="output folder; must not exist yet")
     args = parser.parse_args(argv)
+    if args.command == "export":
+        if bool(args.identity) != bool(args.profiles) or bool(args.tables) == bool(args.identity):
+            parser.error("export needs either --tables, or --identity and --profiles")
+        if args.protected and not args.tables:
+            parser.error("--protected needs --tables, which holds the cipher keys")
 
     spark = build_session(f"contactflow-{args.command}")
-    from contactflow.plans import jobs
+    from contactflow.plans import jobs, refresh, rotation
     from contactflow.sinks.files import write_csv
+    from contactflow.sources.files import landed_from_files
     from contactflow.sources.keys import read_keys
     from contactflow.sources.landed import read_identity_lines, read_profile_lines
-    from contactflow.sources.staged import read_staged
+    from contactflow.sources.staged import read_protected, read_staged
 
     if args.command == "export":
         keys = read_keys(spark, args.tables) if args.protected else None
-        jobs.run_export(spark, read_identity_lines(spark, args.tables), read_profile_lines(spark, args.tables),
-                        args.out, PROTECTED if args.protected else FLAT, keys, args.key_id)
+        if args.identity:
+            lines = [landed_from_files(spark, path, by_arrival=False) for path in (args.identity, args.profiles)]
+        else:
+            lines = [read_identity_lines(spark, args.tables), read_profile_lines(spark, args.tables)]
+        run = refresh.refresh_export if args.refresh else jobs.run_export
+        run(spark, *lines, args.out, PROTECTED if args.protected else FLAT, keys, args.key_id)
+    elif args.command == "rotate":
+        records = {"staged_records": read_staged(spark, args.tables), "protected_records": read_protected(spark, args.tables)}
+        rotation.run_rotation(records, read_keys(spark, args.tables), args.out, args.key_id)
     elif args.command == "resume":
         jobs.run_resume(spark, read_staged(spark, args.tables), args.out)
     else:

@@ -70,8 +70,13 @@ class CipherKey:
     def enc(self) -> Column:
         return F.col(self.prefix + "enc")
 
+    @property
+    def key_id(self) -> Column:
+        return F.col(self.prefix + "key_id")
+
 
-KEY_COLUMNS = ["__key_ipad", "__key_opad", "__key_enc"]
+_KEY_PARTS = ["ipad", "opad", "enc", "key_id"]
+KEY_COLUMNS = ["__key_" + part for part in _KEY_PARTS]
 
 
 def key_material(keys: DataFrame) -> DataFrame:
@@ -96,19 +101,19 @@ def with_cipher_key(df: DataFrame, keys: DataFrame, key_id: int | None = None) -
     """
     chosen = keys.filter(F.col("key_id") == F.lit(key_id)) if key_id is not None else keys.filter(
         F.col("retired_at").isNull())
-    material = key_material(chosen).select(F.struct("ipad", "opad", "enc").alias("k"))
+    material = key_material(chosen).select(F.struct(*_KEY_PARTS).alias("k"))
     missing = F.raise_error(F.lit("no cipher key matches")).cast(material.schema["k"].dataType)
     key = CipherKey()
     bound = df.withColumn("__key", F.coalesce(material.select("k").scalar(), missing))
     return bound.withColumns({name: F.col(f"__key.{part}") for name, part in
-                              zip(KEY_COLUMNS, ["ipad", "opad", "enc"])}).drop("__key"), key
+                              zip(KEY_COLUMNS, _KEY_PARTS)}).drop("__key"), key
 
 
 def drop_cipher_key(df: DataFrame) -> DataFrame:
     return df.drop(*KEY_COLUMNS)
 
 
-def _hmac(key: CipherKey, message: Column) -> Column:
+def _hmac(key: CipherKey | Column, message: Column) -> Column:
     inner = F.unhex(F.sha2(F.concat(key.ipad, message), 256))
     return F.unhex(F.sha2(F.concat(key.opad, inner), 256))
 
@@ -133,10 +138,29 @@ def token_mac_ok(token: Column, key: CipherKey) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def token_plaintext(token: Column, key: CipherKey) -> Column:
-    """The decrypted text of a token whose MAC verifies; NULL otherwise."""
+def with_verifying_key(df: DataFrame, token: Column, keys: DataFrame, name: str) -> DataFrame:
+    """``df`` with the key that ``token`` verifies under, a struct ``name`` that is NULL if there is none.
+
+    All keys (a small table that does not grow) reach each row as one scalar subquery.  The token is
+    decoded once, and each key costs two digests of it.  It must be padded URL-safe base64.
+    """
+    ring = key_material(keys).select(F.sort_array(F.collect_list(F.struct("key_id", "ipad", "opad", "enc"))).alias("ring"))
+    shaped = token.rlike(r"\A[A-Za-z0-9_-]+={0,2}\z") & (F.length(token) % 4 == 0)
+    raw = F.when(shaped, _b64url_decode(token))
+    n = F.octet_length(raw)
+    genuine = (n >= 57) & (F.hex(F.substring(raw, 1, 1)) == F.lit(TOKEN_VERSION_HEX))
+    parts = F.when(genuine, F.struct(raw.substr(F.lit(1), n - 32).alias("body"), raw.substr(n - 31, F.lit(32)).alias("mac")))
+    found = F.transform(F.array(parts), lambda t: F.get(F.filter("__ring", lambda key: _hmac(key, t["body"]) == t["mac"]), 0))
+    return df.withColumn("__ring", ring.select("ring").scalar()).withColumn(name, F.get(found, 0)).drop("__ring")
+
+
+def decrypted(token: Column, enc: Column) -> Column:
+    """The text of a token by its encryption key, without a look at its MAC."""
     raw = _b64url_decode(token)
     n = F.octet_length(raw)
-    iv_and_cipher = raw.substr(F.lit(10), n - 32 - 9)
-    clear = F.try_aes_decrypt(iv_and_cipher, key.enc, F.lit("CBC"), F.lit("PKCS"))
-    return F.when(token_mac_ok(token, key), clear.cast("string"))
+    return F.try_aes_decrypt(raw.substr(F.lit(10), n - 32 - 9), enc, F.lit("CBC"), F.lit("PKCS")).cast("string")
+
+
+def token_plaintext(token: Column, key: CipherKey) -> Column:
+    """The decrypted text of a token whose MAC verifies; NULL otherwise."""
+    return F.when(token_mac_ok(token, key), decrypted(token, key.enc))

@@ -10,7 +10,7 @@ does not occur in landed text, so a line is never cut.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactflow.functions.records import with_records
@@ -20,7 +20,7 @@ LINE_SEPARATOR_GUARD = "\u0001\u0002\u0003"
 
 def read_lines(spark: SparkSession, path_or_glob: str) -> DataFrame:
     """Every line of every matching file, with its source file."""
-    df = spark.read.text(path_or_glob)
+    df = spark.read.option("lineSep", "\n").text(path_or_glob)
     return df.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("src_file"))
 
 
@@ -47,37 +47,43 @@ def read_records(spark: SparkSession, path_or_glob: str, keys: list[str]) -> Dat
 
 
 ROW_INDEX_BITS = 33
+FILE_NUMBER_SHIFT = 40
 
 
-def landed_from_files(spark: SparkSession, path_or_glob: str) -> DataFrame:
+def landed_from_files(spark: SparkSession, path_or_glob: str, by_arrival: bool = True) -> DataFrame:
     """Raw landed CSV files in the landing-table shape, so every query runs on them.
 
     * ``src_file`` -- the file's path; ``landed_at`` -- its modification time,
-      as a UTC wall-clock time without zone.
+      as a UTC wall-clock time without zone.  Copying files changes their times; without
+      ``by_arrival`` all lines have the same time, and path and position alone order them.
     * ``line_no`` -- an order key, not a count: the byte offset where a split of
       the file starts plus the row's index inside that split.  Each line takes
       at least one byte, so the key grows strictly in file order, and it is 0
       exactly for the first line of a file (the header).
-    * ``line_id`` -- a 64-bit hash of (``src_file``, ``line_no``).
+    * ``line_id`` -- the file's number, in order of path, above the 40 bits of ``line_no``.
+
+    Only LF ends a line; a CR before it stays in ``line``, as in the landing tables.
 
     A task may read many small files, and its row numbers run on across them, so
     each split's rows are counted from the split's own first row.  That takes one
     aggregate with a row per split; the lines themselves are joined to it.
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_INDEX_BITS) - 1))
-    df = spark.read.text(path_or_glob).select(
+    df = spark.read.option("lineSep", "\n").text(path_or_glob).select(
         "value", F.col("_metadata.file_path").alias("src_file"), F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").alias("modified"), row_in_task.alias("row"))
-    firsts = df.groupBy("src_file", "split").agg(F.min("row").alias("first_row"))
+    # The window numbers files, one row per split; no line passes through it.
+    firsts = df.groupBy("src_file", "split").agg(F.min("row").alias("first_row")).withColumn(
+        "file_no", F.dense_rank().over(Window.orderBy("src_file")))
     df = df.join(firsts, ["src_file", "split"])
     line_no = (F.col("split") + F.col("row") - F.col("first_row")).cast("long")
     zone = spark.conf.get("spark.sql.session.timeZone")
     landed_at = F.convert_timezone(F.lit(zone), F.lit("UTC"),
-                                   F.col("modified").cast("timestamp_ntz"))
+                                   F.col("modified").cast("timestamp_ntz")) if by_arrival else F.lit("1970-01-01").cast("timestamp_ntz")
     shaped = df.select(
         "src_file",
         line_no.alias("line_no"),
         landed_at.alias("landed_at"),
-        F.col("value").alias("line"))
-    return shaped.select(F.xxhash64("src_file", "line_no").alias("line_id"), "src_file", "line_no",
-                         "landed_at", "line")
+        F.col("value").alias("line"), "file_no")
+    return shaped.select((F.shiftleft(F.col("file_no").cast("bigint"), FILE_NUMBER_SHIFT) + F.col("line_no")).alias("line_id"),
+                         "src_file", "line_no", "landed_at", "line")

@@ -20,6 +20,11 @@ def read_staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "staged_records"))
 
 
+def read_protected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text kept from protected runs; same columns as the staged records."""
+    return spark.read.parquet(table_path(tables_dir, "protected_records"))
+
+
 def staged_lines(staged: DataFrame, stage: str | None = None) -> DataFrame:
     """Staged lines of one stage (or all), once per ``rec_id``."""
     if stage is not None:
