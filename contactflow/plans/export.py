@@ -60,7 +60,11 @@ def join_first_profile(identity_valid: DataFrame, first: DataFrame, salt_hot_ids
     carried by an outsized share of identity lines are salted by line id (see
     ``operators.joins``).
     """
-    left = identity_valid.select("line_id", *named_fields(F.col("text"), IDENTITY_FIELDS))
+    return enrich(identity_valid.select("line_id", *named_fields(F.col("text"), IDENTITY_FIELDS)), first, salt_hot_ids)
+
+
+def enrich(left: DataFrame, first: DataFrame, salt_hot_ids: bool = True) -> DataFrame:
+    """``join_first_profile`` for lines that are already split into ``line_id`` and the identity fields."""
     right = first.select("myid", *PROFILE_VALUES)
     joined = left_join_first(left, right, "myid", spread_by="line_id" if salt_hot_ids else None)
     return joined.select(

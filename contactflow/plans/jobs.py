@@ -168,15 +168,29 @@ def run_staged_csv(staged: DataFrame, out_dir: str) -> ExportResult:
     return result
 
 
-def _append_missing(lines: DataFrame, path: str, header: str | None = None) -> None:
+def _held(spark: SparkSession, path: str, columns: list[str] | None) -> DataFrame:
+    """``run_id, value`` of the rows that ``path`` holds.
+
+    CSV rows (with ``columns``) are parsed and written out again, so a cell may hold line feeds.
+    """
+    if columns is None:
+        return spark.read.option("lineSep", "\n").text(path).select(F.col("run_id").cast("string"), "value")
+    cells = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    rows = spark.read.schema(cells).options(multiLine=True, lineSep="\n", quote='"', escape='"', emptyValue="").csv(path)
+    return rows.select(F.col("run_id").cast("string"), csv_lines(rows, columns).alias("value"))
+
+
+def _append_missing(lines: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Append the rows of ``lines`` (``run_id, value``) that ``path`` does not hold yet.
 
+    With ``columns`` the rows are lines of a CSV.
+
     Rows are compared with what is on disk, repeated lines included, so a write that stopped
     midway is completed.  A run's lines go to few files, whatever the number of tasks; its
     header, if any, comes in the first part.
     """
     try:
-        held = lines.sparkSession.read.option("lineSep", "\n").text(path).select(F.col("run_id").cast("string"), "value")
+        held = _held(lines.sparkSession, path, columns)
     except AnalysisException:  # nothing written yet
         held = lines.limit(0)
     key = ["run_id", "value"]
@@ -185,10 +199,10 @@ def _append_missing(lines: DataFrame, path: str, header: str | None = None) -> N
     lacking = F.col("wanted") - F.coalesce("there", F.lit(0))
     missing = (wanted.join(there, key, "left").where(lacking > 0)
                .select(*key, F.explode(F.array_repeat(F.lit(0), lacking.cast("int")))).select(key).hint("rebalance", F.col("run_id")))
-    if header is not None:
+    if columns is not None:
         # The header stands in a run's first part, which is committed first.
         begun = held.select("run_id").distinct()
-        headers = lines.select("run_id").distinct().join(begun, "run_id", "left_anti").withColumn("value", F.lit(header))
+        headers = lines.select("run_id").distinct().join(begun, "run_id", "left_anti").withColumn("value", F.lit(csv_header(columns)))
         missing = headers.coalesce(1).unionByName(missing)
     missing.write.partitionBy("run_id").mode("append").option("lineSep", "\n").text(path)
 
@@ -217,6 +231,6 @@ def run_resume(spark: SparkSession, staged: DataFrame, out_dir: str) -> ExportRe
     _append_missing(records(phones), result.paths["phone_records"])
     _append_missing(records(unreadable(staged)), result.paths["quarantine"])
     phone_rows = phones.select("rec_id", "run_id", F.col("phone_numbers").alias("phone_number"), "phone_type").unionByName(staged_phones(staged))
-    _append_missing(csv(phone_rows, PHONE_CSV_COLUMNS), result.paths["phones_csv"], csv_header(PHONE_CSV_COLUMNS))
-    _append_missing(csv(contacts.unionByName(staged_contacts(staged)), CONTACT_COLUMNS), result.paths["contacts_csv"], csv_header(CONTACT_COLUMNS))
+    _append_missing(csv(phone_rows, PHONE_CSV_COLUMNS), result.paths["phones_csv"], PHONE_CSV_COLUMNS)
+    _append_missing(csv(contacts.unionByName(staged_contacts(staged)), CONTACT_COLUMNS), result.paths["contacts_csv"], CONTACT_COLUMNS)
     return result

@@ -91,6 +91,16 @@ def annotate_valid_lines(spark: SparkSession, tables_dir: str, label: str = DEFA
     return annotated(read_identity_lines(spark, tables_dir), label)
 
 
+def write_annotated(lines: DataFrame, out_dir: str, label: str = DEFAULT_ANNOTATION) -> str:
+    """Write the annotated lines in one pass: valid ones to ``is_valid=true``, the others to ``is_valid=false``.
+
+    A folder is missing if no line belongs there.
+    """
+    marked = annotated(lines, label).select(F.col("out").alias("value"), "is_valid")
+    marked.write.partitionBy("is_valid").option("lineSep", "\n").text(out_dir)
+    return out_dir
+
+
 def profile_rejects(lines: DataFrame) -> DataFrame:
     """Non-blank profile data lines with fewer than seven fields.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every contactflow job assumes.  Timestamps in the landing tables are
 # UTC; AQE re-plans joins from measured sizes (broadcasting only sides whose
@@ -59,3 +59,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, uniquely named folder below the checkpoint root for one run."""
     return os.path.join(checkpoint_root(spark), f"contactflow-{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new shared folder and read again: computed once, and safe from lost executors."""
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,8 +8,11 @@ import os
 from contactflow.operators.shape import CONTACT_COLUMNS, PROTECTED
 from contactflow.plans import jobs
 from contactflow.sinks.files import write_csv, write_lines, write_records
-from contactflow.plans.export import joined_records
-from contactflow.plans.lines import profile_rejects, validation
+from contactflow.plans.diagnostics import join_match_summary
+from contactflow.plans.export import first_profiles, joined_records
+from contactflow.plans.lines import profile_rejects, validation, write_annotated
+from contactflow.plans.outputs import export_run_outputs
+from contactflow.plans.recovery import run_recovery
 from contactflow.sources.files import landed_from_files, read_lines, read_lines_skip_header
 from tests.helpers import IDENTITY_HEADER, PROFILE_HEADER, landed
 from tests.test_join import golden_inputs
@@ -228,3 +231,54 @@ def test_every_small_file_has_its_own_header(spark, workdir):
     df = landed_from_files(spark, os.path.join(folder, "*.csv"))
     assert {r.line for r in df.where("line_no = 0").collect()} == {PROFILE_HEADER}
     assert df.where("line_no = 0").count() == 60 and df.where("line_no > 0").count() == 120
+
+
+def test_resumed_rows_with_line_feeds_are_written_once(spark, workdir):
+    # Made-up records whose names hold line feeds, quotes and a CR.
+    values = {c: "v" for c in CONTACT_COLUMNS} | {"first_name": 'An\n"na"\nLee', "last_name": " x\r", "city": ""}
+    rows = [(i, "run-1", "contacts", "s", i, None, json.dumps(values | {"email": e})) for i, e in enumerate(["a@b.co", "a@b.co", "\nlast"])]
+    staged = spark.createDataFrame(rows, "rec_id long, run_id string, stage string, shard string, line_no long, written_at timestamp, line string")
+    out = os.path.join(workdir, "resumed")
+    texts = []
+    for _ in range(3):
+        jobs.run_resume(spark, staged, out)
+        files = sorted(glob.glob(os.path.join(out, "contacts_csv", "run_id=*", "part-*")))
+        texts.append("".join(open(f, encoding="utf-8", newline="").read() for f in files))
+    assert texts[0] == texts[1] == texts[2] and texts[0].count('"An\n""na""\nLee"') == 3
+
+
+def test_annotated_lines_go_to_two_outputs(spark, workdir):
+    identity = landed(spark, {"a.csv": [IDENTITY_HEADER, "k1,A,B,a@b.co,1,x", "k2,A,B,bad,1,x", ""]}, copies={"a.csv": 2})
+    out = write_annotated(identity, os.path.join(workdir, "annotated"), "seen")
+    assert part_lines(os.path.join(out, "is_valid=true")) == ["k1,A,B,a@b.co,1,x,seen"]
+    assert sorted(part_lines(os.path.join(out, "is_valid=false"))) == sorted([IDENTITY_HEADER, "k2,A,B,bad,1,x"])
+
+
+def test_files_without_arrival_times_are_ordered_by_path(spark, workdir):
+    # Made-up profiles; the file that sorts last is written first.
+    for name, phone in (("b.csv", "+2"), ("a.csv", "+1")):
+        with open(os.path.join(workdir, name), "w", newline="") as fh:
+            fh.write(f"{PROFILE_HEADER}\nk1,0,t,,0,a\rb,{phone}\r\nk1,0,t,,0,a,+3\r\n")
+    lines = landed_from_files(spark, os.path.join(workdir, "*.csv"), by_arrival=False)
+    first = first_profiles(lines).collect()
+    assert [(r.attr2, r.attr1) for r in first] == [("+1", "a\rb")]
+    ids = [r.line_id for r in lines.orderBy("src_file", "line_no").collect()]
+    assert ids == sorted(set(ids)) and len(ids) == 6
+
+
+def test_counts_of_written_outputs_agree_with_the_summary(spark, sf_small):
+    counts = {r.output: r.row_count for r in export_run_outputs(spark, sf_small).collect()}
+    summary = join_match_summary(spark, sf_small).first()
+    assert counts == {"valid": summary.valid_lines, "invalid": summary.invalid_lines, "rejects": summary.profile_rejects,
+                      **dict.fromkeys(("joined", "contacts", "phones"), summary.valid_lines)}
+
+
+def test_recovery_writes_contacts_and_what_stays_invalid(spark, workdir):
+    # Made-up people: a comma in a quoted name, padded e-mails, and an e-mail with a space inside.
+    people = ['k1,"Li, Jr.",Ox,li@x.co,1,a', "k2,Bo,Ng, bo@x.co ,1,a", 'k3,"open,Ng,cy@x.co,1,a', "k4,Di,Po,d i@x.co,1,a", "k5,Ed,Ix,ed@x.co,1,a"]
+    identity = landed(spark, {"a.csv": [IDENTITY_HEADER, *people]})
+    paths = run_recovery(identity, landed(spark, {"b.csv": [PROFILE_HEADER, "k2,0,t,d,1,a,+2"]}, first_id=9000), workdir)
+    body, _ = csv_body(paths["contacts_csv"], ",".join(CONTACT_COLUMNS))
+    assert sorted(line.split("NONE,")[2].split(",")[0] for line in body) == ["bo@x.co", "li@x.co"]
+    assert any('"Li, Jr."' in line for line in body) and any("+2" in line for line in body)
+    assert part_lines(paths["invalid"]) == [people[3]]

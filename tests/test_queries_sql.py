@@ -6,7 +6,9 @@ import pytest
 
 from contactflow.plans import diagnostics as D
 from contactflow.plans import export as E
+from contactflow.plans import history as H
 from contactflow.plans import lines as L
+from contactflow.plans import recovery as R
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -37,6 +39,11 @@ CASES = [
     (L.validate_identity_stage, L.VALIDATION_SQL),
     (L.annotate_valid_lines, L.ANNOTATED_SQL),
     (L.profile_line_rejects, L.PROFILE_REJECTS_SQL),
+    (H.cogroup_lines, H.COGROUPED_LINES_SQL),
+    (H.profile_history, H.PROFILE_VERSIONS_SQL),
+    (H.profile_arrival_lag, H.ARRIVAL_LAGS_SQL),
+    (R.complete_unmatched_contacts, R.COMPLETED_CONTACTS_SQL),
+    (R.recover_invalid_contacts, R.RECOVERED_CONTACTS_SQL),
 ]
 
 
