@@ -28,6 +28,9 @@ GROUP_PIECES = 20_000
 # Words whose ids a Python worker remembers.
 CACHED_WORDS = 400_000
 
+# A text that holds this has one token there, numbered after those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
+
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,10 +43,10 @@ class TokenBytes(dict):
     def __init__(self, ranks: bytes):
         import tiktoken
 
-        pairs = (line.split() for line in ranks.splitlines())
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={},
-                                     mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-        self.encode = encoding.encode_ordinary
+        pairs = [line.split() for line in ranks.splitlines()]
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, special_tokens={END_OF_TEXT: len(pairs)},
+                                          mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+        self.encode = self.encoding.encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I", self.encode(word)).tobytes()
@@ -52,6 +55,8 @@ class TokenBytes(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         # A space always begins a new word, unless it stands inside a longer run of white space.
         if re.search(r"\s (?:\s|\Z)", text):
             return array("I", self.encode(text)).tobytes()

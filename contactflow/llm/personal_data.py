@@ -85,8 +85,24 @@ def _located(text: Column, found: Column, pattern: str) -> Column:
 
     after = F.regexp_extract_all(text, F.lit(rf"(?:{pattern})(?=([\s\S]{{0,{CONTEXT_CHARS}}}))"), F.lit(1))
     steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), after.alias("after"))
-    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("recent"), F.lit(None).cast("string").alias("before"), F.array().cast(_SPANS).alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(steps, first, advance, lambda at: at["spans"])).otherwise(F.array().cast(_SPANS))
+    # A growing list is copied with every element added, so spans are gathered in blocks of about the root of their number.
+    def blocks(steps: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(steps))).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(steps) - 1) / size).cast("int")), lambda i: F.slice(steps, i * size + 1, size))
+
+    none = F.array().cast(_SPANS)
+
+    def gather(at: Column, block: Column) -> Column:
+        begin = F.struct(at["at"].alias("at"), at["recent"].alias("recent"), at["before"].alias("before"), none.alias("spans"))
+        added = F.transform(F.array(F.aggregate(block, begin, advance)), lambda end: F.struct(
+            end["at"].alias("at"), end["recent"].alias("recent"), end["before"].alias("before"), F.concat(at["blocks"], F.array(end["spans"])).alias("blocks")))
+        return F.get(added, 0)
+
+    first = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("recent"), F.lit(None).cast("string").alias("before"),
+                     F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+    # As the element of an array the steps are worked out once, not for every block.
+    located = F.transform(F.array(steps), lambda steps: F.flatten(F.aggregate(blocks(steps), first, gather, lambda at: at["blocks"])))
+    return F.when(F.size(found) > 0, F.get(located, 0)).otherwise(none)
 
 
 def _digits(found: Column) -> Column:

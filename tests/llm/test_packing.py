@@ -7,14 +7,13 @@ import pytest
 
 from contactflow.llm.packing import END_OF_DOCUMENT, first_fit_decreasing, pack, ranks_path
 
-TEXTS = [None, "", "Hello world", "a  b   c \n \n d \n", "x\n y \n", " lead and trail ", "été, naïve — 東京 🙂  x", "<|endoftext|> it's",
+TEXTS = [None, "", "Hello world", "a  b   c \n \n d \n", "x\n y \n", " lead and trail ", "été, naïve — 東京 🙂  x", "<|endoftext|> it's", "two  <|endoftext|>  \n <|endoftext|><|endoftext|>.", "<|ENDOFTEXT|> <|endoftext",
          "tab\t here\t \t", "nul\0 byte", "long words " * 3_000, "a" * 5_000, "Hello world"]
 
 
 def test_pieces_carry_the_tokenizer_ids_and_fill_sequences(documents):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = pack(documents(list(enumerate(TEXTS))), ranks_path()).toPandas()
     for doc_id, group in pieces.sort_values("start").groupby("doc_id"):
         ids = np.array([*tokenizer.encode(TEXTS[doc_id] or "", add_special_tokens=False).ids, END_OF_DOCUMENT], "<u4")

@@ -45,6 +45,11 @@ def test_base_spans_match_plain_regular_expressions(documents):
     assert base_findings(documents, short) == {i: plain_spans(t) for i, t in enumerate(short)}
 
 
+def test_a_text_of_many_matches_ends(documents):
+    text = " ".join(f"10.0.{i % 250}.{i % 199}" for i in range(20_000))  # made-up addresses
+    assert base_findings(documents, [text, ""]) == {0: plain_spans(text), 1: []}
+
+
 def test_very_long_runs_end(documents):
     found = base_findings(documents, ["a." * 20_000, "1." * 20_000])
     assert found[0] == [] and len(found[1]) == 5_000
