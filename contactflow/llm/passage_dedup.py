@@ -1,10 +1,12 @@
 """Removal of byte strings that already occur in a document with a smaller id.
 
-Distributed prefix doubling, as for a suffix array: every position first has the name of the few
-bytes that start there.  Spark then sorts the positions by the pair of their own name and the name
-one offset further on, and gives equal pairs one new name for a string twice as long, until the
-strings reach the wanted length.  A position whose string is unique drops out at once, and so do
-all longer strings that need it.
+A sketch first singles out the stretches of text that may repeat.  They are cut where the least hash
+of the short strings inside a window changes, so equal windows always lie in stretches with the same
+hash, and Spark brings those together.  Prefix doubling then names the strings of each such group, as
+for a suffix array: every position first has the name of the few bytes that start there; positions are
+sorted by the pair of their own name and the name one offset further on, and equal pairs get one new
+name for a string twice as long, until the strings reach the wanted length.  A position whose string is
+unique drops out at once, and so do all longer strings that need it.
 """
 
 from __future__ import annotations
@@ -14,15 +16,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.llm.common import read_table, staged
-from contactflow.llm.repeats import covered, likely_repeats, repeated_marks
+from contactflow.llm.common import mix, read_table
+from contactflow.llm.repeats import covered, marked_repeats, repeated_marks, runs
 
 MATCH_BYTES = 50
 FIRST_BYTES = 8
 GRAM_BYTES = 24
+# Bytes of all texts for each group of stretches, and the most windows in one stretch.
+GROUP_BYTES = 4 << 20
+STRETCH_WINDOWS = 1 << 12
+
+_STRETCHES = "part int, doc_id bigint, version bigint, at bigint, windows bigint, body binary"
+_FOUND = "doc_id bigint, version bigint, at bigint, windows bigint"
 
 
 def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -30,43 +38,107 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64), np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
 
 
-def _positions(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, version, at, name`` for the bytes of strings that may repeat; the name is the next 8 bytes."""
+def _stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
+    """Stretches of text whose windows may repeat, each with the group it belongs to.
+
+    Of equal stretches in a batch, only those of the document with the least id are compared further.  The
+    others repeat it; they come without ``body``, as runs of windows.
+    """
     gram = min(GRAM_BYTES, length)
     bitmap = texts.sparkSession.sparkContext.broadcast(repeated_marks(texts.select("body"), length, gram, _bytes_of))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, ends = _bytes_of(batch.column("body"))
-            starts, _ = likely_repeats(bitmap.value, values, ends, length, gram)
-            # A string's later bytes are needed as well, for the names at an offset.
-            used = np.flatnonzero(covered(len(values), starts, np.ones(len(starts), np.int64), length))
-            owners = np.searchsorted(ends, used, "right") - 1
-            inside = used + FIRST_BYTES <= ends[owners + 1]
-            used, owners = used[inside], owners[inside]
-            name = np.zeros(len(used), np.uint64)
-            for step in range(FIRST_BYTES):
-                name = (name << np.uint64(8)) | values[used + step]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(owners)), batch.column("version").take(pa.array(owners)),
-                                              pa.array(used - ends[owners]), pa.array(name.view(np.int64))], names=["doc_id", "version", "at", "name"])
-
-    return texts.mapInArrow(place, "doc_id bigint, version bigint, at bigint, name bigint")
+            starts, owners, marks = marked_repeats(bitmap.value, values, ends, length, gram)
+            if not len(starts):
+                continue
+            new = (np.diff(starts, prepend=-2) != 1) | (np.diff(owners, prepend=-1) != 0) | (np.diff(marks, prepend=~marks[:1]) != 0)
+            new |= (np.arange(len(starts)) - np.maximum.accumulate(np.where(new, np.arange(len(starts)), 0))) % STRETCH_WINDOWS == 0
+            first = np.flatnonzero(new)
+            windows = np.diff(np.append(first, len(starts)))
+            at, owner = starts[first], owners[first]
+            text = values.astype(np.uint8).tobytes()
+            bodies = np.empty(len(at), object)
+            bodies[:] = [text[a:b] for a, b in zip(at.tolist(), (at + windows + length - 1).tolist())]
+            codes, _ = pd.factorize(bodies)
+            ids = batch.column("doc_id").to_numpy()
+            least = np.full(len(at), np.iinfo(np.int64).max)
+            np.minimum.at(least, codes, ids[owner])
+            later = ids[owner] > least[codes]
+            repeated = np.repeat(later, windows)
+            run, lengths = runs(starts[repeated], owners[repeated])
+            at = np.concatenate([starts[repeated][run], at[~later]])
+            owner = np.concatenate([owners[repeated][run], owner[~later]])
+            part = np.concatenate([mix(at[:len(run)].astype(np.uint64)), mix(marks[first][~later])]) % np.uint64(groups)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(part.astype(np.int32)), batch.column("doc_id").take(pa.array(owner)), batch.column("version").take(pa.array(owner)),
+                pa.array(at - ends[owner]), pa.array(np.concatenate([lengths, windows[~later]])),
+                pa.array([None] * len(run) + bodies[~later].tolist(), pa.binary())], names=["part", "doc_id", "version", "at", "windows", "body"])
+
+    return texts.mapInArrow(cut, _STRETCHES)
+
+
+def string_names(values: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """For each position, the number of the ``length`` bytes that start there, equal for equal strings; -1 if they are unique.
+
+    ``ends`` has where each of the joined texts begins and ends; strings do not cross them.
+    """
+    last = np.repeat(ends[1:], np.diff(ends))  # the end of the text at each position
+    active = np.flatnonzero(np.arange(len(values)) + FIRST_BYTES <= last)
+    names = np.zeros(len(values), np.uint64)
+    for step in range(FIRST_BYTES):
+        names[active] = names[active] << np.uint64(8) | values[active + step]
+    known, reached = np.zeros(len(values), bool), FIRST_BYTES
+    known[active] = True
+    while reached < length:
+        offset = min(reached, length - reached)  # the last two strings may overlap
+        active = active[active + reached + offset <= last[active]]
+        active = active[known[active + offset]]
+        own, further = names[active], names[active + offset]
+        order = np.lexsort((further, own))
+        own, further = own[order], further[order]
+        new = np.ones(len(order), bool)
+        new[1:] = (own[1:] != own[:-1]) | (further[1:] != further[:-1])
+        number = np.cumsum(new) - 1
+        repeated = np.bincount(number, minlength=1)[number] > 1
+        active, number = active[order][repeated], number[repeated]
+        names[active] = number.astype(np.uint64)
+        known[:] = False
+        known[active] = True
+        reached += offset
+    return np.where(known, names.astype(np.int64), -1)
+
+
+def _repeated_in(group: pa.Table, length: int) -> pa.Table:
+    """The runs of windows in a group that also start in a document with a smaller id."""
+    settled = group.filter(group["body"].is_null()).select(["doc_id", "version", "at", "windows"])
+    group = group.filter(group["body"].is_valid())
+    ids, at, windows = (group[c].to_numpy() for c in ("doc_id", "at", "windows"))
+    codes, bodies = pd.factorize(group["body"].to_numpy())
+    least_id = np.full(len(bodies), np.iinfo(np.int64).max)
+    np.minimum.at(least_id, codes, ids)
+    ends = np.concatenate([[0], np.cumsum([len(body) for body in bodies])]).astype(np.int64)
+    names = string_names(np.frombuffer(b"".join(bodies), np.uint8).astype(np.uint64), ends, length)
+    least = np.repeat(least_id, np.diff(ends))  # the least document that holds the string at each position
+    shared = np.flatnonzero(names >= 0)
+    first = np.full(int(names.max(initial=0)) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(first, names[shared], least[shared])
+    least[shared] = first[names[shared]]
+    row = np.repeat(np.arange(len(ids)), windows)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
+    later = least[ends[codes[row]] + step] < ids[row]
+    row, start = row[later], at[row[later]] + step[later]
+    run, lengths = runs(start, row)
+    found = group.select(["doc_id", "version"]).take(pa.array(row[run])).append_column("at", pa.array(start[run])).append_column("windows", pa.array(lengths))
+    return pa.concat_tables([settled, found.cast(settled.schema)])
 
 
 def repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
-    """Starts of the ``length``-byte strings that also start in a document with a smaller id."""
-    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), F.encode("text", "UTF-8").alias("body")).distinct()
-    ranks, reached = staged(_positions(texts, length), "positions"), FIRST_BYTES
-    while reached < length:
-        offset = min(reached, length - reached)  # the last two strings may overlap
-        further = ranks.select("doc_id", "version", (F.col("at") - offset).alias("at"), F.col("name").alias("next"))
-        pair = Window.partitionBy("name", "next")
-        # The least position that holds a pair names it, so that names stay exact.
-        ranks = ranks.withColumn("place", F.monotonically_increasing_id()).join(further, ["doc_id", "version", "at"]).select(
-            "doc_id", "version", "at", F.min("place").over(pair).alias("same"), F.count(F.lit(1)).over(pair).alias("n"),
-            F.min("doc_id").over(pair).alias("first_id")).where("n > 1").select("doc_id", "version", "at", F.col("same").alias("name"), "first_id")
-        ranks, reached = staged(ranks, "positions"), reached + offset
-    return ranks.where("doc_id > first_id").select("doc_id", "version", "at")
+    """Runs of ``length``-byte strings that also start in a document with a smaller id: ``doc_id, version, at, windows``."""
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), F.encode("text", "UTF-8").alias("body"))
+    groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
+    return _stretches(texts, length, groups).groupBy("part").applyInArrow(lambda group: _repeated_in(group, length), _FOUND)
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
@@ -77,21 +149,21 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
     share an id do not count as repeats of each other.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = repeated_strings(rows, length).groupBy("doc_id", "version").agg(F.collect_list("at").alias("starts"))
+    found = repeated_strings(rows, length).groupBy("doc_id", "version").agg(
+        F.collect_list("at").alias("starts"), F.collect_list("windows").alias("windows"))
 
     @F.pandas_udf("n_removed bigint, n_spans bigint, kept binary")
-    def cut(bodies: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(bodies: pd.Series, starts: pd.Series, windows: pd.Series) -> pd.DataFrame:
         out = []
-        for body, at in zip(bodies, starts, strict=True):
-            at = np.array([] if at is None else at, np.int64)
-            gone = covered(len(body), at, np.ones(len(at), np.int64), length)
+        for body, at, lengths in zip(bodies, starts, windows, strict=True):
+            gone = covered(len(body), [] if at is None else at, np.array([] if at is None else lengths, np.int64), length)
             spans = np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)
             out.append((int(gone.sum()), spans, np.frombuffer(body, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
     every = rows.select("doc_id", F.xxhash64("text").alias("version"), F.encode("text", "UTF-8").alias("body"))
     return every.join(found, ["doc_id", "version"], "left").select(
-        "doc_id", F.octet_length("body").cast("bigint").alias("n_bytes"), cut("body", "starts").alias("cut")).select("doc_id", "n_bytes", "cut.*")
+        "doc_id", F.octet_length("body").cast("bigint").alias("n_bytes"), cut("body", "starts", "windows").alias("cut")).select("doc_id", "n_bytes", "cut.*")
 
 
 def repeated_string_removal(spark: SparkSession, tables: str) -> DataFrame:

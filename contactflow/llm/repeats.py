@@ -120,6 +120,11 @@ def _packed(segments, once, twice) -> pa.RecordBatch:
 
 def likely_repeats(bitmap: np.ndarray, values: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of the windows within one list whose mark is in ``bitmap``, and the list of each."""
+    return marked_repeats(bitmap, values, ends, window, gram)[:2]
+
+
+def marked_repeats(bitmap: np.ndarray, values: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``likely_repeats``, and the mark of each window."""
     marks = window_marks(values, window, gram)
     change = np.flatnonzero(np.diff(marks, prepend=~marks[:1]))  # neighbouring windows mostly share a mark
     first, second = _cells(marks[change])
@@ -127,7 +132,7 @@ def likely_repeats(bitmap: np.ndarray, values: np.ndarray, ends: np.ndarray, win
     starts = np.flatnonzero(np.repeat(both, np.diff(np.append(change, len(marks)))))
     owners = np.searchsorted(ends, starts, "right") - 1
     inside = starts + window <= ends[owners + 1]
-    return starts[inside], owners[inside]
+    return starts[inside], owners[inside], marks[starts[inside]]
 
 
 def runs(starts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
