@@ -33,7 +33,7 @@ ORC_OPTIONS = {
     "orc.bloom.filter.fpp": "0.01",
 }
 # Words whose ids a Python worker remembers; texts are tokenised in stretches of about so many characters.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 STRETCH = 1 << 18
 # Punctuation that always ends the token before it; an apostrophe may belong to what follows.
 _TAIL = string.punctuation.replace("'", "")
@@ -66,8 +66,8 @@ class WordIds:
 
     def _learn(self, words: Iterable[str]) -> None:
         """Remember ``words``.  Those of letters alone are encoded together, as each ends with a token of its own."""
-        stems = {word: stem for word in words if (stem := word.rstrip(_TAIL)).isalpha()}
-        new = [stem for stem in dict.fromkeys(stems.values()) if stem not in self.known]
+        plain = {word: stem.lower() if stem.isascii() else stem for word in words if (stem := word.rstrip(_TAIL)).isalpha()}
+        new = [stem for stem in dict.fromkeys(plain.values()) if stem not in self.known]
         ids = np.array(self._encode(" ".join(new)), np.uint32)
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(new):
@@ -75,25 +75,38 @@ class WordIds:
             self.known.update((stem, raw[a:b]) for stem, a, b in zip(new, cuts, cuts[1:]))
         for word in words:
             if word not in self.known:
-                stem = stems.get(word, "")
-                tail = word[len(stem):]
-                if stem and tail and stem in self.known:
+                stem = plain.get(word)
+                if stem not in self.known:
+                    self.known[word] = self._encode(word).tobytes()
+                elif len(stem) == len(word):
+                    self.known[word] = self.known[stem]
+                else:
+                    tail = word[len(stem):]
                     if tail not in self.known:
                         self.known[tail] = self._encode(tail).tobytes()
                     self.known[word] = self.known[stem] + self.known[tail]
-                else:
-                    self.known[word] = self._encode(word).tobytes()
 
-    def of(self, text: str) -> bytes:
-        """The ids of ``text`` as unsigned 32-bit integers."""
-        out = []
-        for stretch in stretches(text):
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            words = stretch.replace("\n", " ").split(" ")
-            self._learn(set(words).difference(self.known))
-            out.append(b"".join(map(self.known.__getitem__, words)))
-        return b"".join(out)
+    def of(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit integers."""
+        out: list[list[bytes]] = [[] for _ in texts]
+        waiting, size = [], 0
+        for at, text in enumerate(texts):
+            for stretch in stretches(text):
+                waiting.append((at, stretch.replace("\n", " ").split(" ")))
+                size += len(stretch)
+                if size >= STRETCH:
+                    self._look_up(waiting, out)
+                    waiting, size = [], 0
+        self._look_up(waiting, out)
+        return [b"".join(ids) for ids in out]
+
+    def _look_up(self, stretches: list[tuple[int, list[str]]], out: list[list[bytes]]) -> None:
+        held = len(self.known)
+        self._learn(set().union(*(words for _, words in stretches)).difference(self.known))
+        for at, words in stretches:
+            out[at].append(b"".join(map(self.known.__getitem__, words)))
+        while len(self.known) > max(held, CACHED_WORDS):  # forgets the newest; common words come early
+            self.known.popitem()
 
 
 def write_tokens(docs: DataFrame, vocabulary_file: str, path: str, options: dict[str, str] | None = None) -> None:
@@ -106,15 +119,19 @@ def write_tokens(docs: DataFrame, vocabulary_file: str, path: str, options: dict
     with open(vocabulary_file, "rb") as file:
         vocabulary = file.read()
     end = array("I", [END_OF_DOCUMENT]).tobytes()
+    # A Python worker keeps the value of a broadcast, so its tasks share the words that it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        words, before, part = WordIds(vocabulary), 0, TaskContext.get().partitionId()
+        if "words" not in shared.value:
+            shared.value["words"] = WordIds(vocabulary)
+        words, before, part = shared.value["words"], 0, TaskContext.get().partitionId()
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
-                ids = [words.of(text) + end for text in some.column("text").to_pylist()]
+                ids = [x + end for x in words.of(some.column("text").to_pylist())]
                 lengths = np.array([len(x) // 4 for x in ids], np.int64)
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
