@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.llm.common import mix, read_table
-from contactflow.llm.repeats import covered, marked_repeats, repeated_marks, runs
+from contactflow.llm.repeats import SLICE_ROWS, covered, in_slices, marked_repeats, repeated_marks, runs
 
 MATCH_BYTES = 50
 FIRST_BYTES = 8
@@ -49,33 +49,40 @@ def _stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, ends = _bytes_of(batch.column("body"))
-            starts, owners, marks = marked_repeats(bitmap.value, values, ends, length, gram)
-            if not len(starts):
-                continue
-            new = (np.diff(starts, prepend=-2) != 1) | (np.diff(owners, prepend=-1) != 0) | (np.diff(marks, prepend=~marks[:1]) != 0)
-            new |= (np.arange(len(starts)) - np.maximum.accumulate(np.where(new, np.arange(len(starts)), 0))) % STRETCH_WINDOWS == 0
-            first = np.flatnonzero(new)
-            windows = np.diff(np.append(first, len(starts)))
-            at, owner = starts[first], owners[first]
-            text = values.astype(np.uint8).tobytes()
-            bodies = np.empty(len(at), object)
-            bodies[:] = [text[a:b] for a, b in zip(at.tolist(), (at + windows + length - 1).tolist())]
+            found = [cut_texts(some, at * SLICE_ROWS) for at, some in enumerate(in_slices([batch]))]
+            owner, at, windows, marks, bodies = map(np.concatenate, zip(*found))
             codes, _ = pd.factorize(bodies)
             ids = batch.column("doc_id").to_numpy()
             least = np.full(len(at), np.iinfo(np.int64).max)
             np.minimum.at(least, codes, ids[owner])
             later = ids[owner] > least[codes]
-            repeated = np.repeat(later, windows)
-            run, lengths = runs(starts[repeated], owners[repeated])
-            at = np.concatenate([starts[repeated][run], at[~later]])
-            owner = np.concatenate([owners[repeated][run], owner[~later]])
-            part = np.concatenate([mix(at[:len(run)].astype(np.uint64)), mix(marks[first][~later])]) % np.uint64(groups)
+            # Neighbouring stretches that are settled become one run.
+            settled = np.flatnonzero(later)
+            joins = (np.diff(owner[settled], prepend=-1) != 0) | (at[settled] != np.roll(at[settled] + windows[settled], 1))
+            joins[:1] = True
+            run = settled[joins]
+            lengths = np.add.reduceat(windows[settled], np.flatnonzero(joins)) if len(run) else windows[:0]
+            rows = pa.array(np.concatenate([owner[run], owner[~later]]))
+            part = np.concatenate([mix(at[run].astype(np.uint64)), mix(marks[~later])]) % np.uint64(groups)
             yield pa.RecordBatch.from_arrays([
-                pa.array(part.astype(np.int32)), batch.column("doc_id").take(pa.array(owner)), batch.column("version").take(pa.array(owner)),
-                pa.array(at - ends[owner]), pa.array(np.concatenate([lengths, windows[~later]])),
+                pa.array(part.astype(np.int32)), batch.column("doc_id").take(rows), batch.column("version").take(rows),
+                pa.array(np.concatenate([at[run], at[~later]])), pa.array(np.concatenate([lengths, windows[~later]])),
                 pa.array([None] * len(run) + bodies[~later].tolist(), pa.binary())], names=["part", "doc_id", "version", "at", "windows", "body"])
 
+    def cut_texts(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, ...]:
+        """The stretches of a few texts: row (the first is ``row``), place, number of windows, mark and bytes."""
+        values, ends = _bytes_of(batch.column("body"))
+        starts, owners, marks = marked_repeats(bitmap.value, values, ends, length, gram)
+        new = (np.diff(starts, prepend=-2) != 1) | (np.diff(owners, prepend=-1) != 0) | (np.diff(marks, prepend=~marks[:1]) != 0)
+        new |= (np.arange(len(starts)) - np.maximum.accumulate(np.where(new, np.arange(len(starts)), 0))) % STRETCH_WINDOWS == 0
+        first = np.flatnonzero(new)
+        windows = np.diff(np.append(first, len(starts)))
+        at, owner = starts[first], owners[first]
+        text = values.astype(np.uint8).tobytes()
+        bodies = np.empty(len(at), object)
+        bodies[:] = [text[a:b] for a, b in zip(at.tolist(), (at + windows + length - 1).tolist())]
+        return owner + row, at - ends[owner], windows, marks[first], bodies
+
     return texts.mapInArrow(cut, _STRETCHES)
 
 
@@ -86,28 +93,28 @@ def string_names(values: np.ndarray, ends: np.ndarray, length: int) -> np.ndarra
     """
     last = np.repeat(ends[1:], np.diff(ends))  # the end of the text at each position
     active = np.flatnonzero(np.arange(len(values)) + FIRST_BYTES <= last)
-    names = np.zeros(len(values), np.uint64)
+    pairs = np.zeros(len(active), np.uint64)
     for step in range(FIRST_BYTES):
-        names[active] = names[active] << np.uint64(8) | values[active + step]
-    known, reached = np.zeros(len(values), bool), FIRST_BYTES
-    known[active] = True
-    while reached < length:
-        offset = min(reached, length - reached)  # the last two strings may overlap
-        active = active[active + reached + offset <= last[active]]
-        active = active[known[active + offset]]
-        own, further = names[active], names[active + offset]
-        order = np.lexsort((further, own))
-        own, further = own[order], further[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (own[1:] != own[:-1]) | (further[1:] != further[:-1])
-        number = np.cumsum(new) - 1
+        pairs = pairs << np.uint64(8) | values[active + step]
+    names, reached = np.full(len(values), -1), FIRST_BYTES
+    while True:
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        number = np.cumsum(np.concatenate([[False], pairs[1:] != pairs[:-1]])[:len(pairs)])
         repeated = np.bincount(number, minlength=1)[number] > 1
-        active, number = active[order][repeated], number[repeated]
-        names[active] = number.astype(np.uint64)
-        known[:] = False
-        known[active] = True
+        active, number = active[order[repeated]], number[repeated]
+        names[:] = -1
+        names[active] = number
+        if reached == length:
+            return names
+        offset = min(reached, length - reached)  # the last two strings may overlap
         reached += offset
-    return np.where(known, names.astype(np.int64), -1)
+        inside = active + reached <= last[active]
+        active, number = active[inside], number[inside]
+        further = names[active + offset]
+        active, number, further = active[further >= 0], number[further >= 0], further[further >= 0]
+        # Names are below 2^32, as a group has fewer positions.
+        pairs = number.astype(np.uint64) << np.uint64(32) | further.astype(np.uint64)
 
 
 def _repeated_in(group: pa.Table, length: int) -> pa.Table:

@@ -13,10 +13,19 @@ from contactflow.llm.common import batch_lists, mix
 # Cells in each of the sketch's two rows; a task holds two bits of each, the driver one (64 MB).
 SKETCH_BITS = 28
 SEGMENTS = 64
+# Texts that are hashed at once.
+SLICE_ROWS = 1_500
 _SEGMENT_BYTES = (2 << SKETCH_BITS) // SEGMENTS // 8
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``SLICE_ROWS`` rows."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+
+
 def span_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """The hash of the ``length`` values from each position, by doubling the hashed span."""
     hashes, span = mix(values + _FACTOR), 1
@@ -75,8 +84,8 @@ def repeated_marks(lists: DataFrame, window: int, gram: int, read: Callable = ba
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros((2, SEGMENTS * _SEGMENT_BYTES), np.uint8)
-        for batch in batches:
-            values, ends = read(batch.column(0))
+        for some in in_slices(batches):
+            values, ends = read(some.column(0))
             marks = window_marks(values, window, gram)
             for row in _cells(marks[_mark_runs(marks, ends, window)]):
                 cells = np.sort(row)
