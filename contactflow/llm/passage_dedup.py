@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.llm.common import mix, read_table
+from contactflow.llm.common import maybe_in, mix, read_table
 from contactflow.llm.repeats import SLICE_ROWS, covered, in_slices, marked_repeats, repeated_marks, runs
 
 MATCH_BYTES = 50
@@ -38,6 +38,14 @@ def _bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64), np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
 
 
+def _versioned(docs: DataFrame) -> DataFrame:
+    """``doc_id, version, body``; ``version`` tells apart rows that share an id, and is 0 for nearly all others."""
+    shared = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    version = F.when(F.col("shared"), F.xxhash64("text")).otherwise(0)
+    return maybe_in(docs.select("doc_id", "text"), "doc_id", shared, "shared").select(
+        "doc_id", version.alias("version"), F.encode("text", "UTF-8").alias("body"))
+
+
 def _stretches(texts: DataFrame, length: int, groups: int) -> DataFrame:
     """Stretches of text whose windows may repeat, each with the group it belongs to.
 
@@ -143,7 +151,7 @@ def _repeated_in(group: pa.Table, length: int) -> pa.Table:
 
 def repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """Runs of ``length``-byte strings that also start in a document with a smaller id: ``doc_id, version, at, windows``."""
-    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), F.encode("text", "UTF-8").alias("body"))
+    texts = _versioned(docs).where("doc_id is not null")
     groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
     return _stretches(texts, length, groups).groupBy("part").applyInArrow(lambda group: _repeated_in(group, length), _FOUND)
 
@@ -168,8 +176,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = MATCH_BYTES) -> DataF
             out.append((int(gone.sum()), spans, np.frombuffer(body, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
-    every = rows.select("doc_id", F.xxhash64("text").alias("version"), F.encode("text", "UTF-8").alias("body"))
-    return every.join(found, ["doc_id", "version"], "left").select(
+    return _versioned(rows).join(found, ["doc_id", "version"], "left").select(
         "doc_id", F.octet_length("body").cast("bigint").alias("n_bytes"), cut("body", "starts", "windows").alias("cut")).select("doc_id", "n_bytes", "cut.*")
 
 
