@@ -106,7 +106,7 @@ class NoticeIndex:
                     continue
                 if group[0] >= free and np.array_equal(words[group[0]:min(group[0] + len(pattern), until)], pattern):
                     begin = group[0]
-            edits, first, last = best_alignment(pattern, words[begin:end])
+            edits, first, last = best_alignment(pattern, words[begin:end], allowed)
             if last > first and edits <= allowed:
                 found.insert(place, (begin + first, begin + last, edits))
         return found

@@ -74,6 +74,35 @@ def test_short_items_and_scripts_without_spaces(documents, spark):
     assert found == [(0, 0, 0, 1), (4, 1, 0, 2), (5, 2, 1, 2), (5, 4, 0, 9), (6, 3, 0, 6)]
 
 
+def test_recall_of_short_items(documents, spark):
+    rng = random.Random(8)
+    items = [made_up_words(rng, length, common=0) for length in range(2, 12) for _ in range(20)]
+    passages = [edited(rng, item, int(share * len(item))) for share in (0, MAX_EDITS) for item in items]
+    rows = [(i, " ".join(made_up_words(rng, 50) + passage + made_up_words(rng, 50))) for i, passage in enumerate(passages)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in find_passages(documents(rows), benchmark).collect()}
+    for first in range(0, len(passages), 20):
+        assert sum((doc, doc % len(items)) in found for doc in range(first, first + 20)) >= 18, len(items[first % len(items)])
+
+
+def test_items_of_frequent_words_find_nothing(documents, spark):
+    rng = random.Random(4)
+    passage = "which of the rivers flows through the capital of hungary"
+    rows = [(i, " ".join(made_up_words(rng, 200))) for i in range(400)] + [(1000, f"the quiz asked {passage} and more")]
+    benchmark = spark.createDataFrame([(0, "The"), (1, "is to"), (2, passage), (3, "of the and is to")], "item_id bigint, text string")
+    assert [(r.doc_id, r.item_id) for r in find_passages(documents(rows), benchmark).collect()] == [(1000, 2)]
+    assert without_benchmark_passages(documents(rows), benchmark).count() == 400
+
+
+def test_a_benchmark_searched_in_several_passes(documents, spark, monkeypatch):
+    rng = random.Random(6)
+    items = [made_up_words(rng, 20) for _ in range(30)]
+    rows = [(i, " ".join(made_up_words(rng, 30) + item)) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id bigint, text string")
+    monkeypatch.setattr("contactflow.llm.decontamination.ITEMS_AT_ONCE", 10)
+    assert sorted((r.doc_id, r.item_id) for r in find_passages(documents(rows), benchmark).collect()) == [(i, i) for i in range(30)]
+
+
 def test_alignment_matches_a_plain_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
@@ -85,6 +114,9 @@ def test_alignment_matches_a_plain_edit_distance():
     rng = np.random.default_rng(2)
     for _ in range(60):
         pattern, words = rng.integers(0, 4, rng.integers(1, 7)), rng.integers(0, 4, rng.integers(0, 12))
-        edits, start, end = best_alignment(pattern, words)
+        edits, start, end = best_alignment(pattern, words, len(pattern))
         assert edits == min(distance(pattern, words[a:b]) for a in range(len(words) + 1) for b in range(a, len(words) + 1))
         assert distance(pattern, words[start:end]) == edits
+        for most in range(len(pattern)):
+            banded = best_alignment(pattern, words, most)
+            assert banded == (edits, start, end) if edits <= most else banded[0] > most
