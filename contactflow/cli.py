@@ -20,7 +20,7 @@ import inspect
 from contactflow.operators.shape import FLAT, PROTECTED
 from contactflow.session import build_session
 
-QUERY_MODULES = ["lines", "export", "protect", "diagnostics", "sketches", "staged", "rotation", "outputs", "recovery", "history"]
+QUERY_MODULES = ["lines", "export", "protect", "diagnostics", "sketches", "staged", "rotation", "outputs", "recovery", "history", "masking"]
 
 
 def available_queries() -> dict:

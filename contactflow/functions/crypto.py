@@ -118,6 +118,11 @@ def _hmac(key: CipherKey | Column, message: Column) -> Column:
     return F.unhex(F.sha2(F.concat(key.opad, inner), 256))
 
 
+def keyed_digest(text: Column, key: CipherKey) -> Column:
+    """32 hex digits that stand for ``text`` and can't be computed without the key; NULL for NULL."""
+    return F.lower(F.hex(F.substring(_hmac(key, text.cast("binary")), 1, 16)))
+
+
 def fernet_token(plaintext: Column, key: CipherKey, issued_at: Column | None = None) -> Column:
     """Token of ``plaintext`` (UTF-8) under ``key``; NULL for NULL."""
     seconds = issued_at if issued_at is not None else F.unix_seconds(F.current_timestamp())

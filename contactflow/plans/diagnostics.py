@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.email import email_domain
-from contactflow.functions.text import field
+from contactflow.functions.text import field, field_count
 from contactflow.operators.aggregate import count_distinct_per_group
 from contactflow.operators.joins import RIGHT, cogroup, left_join_first
 from contactflow.plans.export import first_profiles, valid_identity_lines
-from contactflow.plans.lines import profile_rejects
 from contactflow.plans.sql_common import EMAIL_FULL_MATCH_SQL, PROFILE_COUNTS_CTE as _PC, LINES_PRELUDE as _P
 from contactflow.sources.landed import (
-    EMAIL_INDEX, data_lines, header_skipped, identity_is_valid, is_blank, once_per_line,
+    EMAIL_INDEX, PROFILE_FIELDS, header_skipped, identity_is_valid, is_blank, once_per_line,
     read_identity_lines, read_profile_lines, usable_profiles, with_text,
 )
 
@@ -131,35 +130,23 @@ def top_profile_ids(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K
 def match_summary(identity: DataFrame, profile_lines: DataFrame) -> DataFrame:
     """One row of reconciliation counts for an export run.
 
-    Three independent aggregates (identity side joined to per-id profile
-    counts, profile side, orphan ids) each reduce to one row; they are stacked
-    and folded into a single row without any cross join.
+    Each table is read once.  Its lines become ``myid, line_id, kind``, which are counted per id and
+    then summed; partial counts keep a hot id from landing on a single task.
     """
-    counts = profile_counts(profile_lines)
-    ident = data_lines(identity).filter(~is_blank(F.col("text")))
-    ident = ident.select("line_id", _myid(), identity_is_valid(F.col("text")).alias("v"))
-    ident = left_join_first(ident, counts, "myid", spread_by="line_id").withColumn("n", F.col(f"{RIGHT}.n"))
-    valid = F.col("v")
-    matched = valid & F.col("n").isNotNull()
-    side_identity = ident.agg(
-        F.count(F.lit(1)).alias("identity_lines"),
-        F.count(F.when(valid, 1)).alias("valid_lines"),
-        F.count(F.when(~valid, 1)).alias("invalid_lines"),
-        F.count(F.when(matched, 1)).alias("matched_lines"),
-        F.count(F.when(valid & F.col("n").isNull(), 1)).alias("unmatched_lines"),
-        F.sum(F.when(valid, F.greatest(F.lit(1), F.coalesce(F.col("n"), F.lit(0))))).alias("plain_join_rows"),
-    )
-    # Usable lines are the sum of the per-id counts already computed; rejects
-    # are a small set de-duplicated on their own, so the profile table is not
-    # de-duplicated in full a second time.
-    side_profile = counts.agg(F.sum("n").alias("profile_lines")).unionByName(
-        profile_rejects(profile_lines).agg(F.count(F.lit(1)).alias("profile_rejects")), allowMissingColumns=True)
-    side_orphans = counts.join(valid_ids(identity), "myid", "left_anti").agg(F.count(F.lit(1)).alias("orphan_ids"))
-    stacked = side_identity.unionByName(side_profile, allowMissingColumns=True).unionByName(
-        side_orphans, allowMissingColumns=True)
-    names = ["identity_lines", "valid_lines", "invalid_lines", "matched_lines", "unmatched_lines",
-             "profile_lines", "profile_rejects", "orphan_ids", "plain_join_rows"]
-    return stacked.agg(*[F.coalesce(F.max(c), F.lit(0)).cast("bigint").alias(c) for c in names])
+    text = F.col("text")
+    ident = header_skipped(identity).filter(~is_blank(text)).select(
+        _myid(), "line_id", F.when(identity_is_valid(text), "valid").otherwise("invalid").alias("kind"))
+    prof = header_skipped(profile_lines).filter(~is_blank(text)).select(
+        _myid(), "line_id", F.when(field_count(text) >= len(PROFILE_FIELDS), "usable").otherwise("reject").alias("kind"))
+    count = lambda kind: F.count(F.when(F.col("kind") == kind, 1)).alias(kind)
+    per_id = ident.unionByName(prof).distinct().groupBy("myid").agg(*[count(kind) for kind in ("valid", "invalid", "usable", "reject")])
+    valid, usable = F.col("valid"), F.col("usable")
+    sums = {
+        "identity_lines": valid + F.col("invalid"), "valid_lines": valid, "invalid_lines": F.col("invalid"),
+        "matched_lines": F.when(usable > 0, valid), "unmatched_lines": F.when(usable == 0, valid),
+        "profile_lines": usable, "profile_rejects": F.col("reject"),
+        "orphan_ids": F.when((usable > 0) & (valid == 0), 1), "plain_join_rows": valid * F.greatest(F.lit(1), usable)}
+    return per_id.agg(*[F.coalesce(F.sum(value), F.lit(0)).cast("bigint").alias(name) for name, value in sums.items()])
 
 
 def join_match_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
