@@ -15,6 +15,7 @@ needs no such state: its ``min`` over the arrival order ignores copies.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,47 +47,57 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, *, sink: str |
     return writer.format(sink).start(path)
 
 
-def once_per_line_id(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+def once_per_line_id(lines: DataFrame) -> DataFrame:
     """Each ``line_id`` once, however late a re-delivery arrives.
 
-    By default the state keeps every line id seen (in RocksDB, spread over the
-    state partitions): exact for any arrival order, but it grows with the data.
-    With ``horizon`` (say ``"40 days"``) the state is bounded instead: a copy
-    repeats its original ``landed_at``, so once the watermark on ``landed_at``
-    has moved ``horizon`` past it the copy is dropped as late, and the
-    original's key can be evicted.  Use it when lines are streamed roughly in
-    landing order, as a landing folder delivers them.
+    The state keeps every line id seen (in RocksDB, spread over the state partitions).
     """
-    if horizon is None:
-        return lines.dropDuplicates(["line_id"])
-    # Watermarks need a zoned timestamp; only its progress matters here, so the
-    # session zone's reading of the zone-less landed_at serves.
-    timed = lines.withColumn("__event_time", F.col("landed_at").cast("timestamp"))
-    deduped = timed.withWatermark("__event_time", horizon).dropDuplicatesWithinWatermark(["line_id"])
-    return deduped.drop("__event_time")
+    return lines.dropDuplicates(["line_id"])
 
 
-def new_data_lines(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+def append_unseen(out_dir: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending the lines whose ``line_id`` is not in ``out_dir`` yet.
+
+    No state is kept.  A copy repeats the ``landed_at`` of its original, so each batch is compared only
+    with the landed lines of the dates it holds, however much has landed before.  A batch that is run
+    again after a failure adds just what was missing.
+    """
+    def write(batch: DataFrame, _: int) -> None:
+        dated = batch.dropDuplicates(["line_id"]).withColumn("landed_date", F.to_date("landed_at"))
+        dates = [row[0] for row in batch.select(F.to_date("landed_at")).distinct().collect()]
+        seen = read_or_empty(batch.sparkSession, out_dir, T._parse_datatype_string("line_id long, landed_date date"))
+        seen = seen.filter(F.col("landed_date").isNull() | F.col("landed_date").isin([date for date in dates if date]))
+        unseen = dated.join(seen.select("line_id"), "line_id", "left_anti")
+        unseen.write.mode("append").partitionBy("landed_date", *partition_by).parquet(out_dir)
+
+    return write
+
+
+def new_data_lines(lines: DataFrame) -> DataFrame:
     """Data lines (header skipped) seen for the first time, with ``text``."""
-    return with_text(once_per_line_id(lines.filter(F.col("line_no") > 0), horizon))
+    return with_text(once_per_line_id(lines.filter(F.col("line_no") > 0)))
 
 
 # -- validation --------------------------------------------------------------------------------
 
-def validated_stream(lines: DataFrame, horizon: str | None = None) -> DataFrame:
+def _validated(data_lines: DataFrame, *more: str) -> DataFrame:
     text = F.col("text")
-    return new_data_lines(lines, horizon).filter(~is_blank(text)).select(
-        "line_id", "text", identity_is_valid(text).alias("is_valid"))
+    return data_lines.filter(~is_blank(text)).select("line_id", "text", identity_is_valid(text).alias("is_valid"), *more)
 
 
 def start_validate_identity(lines: DataFrame, out_dir: str, checkpoint: str,
-                            trigger: dict | None = None, horizon: str | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, bounded_state: bool = False) -> StreamingQuery:
     """Route each identity data line once to ``is_valid=true`` or ``is_valid=false``.
 
     The file sink commits each micro-batch through its own log, so a restart
-    never writes a line twice; the two partition folders are the two outputs.
+    never writes a line twice; the partition folders are the two outputs.  With
+    ``bounded_state`` line ids are looked up in the output instead of kept in state
+    (see ``append_unseen``); a folder takes one of the two ways from its first run on.
     """
-    return _start(validated_stream(lines, horizon), checkpoint, trigger, sink="parquet", path=out_dir,
+    if bounded_state:
+        data = with_text(lines.filter(F.col("line_no") > 0))
+        return _start(_validated(data, "landed_at"), checkpoint, trigger, foreach_batch=append_unseen(out_dir, ["is_valid"]))
+    return _start(_validated(new_data_lines(lines)), checkpoint, trigger, sink="parquet", path=out_dir,
                   partition_by=["is_valid"])
 
 
@@ -98,10 +109,14 @@ def read_validated(spark: SparkSession, out_dir: str) -> DataFrame:
 # -- exactly-once landing ----------------------------------------------------------------------
 
 def start_dedup_landed(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                       horizon: str | None = None) -> StreamingQuery:
-    """Land every line (headers and blanks included) into a table once per ``line_id``."""
-    return _start(once_per_line_id(lines, horizon).select(*LANDED_COLUMNS), checkpoint, trigger,
-                  sink="parquet", path=out_dir)
+                       bounded_state: bool = False) -> StreamingQuery:
+    """Land every line (headers and blanks included) into a table once per ``line_id``.
+
+    ``bounded_state`` as in ``start_validate_identity``.
+    """
+    if bounded_state:
+        return _start(lines.select(*LANDED_COLUMNS), checkpoint, trigger, foreach_batch=append_unseen(out_dir))
+    return _start(once_per_line_id(lines).select(*LANDED_COLUMNS), checkpoint, trigger, sink="parquet", path=out_dir)
 
 
 def read_landed_once(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -101,10 +101,24 @@ def test_contact_stream_updates_rows_when_profile_lands_late(spark, workdir):
     assert SC.read_export_lines(spark, out, valid=False).count() == 1
 
 
+def late_originals(spark):
+    """The second batch brings lines that landed 20 days before those of the first, and copies of both."""
+    first, second = identity_batches(spark)
+    late = second.filter("line_id >= 200")
+    return late, second.unionByName(first)
+
+
 def test_bounded_state_dedup_drops_late_copies(spark, workdir):
-    batches = identity_batches(spark)
+    for at, batches in enumerate([identity_batches(spark), late_originals(spark)]):
+        out = run_twice(spark, os.path.join(workdir, str(at)), {"identity": batches},
+                        lambda s, o, c: SJ.start_dedup_landed(s["identity"], o, c, bounded_state=True))
+        landed = SJ.read_landed_once(spark, out)
+        assert landed.count() == landed.select("line_id").distinct().count() == \
+            all_rows(batches).select("line_id").distinct().count()
+
+
+def test_bounded_state_validation_keeps_late_originals(spark, workdir):
+    batches = late_originals(spark)
     out = run_twice(spark, workdir, {"identity": batches},
-                    lambda s, o, c: SJ.start_dedup_landed(s["identity"], o, c, horizon="1 day"))
-    landed = SJ.read_landed_once(spark, out)
-    assert landed.count() == landed.select("line_id").distinct().count() == \
-        all_rows(batches).select("line_id").distinct().count()
+                    lambda s, o, c: SJ.start_validate_identity(s["identity"], o, c, bounded_state=True))
+    assert sorted(map(tuple, SJ.read_validated(spark, out).collect())) == sorted(map(tuple, validation(all_rows(batches)).collect()))
