@@ -3,8 +3,9 @@
 Texts with equal n-gram sets form one class, which takes part once.  MinHash signatures, cut
 into bands, put similar classes into common buckets; only band hashes are shuffled for that.
 Classes connected through buckets are then compared on their full n-gram sets, in blocks of
-bounded size, and every pair that reaches the threshold is a link.  Links are counted where they
-are found; a spanning set of them is enough to form the groups.
+bounded size, and every pair that reaches the threshold is a link.  A long chain of buckets connects
+many classes that have little in common; there only classes that share a bucket are compared.
+Links are counted where they are found; a spanning set of them is enough to form the groups.
 """
 
 from __future__ import annotations
@@ -98,9 +99,11 @@ def similar_pairs(texts: list[str], threshold: float) -> np.ndarray:
 def _link_group(threshold: float):
     def link(group: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, cluster in group.groupby("component"):
+        for _, cluster in group.groupby(["cluster", "band"]):
             cluster = cluster.sort_values("node")
             similar = similar_pairs(cluster["text"].tolist(), threshold)
+            for hashes in np.stack(cluster["earlier"].to_list()).T:  # pairs of an earlier bucket are counted there
+                similar &= hashes[:, None] != hashes
             blocks = cluster["block"].to_numpy()
             if cluster["i"].iloc[0] != cluster["j"].iloc[0]:  # pairs within a block are found in its own task
                 similar &= blocks[:, None] != blocks
@@ -114,6 +117,40 @@ def _link_group(threshold: float):
     return link
 
 
+def clusters_to_compare(classes: DataFrame, bands: int) -> DataFrame:
+    """Which of ``classes`` (``node, copies, bands``) are compared in which task.
+
+    One row for each comparison that a class takes part in: ``node, cluster, band, earlier, block, i,
+    j, task``.  A cluster is a component of classes connected through buckets or, where that means
+    fewer pairs, one bucket of a component; ``earlier`` then has the hashes of the bands before.  Large
+    clusters are cut into blocks, and a task compares blocks ``i`` and ``j``.
+    """
+    total = classes.count() * bands
+    members = classes.select("node", F.explode("bands").alias("bucket"))
+    buckets = staged(members.groupBy("bucket").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1"), "buckets")
+    near = connected_components(attach(members, buckets, "bucket", "n", total).select(F.col("node").alias("a"), "b"))
+    near = staged(near.unionByName(near.select(F.col("component").alias("node"), "component").distinct()), "candidates")
+    rows = near.count()
+    sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    pairs = buckets.join(near, F.col("b") == F.col("node")).groupBy("component").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs"))
+    loose = staged(sizes.where(F.col("n") > BLOCK_TEXTS).join(pairs, "component").where("pairs < double(n) * n").select("component", "n"), "loose")
+    whole = ["node", F.col("component").alias("cluster"), "n", F.lit(-1).alias("band"), F.array().cast("array<bigint>").alias("earlier")]
+    if loose.isEmpty():
+        clusters = attach(near, sizes, "component", "n", rows).select(*whole)
+    else:
+        spread = attach(near, loose, "component", "n", rows).select("node").join(classes, "node").select(
+            "node", "bands", F.posexplode("bands").alias("band", "bucket")).withColumn("earlier", F.slice("bands", 1, F.col("band")))
+        clusters = staged(attach(near, sizes.join(loose, "component", "left_anti"), "component", "n", rows).select(*whole).unionByName(
+            attach(spread, buckets, "bucket", "n", total).select("node", F.col("bucket").alias("cluster"), "n", "band", "earlier")), "clusters")
+        rows = clusters.count()
+    placed = clusters.withColumn("blocks", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")).withColumn(
+        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    # Small clusters share tasks; a large one has a task for each pair of its blocks.
+    alone = F.pmod(F.xxhash64("cluster"), F.lit(max(1, rows // BLOCK_TEXTS)))
+    return placed.select("node", "cluster", "band", "earlier", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                         F.when(F.col("blocks") > 1, F.col("cluster")).otherwise(-1 - alone).alias("task"))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """One row per document: ``doc_id, group_id, links, copies``.
 
@@ -123,27 +160,14 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, recall:
     words is one n-gram.  Texts without words and rows without an id are linked to nothing; rows
     that repeat an id are one document.
     """
-    signed = staged(signatures(docs, *banding(threshold, recall)), "signatures")
+    bands, rows = banding(threshold, recall)
+    signed = staged(signatures(docs, bands, rows), "signatures")
     usable = (F.col("grams") > 0) & F.col("doc_id").isNotNull()
     classes = staged(signed.where(usable).groupBy("content").agg(
         F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")), "classes")
-    members = classes.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    total = classes.agg(F.count(F.lit(1)), F.coalesce(F.sum("copies"), F.lit(0))).first()
-    near = connected_components(attach(members, buckets, "bucket", "n", total[0] * banding(threshold, recall)[0])
-                                .select(F.col("node").alias("a"), "b"))
-    near = staged(near.unionByName(near.select(F.col("component").alias("node"), "component").distinct()), "candidates")
-    sizes = near.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
-    candidates = near.count()
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    placed = attach(near, sizes, "component", "n", candidates).withColumn("blocks", blocks).withColumn(
-        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    # Small clusters share tasks; a large one has a task for each pair of its blocks.
-    alone = F.pmod(F.xxhash64("component"), F.lit(max(1, candidates // BLOCK_TEXTS)))
-    placed = placed.select("node", "component", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
-                           F.when(F.col("blocks") > 1, F.col("component")).otherwise(-1 - alone).alias("task"))
+    placed = staged(clusters_to_compare(classes, bands), "comparisons")
     # Most documents have no candidate; their texts stay where they are.
-    texts = maybe_in(docs.select(F.col("doc_id").alias("node"), F.coalesce("text", F.lit("")).alias("text")), "node", near.select("node"), "near").where("near").drop("near")
+    texts = maybe_in(docs.select(F.col("doc_id").alias("node"), F.coalesce("text", F.lit("")).alias("text")), "node", placed.select("node"), "near").where("near").drop("near")
     found = staged(placed.join(texts, "node").groupBy("task", "i", "j").applyInPandas(
         _link_group(threshold), "node bigint, root bigint, links bigint"), "links")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
@@ -152,7 +176,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD, recall:
         "content", "copies", F.coalesce("component", "node").alias("group_id"), F.coalesce("links", F.lit(0)).cast("bigint").alias("links"))
     columns = ["doc_id", "group_id", "links", "copies"]
     alone = signed.where(~usable).select("doc_id", F.col("doc_id").alias("group_id"), F.lit(0).cast("bigint").alias("links"), F.lit(1).cast("bigint").alias("copies"))
-    return attach(signed.where(usable), facts, "content", "copies", total[1]).select(*columns).unionByName(alone)
+    return attach(signed.where(usable), facts, "content", "copies", signed.count()).select(*columns).unionByName(alone)
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

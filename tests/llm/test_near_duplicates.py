@@ -48,6 +48,20 @@ def test_large_clusters_are_compared_block_by_block(documents, monkeypatch):
     assert {r.doc_id: (r.group_id, r.links, r.copies) for r in found} == brute_force(rows)
 
 
+def test_a_long_chain_is_compared_bucket_by_bucket(documents, monkeypatch):
+    from contactflow.llm import near_duplicates
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 12)
+    rows = [(i, " ".join(f"w{k}" for k in range(i * 15, i * 15 + 200))) for i in range(150)]
+    placed = []
+    clusters = near_duplicates.clusters_to_compare
+    monkeypatch.setattr(near_duplicates, "clusters_to_compare", lambda *args: placed.append(clusters(*args)) or placed[0])
+    found = near_duplicate_groups(documents(rows)).collect()
+    assert {r.doc_id: (r.group_id, r.links, r.copies) for r in found} == brute_force(rows)
+    bands, _ = banding(0.8, 0.999)
+    tasks = placed[0].where("band >= 0").groupBy("cluster", "node").count()
+    assert 0 < tasks.count() <= bands * len(rows) and tasks.agg({"count": "max"}).first()[0] <= 2
+
+
 def test_one_document_of_each_group_stays(documents):
     docs = documents([(2, "a b c d e f"), (1, "a b c d e  f"), (3, None), (4, ""), (None, "a b c d e f"), (5, "other")]).withColumnRenamed("source", "node")
     kept = keep_one_of_each_group(docs)
