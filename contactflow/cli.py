@@ -1,8 +1,9 @@
-"""Command line: run the export, refresh it, resume stopped runs, rotate keys, or write any query's result.
+"""Command line: run the export, refresh it, resume stopped runs, rotate keys, erase people, or write any query's result.
 
     python -m contactflow export  --tables DIR --out DIR [--protected] [--key-id N] [--refresh]
     python -m contactflow export  --identity PATH --profiles PATH --out DIR
     python -m contactflow rotate  --tables DIR --out DIR [--key-id N]
+    python -m contactflow erase   --tables DIR --out DIR --request ADDRESS|@DOMAIN ...
     python -m contactflow resume  --tables DIR --out DIR
     python -m contactflow query   NAME --tables DIR --out DIR [--format parquet|json|csv]
 
@@ -20,7 +21,7 @@ import inspect
 from contactflow.operators.shape import FLAT, PROTECTED
 from contactflow.session import build_session
 
-QUERY_MODULES = ["lines", "export", "protect", "diagnostics", "sketches", "staged", "rotation", "outputs", "recovery", "history", "masking"]
+QUERY_MODULES = ["lines", "export", "protect", "diagnostics", "sketches", "staged", "rotation", "outputs", "recovery", "history", "masking", "erasure"]
 
 
 def available_queries() -> dict:
@@ -46,11 +47,13 @@ def main(argv: list[str] | None = None) -> None:
     export.add_argument("--profiles", help="raw profile CSV files (path or glob) instead of --tables")
     rotate = sub.add_parser("rotate", help="put staged tokens under the key in use")
     rotate.add_argument("--key-id", type=int, default=None, help="new key (default: the one in use)")
+    erase = sub.add_parser("erase", help="write the tables again without the rows about some people")
+    erase.add_argument("--request", nargs="+", required=True, help="e-mail addresses, or @domain for all of a domain")
     sub.add_parser("resume", help="finish the runs staged in staged_records")
     query = sub.add_parser("query", help="write one query's result")
     query.add_argument("name", choices=sorted(available_queries()))
     query.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
-    for p in (export, rotate, sub.choices["resume"], query):
+    for p in (export, rotate, erase, sub.choices["resume"], query):
         p.add_argument("--tables", required=p is not export, help="folder holding <table>.parquet")
         p.add_argument("--out", required=True, help="output folder; must not exist yet")
     args = parser.parse_args(argv)
@@ -61,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("--protected needs --tables, which holds the cipher keys")
 
     spark = build_session(f"contactflow-{args.command}")
-    from contactflow.plans import jobs, refresh, rotation
+    from contactflow.plans import erasure, jobs, refresh, rotation
     from contactflow.sinks.files import write_csv
     from contactflow.sources.files import landed_from_files
     from contactflow.sources.keys import read_keys
@@ -79,6 +82,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "rotate":
         records = {"staged_records": read_staged(spark, args.tables), "protected_records": read_protected(spark, args.tables)}
         rotation.run_rotation(records, read_keys(spark, args.tables), args.out, args.key_id)
+    elif args.command == "erase":
+        erasure.run_erasure(erasure.read_personal_tables(spark, args.tables), read_keys(spark, args.tables), args.out, args.request)
     elif args.command == "resume":
         jobs.run_resume(spark, read_staged(spark, args.tables), args.out)
     else:
