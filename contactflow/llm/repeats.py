@@ -65,7 +65,7 @@ def _add(bitmap: np.ndarray, cells: np.ndarray) -> None:
         bitmap[at[first]] |= np.bitwise_or.reduceat(np.uint8(1) << (cells & 7).astype(np.uint8), first)
 
 
-def _mark_runs(marks: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
+def mark_runs(marks: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
     """Where runs of equal marks begin within each list; windows that cross a list's end do not count."""
     new = np.diff(marks, prepend=~marks[:1]) != 0
     new[ends[:-1][ends[:-1] < len(marks)]] = True
@@ -73,10 +73,10 @@ def _mark_runs(marks: np.ndarray, ends: np.ndarray, window: int) -> np.ndarray:
     return starts[starts + window <= ends[np.searchsorted(ends, starts, "right")]]
 
 
-def repeated_marks(lists: DataFrame, window: int, gram: int, read: Callable = batch_lists) -> np.ndarray:
+def repeated_marks(lists: DataFrame, window: int, gram: int) -> np.ndarray:
     """A bitmap of the cells whose marks occur at least twice in ``lists``.
 
-    ``lists`` has one column; ``read`` turns a batch of it into joined values and list ends.
+    ``lists`` has one column, lists of integers.
 
     Every task counts the marks of its windows in a count-min sketch, up to two per cell, and the
     sketches are merged segment by segment.  Neighbouring windows of one list with equal marks count once.  Marks that share a cell add up, so counts are never too
@@ -85,9 +85,9 @@ def repeated_marks(lists: DataFrame, window: int, gram: int, read: Callable = ba
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros((2, SEGMENTS * _SEGMENT_BYTES), np.uint8)
         for some in in_slices(batches):
-            values, ends = read(some.column(0))
+            values, ends = batch_lists(some.column(0))
             marks = window_marks(values, window, gram)
-            for row in _cells(marks[_mark_runs(marks, ends, window)]):
+            for row in _cells(marks[mark_runs(marks, ends, window)]):
                 cells = np.sort(row)
                 _add(twice, cells[1:][cells[1:] == cells[:-1]])
                 _add(twice, cells[_held(once, cells)])
@@ -129,16 +129,18 @@ def _packed(segments, once, twice) -> pa.RecordBatch:
 
 def likely_repeats(bitmap: np.ndarray, values: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of the windows within one list whose mark is in ``bitmap``, and the list of each."""
-    return marked_repeats(bitmap, values, ends, window, gram)[:2]
+    def held(marks: np.ndarray) -> np.ndarray:
+        first, second = _cells(marks)
+        return _held(bitmap, first) & _held(bitmap, second)
 
+    return marked_windows(held, values, ends, window, gram)[:2]
 
-def marked_repeats(bitmap: np.ndarray, values: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As ``likely_repeats``, and the mark of each window."""
+
+def marked_windows(held: Callable, values: np.ndarray, ends: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of the windows within one list whose mark is ``held``, the list of each, and its mark."""
     marks = window_marks(values, window, gram)
     change = np.flatnonzero(np.diff(marks, prepend=~marks[:1]))  # neighbouring windows mostly share a mark
-    first, second = _cells(marks[change])
-    both = _held(bitmap, first) & _held(bitmap, second)
-    starts = np.flatnonzero(np.repeat(both, np.diff(np.append(change, len(marks)))))
+    starts = np.flatnonzero(np.repeat(held(marks[change]), np.diff(np.append(change, len(marks)))))
     owners = np.searchsorted(ends, starts, "right") - 1
     inside = starts + window <= ends[owners + 1]
     return starts[inside], owners[inside], marks[starts[inside]]

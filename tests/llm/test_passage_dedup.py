@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from contactflow.llm import passage_dedup
@@ -54,3 +55,24 @@ def test_names_are_equal_for_equal_strings_alone(length):
 def test_a_very_long_text_that_repeats_itself_and_another(documents):
     rows = [(1, "=" * 60), (2, "=" * 300_000), (3, "abc" * 100_000)]
     assert [(r.n_removed, r.n_spans) for r in remove_repeated_strings(documents(rows)).orderBy("doc_id").collect()] == [(0, 0), (300_000, 1), (0, 0)]
+
+
+def test_only_stretches_that_several_documents_share_are_compared():
+    rng = np.random.default_rng(5)
+    noise = [bytes(rng.integers(97, 123, 4_000, np.uint8)) for _ in range(40)]
+    passage = bytes(rng.integers(97, 123, 90, np.uint8))
+
+    def compared(bodies):
+        texts = [pa.table({"bucket": pa.array([b] * 20, pa.int32()), "doc_id": range(b, 40, 2), "version": [0] * 20,
+                           "body": pa.array(bodies[b::2], pa.binary())}) for b in (0, 1)]
+        marks = passage_dedup._shared_marks(pa.concat_tables(passage_dedup._marks_of(some, 50, 1) for some in texts))
+        found = [passage_dedup._stretches(some, marks.filter(pa.array([x == b for x in marks["bucket"].to_pylist()])), 50, 1) for b, some in enumerate(texts)]
+        return [rows for some in found for packed in some["rows"].to_pylist() for rows in passage_dedup._unpack_rows([packed])[0].to_pylist()]
+
+    noise[7] = noise[7][:2_000] * 2  # repeats itself alone
+    assert compared(noise) == []
+    noise[3] += passage
+    noise[8] += passage
+    found = compared(noise)
+    assert {row["doc_id"] for row in found} == {3, 8} and all(row["at"] >= 4_000 - 50 for row in found)
+    assert sum(row["windows"] for row in found if row["doc_id"] == 3) >= 41
