@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.llm.common import maybe_in, mix, read_table
-from contactflow.llm.repeats import SLICE_ROWS, covered, mark_runs, marked_windows, runs, window_marks
+from contactflow.llm.repeats import covered, mark_runs, marked_windows, runs, window_marks
 
 MATCH_BYTES = 50
 FIRST_BYTES = 8
@@ -31,6 +31,8 @@ GRAM_BYTES = 24
 # Bytes of all texts for each bucket and for each group of stretches, and the most windows in one stretch.
 GROUP_BYTES = 16 << 20
 STRETCH_WINDOWS = 1 << 12
+# Texts that are hashed and cut at once.
+SLICE_ROWS = 200
 # Bytes of different stretches whose strings are named at once.
 NAMED_BYTES = 3 << 20
 # Bits of a mark that are compared between buckets, and of a row's number within its bucket.
@@ -170,6 +172,7 @@ def _stretches(texts: pa.Table, marks: pa.Table, length: int, groups: int) -> pa
         found.append((owner + row, at - ends[owner], windows, marks[first], _pieces(text, at, windows + length - 1)))
     owner, at, windows, marks = (np.concatenate(column) for column in list(zip(*found))[:4])
     bodies = pa.concat_arrays([some[4] for some in found])
+    del found
     codes = bodies.dictionary_encode().indices.to_numpy()
     ids = texts["doc_id"].to_numpy()[owner]
     least = np.full(len(at), np.iinfo(np.int64).max)
@@ -187,7 +190,7 @@ def _stretches(texts: pa.Table, marks: pa.Table, length: int, groups: int) -> pa
     parts, packed = _dealt(pa.table({
         "doc_id": ids[rows], "version": texts["version"].to_numpy()[owner[rows]], "at": at[rows], "windows": np.concatenate([lengths, windows[open_]]),
         "turn": (mixed[rows] >> np.uint64(56)).astype(np.uint8),
-        "body": pa.concat_arrays([pa.nulls(len(run), pa.binary()), bodies.take(pa.array(open_))])}), part)
+        "body": bodies.take(pa.array(rows, mask=np.arange(len(rows)) < len(run)))}), part)
     return pa.table({"part": pa.array(parts, pa.int32()), "bucket": pa.array([bucket] * len(parts), pa.int32()), "rows": pa.array(packed, pa.binary())})
 
 
